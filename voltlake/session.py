@@ -64,3 +64,15 @@ def cut_lineage(df):
     """Materialise ``df`` reliably in the checkpoint folder (survives executor loss)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread_for_compute(df, *keys, factor: int = 2):
+    """Hash-partition ``df`` by ``keys`` into a fixed number of partitions.
+
+    Grouped pandas steps are CPU-bound on little data; adaptive execution would
+    merge their small shuffle partitions into one task and serialise the work.
+    An explicit partition count is kept as given, and the grouped step reuses
+    this partitioning without a second shuffle.
+    """
+    n = max(df.sparkSession.sparkContext.defaultParallelism * factor, 1)
+    return df.repartition(n, *keys)
