@@ -185,10 +185,13 @@ def sliced_measures(facts: dict[str, DataFrame], names, by=(), where: Column | N
         if result is None:
             result = part
         else:
-            result = result.join(part, [result[c].eqNullSafe(part[c]) for c in keys], "full").select(
-                *[F.coalesce(result[c], part[c]).alias(c) for c in keys],
+            part = part.select(*[F.col(c).alias(f"_k_{c}") for c in keys],
+                               *[c for c in part.columns if c not in keys])
+            cond = [result[c].eqNullSafe(part[f"_k_{c}"]) for c in keys]
+            result = result.join(part, cond, "full").select(
+                *[F.coalesce(result[c], part[f"_k_{c}"]).alias(c) for c in keys],
                 *[result[c] for c in result.columns if c not in keys],
-                *[part[c] for c in part.columns if c not in keys])
+                *[part[c] for c in part.columns if not c.startswith("_k_")])
     out = [F.col(c) for c in by]
     for n in wanted:
         m = catalog[n]

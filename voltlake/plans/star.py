@@ -15,14 +15,27 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import cleaning, warehouse
 from ..sources.tables import RawFeeds
 
+SESSION_COLUMNS = ["session_id", "station_id", "city_key", "start_time", "duration_min", "energy_kwh", "cost_eur",
+                   "connector_type", "payment_method", "session_date", "session_hour"]
+
 
 class Star:
     """Clean tables, dimensions, facts and marts derived from raw feeds under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", clean_root: str | None = None,
+                 warehouse_root: str | None = None):
+        """``clean_root`` / ``warehouse_root`` name folders of already written clean
+        sources / warehouse tables; when given, those tables are read instead of rebuilt."""
         self.spark = spark
         self.root = root
         self.raw = RawFeeds(spark, root, fmt)
+        self.clean_root = clean_root
+        self.warehouse_root = warehouse_root
+
+    def _written(self, folder: str | None, name: str) -> DataFrame | None:
+        if folder is None:
+            return None
+        return self.spark.read.parquet(f"{folder.rstrip('/')}/{name}")
 
     # ---------------------------------------------------------------- clean sources
     @cached_property
@@ -31,14 +44,21 @@ class Star:
 
     @cached_property
     def stations(self) -> DataFrame:
-        return cleaning.clean_stations(self.station_union)
+        written = self._written(self.clean_root, "stations")
+        return written if written is not None else cleaning.clean_stations(self.station_union)
 
     @cached_property
     def weather(self) -> DataFrame:
+        written = self._written(self.clean_root, "weather")
+        if written is not None:
+            return written
         return cleaning.clean_weather(self.raw.weather_feeds, self.raw.weather_daily)
 
     @cached_property
     def sessions(self) -> DataFrame:
+        written = self._written(self.clean_root, "sessions")
+        if written is not None:
+            return written.select(*SESSION_COLUMNS)
         return cleaning.clean_sessions(self.raw.charge_sessions, self.stations)
 
     @cached_property
@@ -56,10 +76,16 @@ class Star:
 
     @cached_property
     def dim_station(self) -> DataFrame:
+        written = self._written(self.warehouse_root, "dim_station")
+        if written is not None:
+            return written
         return warehouse.dim_station(self.stations, self.raw.ev_cities)
 
     @cached_property
     def fct_charging_sessions(self) -> DataFrame:
+        written = self._written(self.warehouse_root, "fct_charging_sessions")
+        if written is not None:
+            return written
         return warehouse.fct_charging_sessions(self.sessions, self.dim_station, self.raw.power_prices)
 
     @property
@@ -81,18 +107,30 @@ class Star:
     # ---------------------------------------------------------------- marts
     @cached_property
     def station_utilization(self) -> DataFrame:
+        written = self._written(self.warehouse_root, "station_utilization")
+        if written is not None:
+            return written
         return warehouse.station_utilization(self.fct_charging_sessions, self.dim_station)
 
     @cached_property
     def regional_demand_monthly(self) -> DataFrame:
+        written = self._written(self.warehouse_root, "regional_demand_monthly")
+        if written is not None:
+            return written
         return warehouse.regional_demand_monthly(self.fct_charging_sessions)
 
     @cached_property
     def ev_market_growth(self) -> DataFrame:
+        written = self._written(self.warehouse_root, "ev_market_growth")
+        if written is not None:
+            return written
         return warehouse.ev_market_growth(self.raw.ev_registrations)
 
     @cached_property
     def city_daily_demand(self) -> DataFrame:
+        written = self._written(self.warehouse_root, "city_daily_demand")
+        if written is not None:
+            return written
         return warehouse.city_daily_demand(self.fct_charging_sessions, self.raw.ev_cities, self.dim_date,
                                            self.weather, self.raw.road_traffic, self.raw.power_prices)
 
