@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 def write_table(df: DataFrame, path: str, partition_by=(), fmt: str = "parquet") -> None:
     """Overwrite a table at ``path``, optionally partitioned."""
+    if partition_by:
+        # let adaptive execution size the write tasks by partition value, so each
+        # task writes few folders and no file is tiny or huge
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
