@@ -97,7 +97,7 @@ def _relationship_count(child: DataFrame, table: str, col: str, parent: DataFram
     orphans = child.where(F.col(col).isNotNull()).join(keys, col, "left_anti").agg(
         F.count(F.lit(1)).alias("failures"))
     return orphans.select(
-        F.lit(f"relationships_{table}_{col}__{parent_table}").alias("test_name"),
+        F.lit(f"relationships_{table}_{col}").alias("test_name"),
         F.lit("relationships").alias("test_type"), F.lit(table).alias("table_name"),
         F.lit(col).alias("column_name"), F.col("failures").cast("bigint").alias("failures"))
 
