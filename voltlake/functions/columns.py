@@ -79,6 +79,18 @@ def exact_mean(c, scale: int, precision: int = 10) -> Column:
     return F.round(F.try_divide(total, n), scale).cast(f"decimal({precision},{scale})")
 
 
+def round_binary(c, scale: int) -> Column:
+    """Round a double half away from zero at ``scale`` decimals of its binary value.
+
+    A coordinate such as 18.423035 is stored as 18.42303499999...; scaling
+    first and rounding the scaled double keeps that value below the tie, as
+    most engines and libraries do, where rounding the shortest decimal text
+    would round it up.
+    """
+    factor = float(10 ** scale)
+    return F.round(_col(c) * F.lit(factor), 0) / F.lit(factor)
+
+
 def safe_ratio(num, den) -> Column:
     """num / den as a double, NULL when the denominator is 0 or NULL."""
     den_c = _col(den).cast("double")

@@ -43,20 +43,25 @@ def _plus_plus(points, weights, k, rng):
 
 
 def weighted_kmeans(points, weights, k: int, seed: int, n_init: int = 10, max_iter: int = 300,
-                    tol: float = 1e-10):
-    """Best-of-``n_init`` weighted Lloyd k-means; returns (centres, labels, inertia)."""
+                    tol: float = 1e-4):
+    """Best-of-``n_init`` weighted Lloyd k-means; returns (centres, labels, inertia).
+
+    Iterations stop when the squared centre shift falls below ``tol`` times the
+    mean per-coordinate variance of the points.
+    """
     points = np.asarray(points, dtype=float)
     weights = np.asarray(weights, dtype=float)
     k = max(1, min(k, len(np.unique(points, axis=0))))
     rng = np.random.default_rng(seed)
+    tol = tol * float(np.mean(np.var(points, axis=0)))
     best = None
     for _ in range(n_init):
         centres = _plus_plus(points, weights, k, rng)
         for _ in range(max_iter):
             labels, _ = _nearest(points, centres)
-            sums = np.zeros_like(centres)
-            np.add.at(sums, labels, points * weights[:, None])
             mass = np.bincount(labels, weights=weights, minlength=k)
+            sums = np.column_stack([np.bincount(labels, weights=weights * points[:, d], minlength=k)
+                                    for d in range(points.shape[1])])
             moved = centres.copy()
             nz = mass > 0
             moved[nz] = sums[nz] / mass[nz, None]

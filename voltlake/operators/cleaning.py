@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import attach_single_row, normalize_label, parse_mixed_timestamp
+from ..functions.columns import attach_single_row, normalize_label, parse_mixed_timestamp, round_binary
 from ..sources.schemas import POI_ENTRIES, WEATHER_RESPONSE
 
 DIRECTORY_SOURCE = "openchargemap_api"
@@ -51,8 +51,10 @@ def flatten_station_payloads(pages: DataFrame, cities: DataFrame, keep_fetch_ord
         F.coalesce(F.col("e.AddressInfo.Title"), F.concat(F.col("city_key"), F.lit("-station"))).alias("station_name"),
         F.col("city_key"),
         F.coalesce(F.col("e.OperatorInfo.Title"), F.lit(DEFAULT_OPERATOR)).alias("operator"),
-        F.coalesce(F.col("e.AddressInfo.Latitude").cast("decimal(9,5)"), F.col("_clat")).alias("latitude"),
-        F.coalesce(F.col("e.AddressInfo.Longitude").cast("decimal(9,5)"), F.col("_clon")).alias("longitude"),
+        F.coalesce(round_binary(F.col("e.AddressInfo.Latitude"), 5).cast("decimal(9,5)"), F.col("_clat"))
+        .alias("latitude"),
+        F.coalesce(round_binary(F.col("e.AddressInfo.Longitude"), 5).cast("decimal(9,5)"), F.col("_clon"))
+        .alias("longitude"),
         F.greatest(F.size(conns), F.lit(1)).cast("int").alias("num_connectors"),
         F.coalesce(first_type, F.lit(DEFAULT_CONNECTOR)).alias("connector_type"),
         power.cast("int").alias("power_kw"),

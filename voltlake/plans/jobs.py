@@ -196,7 +196,7 @@ def station_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def aligned_city_series(spark: SparkSession, root: str) -> DataFrame:
-    return reports.aligned_city_series(Star(spark, root).city_daily_demand)
+    return reports.aligned_city_series(cut_lineage(Star(spark, root).city_daily_demand))
 
 
 def top_cities(spark: SparkSession, root: str) -> DataFrame:
@@ -344,25 +344,25 @@ def rolling_origin_splits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backtest_detail(spark: SparkSession, root: str) -> DataFrame:
-    return forecasting.backtest_detail(_series(Star(spark, root)))
+    return forecasting.backtest_detail(cut_lineage(_series(Star(spark, root))))
 
 
 def backtest_summary(spark: SparkSession, root: str) -> DataFrame:
-    return forecasting.backtest_summary(forecasting.backtest_detail(_series(Star(spark, root))))
+    return forecasting.backtest_summary(forecasting.backtest_detail(cut_lineage(_series(Star(spark, root)))))
 
 
 def backtest_by_city(spark: SparkSession, root: str) -> DataFrame:
-    return forecasting.backtest_by_city(forecasting.backtest_detail(_series(Star(spark, root))))
+    return forecasting.backtest_by_city(forecasting.backtest_detail(cut_lineage(_series(Star(spark, root)))))
 
 
 def holt_winters_forecast(spark: SparkSession, root: str) -> DataFrame:
     s = Star(spark, root)
-    return forecasting.holt_winters_forecast(_series(s), cities=s.raw.ev_cities)
+    return forecasting.holt_winters_forecast(cut_lineage(_series(s)), cities=s.raw.ev_cities)
 
 
 def holt_winters_damped(spark: SparkSession, root: str) -> DataFrame:
     s = Star(spark, root)
-    return forecasting.holt_winters_forecast(_series(s), damped=True, cities=s.raw.ev_cities)
+    return forecasting.holt_winters_forecast(cut_lineage(_series(s)), damped=True, cities=s.raw.ev_cities)
 
 
 def forecast_vs_recent(spark: SparkSession, root: str) -> DataFrame:
@@ -372,7 +372,7 @@ def forecast_vs_recent(spark: SparkSession, root: str) -> DataFrame:
 
 
 def network_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return forecasting.network_forecast(forecasting.holt_winters_forecast(_series(Star(spark, root))))
+    return forecasting.network_forecast(forecasting.holt_winters_forecast(cut_lineage(_series(Star(spark, root)))))
 
 
 def actual_vs_forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -428,7 +428,8 @@ def permutation_test(spark: SparkSession, root: str) -> DataFrame:
 
 def spearman_distance_demand(spark: SparkSession, root: str) -> DataFrame:
     s = Star(spark, root)
-    return geo.spearman_distance_demand(_summary(s), geo.station_centre_distance(s.dim_station, s.raw.ev_cities))
+    summary = cut_lineage(_summary(s))
+    return geo.spearman_distance_demand(summary, geo.station_centre_distance(s.dim_station, s.raw.ev_cities))
 
 
 def threshold_sensitivity(spark: SparkSession, root: str) -> DataFrame:

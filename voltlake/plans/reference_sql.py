@@ -332,6 +332,226 @@ SELECT a.country_code, a.month, a.total_registrations,
 FROM m a LEFT JOIN m b ON a.country_code IS NOT DISTINCT FROM b.country_code
                        AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)"""
 
+
+_CORE = _with(_STATIONS, _WEATHER, _SESSIONS, _WAREHOUSE)
+
+FAST_CHARGER_SESSIONS_SQL = _CORE + """
+SELECT * FROM fct WHERE charger_class IS NOT NULL AND charger_class <> 'Standard (<50kW)'"""
+
+SESSION_MEASURES_SQL = _CORE + """
+SELECT country_code, month, total_sessions, total_energy, total_revenue,
+       CASE WHEN total_sessions <> 0 THEN total_energy / total_sessions END AS avg_session_energy,
+       avg_session_duration,
+       CASE WHEN total_energy <> 0 THEN total_revenue / total_energy END AS avg_effective_price,
+       CASE WHEN total_sessions <> 0 THEN weekend_sessions / total_sessions END AS weekend_session_share,
+       active_stations,
+       CASE WHEN active_stations <> 0 THEN total_sessions / active_stations END AS sessions_per_station
+FROM (SELECT country_code, CAST(date_trunc('month', session_date) AS DATE) AS month,
+             count(DISTINCT session_id) AS total_sessions, sum(CAST(energy_kwh AS DOUBLE)) AS total_energy,
+             sum(CAST(cost_eur AS DOUBLE)) AS total_revenue, avg(CAST(duration_min AS DOUBLE)) AS avg_session_duration,
+             count(DISTINCT CASE WHEN isodow(session_date) >= 6 THEN session_id END) AS weekend_sessions,
+             count(DISTINCT station_id) AS active_stations
+      FROM fct GROUP BY ALL)"""
+
+SESSIONS_YOY_SQL = _CORE + """
+, m AS (SELECT city_key, CAST(date_trunc('month', session_date) AS DATE) AS month,
+               count(DISTINCT session_id) AS sessions FROM fct GROUP BY ALL)
+SELECT a.city_key, a.month, a.sessions, coalesce(b.sessions, 0) AS prior_year_sessions,
+       CASE WHEN coalesce(b.sessions, 0) <> 0 THEN (a.sessions - b.sessions) / b.sessions END AS sessions_yoy
+FROM m a LEFT JOIN m b ON a.city_key IS NOT DISTINCT FROM b.city_key
+                       AND b.month = CAST(a.month - INTERVAL 12 MONTH AS DATE)"""
+
+UTILIZATION_MEASURES_SQL = _CORE + """
+SELECT city_key, avg(CAST(utilization_rate AS DOUBLE)) AS avg_utilization,
+       max(CAST(utilization_rate AS DOUBLE)) AS peak_utilization,
+       count(DISTINCT CASE WHEN utilization_rate < 0.2 THEN station_id END) AS underutilized_stations
+FROM station_utilization GROUP BY city_key"""
+
+CONTEXT_MEASURES_SQL = _CORE + """
+, t AS (SELECT c.country_code, CAST(date_trunc('month', w.date) AS DATE) AS month, avg(w.temp_avg_c) AS avg_temperature
+        FROM weather w JOIN ev_cities c ON w.city_key = c.city_key GROUP BY ALL),
+  g AS (SELECT c.country_code, CAST(date_trunc('month', r.date) AS DATE) AS month,
+               avg(CAST(r.congestion_index AS DOUBLE)) AS avg_congestion
+        FROM road_traffic r JOIN ev_cities c ON r.city_key = c.city_key GROUP BY ALL),
+  p AS (SELECT country_code, CAST(date_trunc('month', date) AS DATE) AS month,
+               avg(CAST(price_eur_per_mwh AS DOUBLE)) AS avg_wholesale_price FROM power_prices GROUP BY ALL),
+  k AS (SELECT country_code, month FROM t UNION SELECT country_code, month FROM g
+        UNION SELECT country_code, month FROM p)
+SELECT k.country_code, k.month, t.avg_temperature, g.avg_congestion, p.avg_wholesale_price
+FROM k LEFT JOIN t ON k.country_code IS NOT DISTINCT FROM t.country_code AND k.month = t.month
+       LEFT JOIN g ON k.country_code IS NOT DISTINCT FROM g.country_code AND k.month = g.month
+       LEFT JOIN p ON k.country_code IS NOT DISTINCT FROM p.country_code AND k.month = p.month"""
+
+COLD_DAY_SESSIONS_SQL = _CORE + """
+SELECT f.city_key, count(DISTINCT CASE WHEN c.city_key IS NOT NULL THEN f.session_id END) AS cold_day_sessions
+FROM fct f LEFT JOIN (SELECT DISTINCT city_key, date FROM weather WHERE temp_avg_c < 5) c
+  ON f.city_key = c.city_key AND f.session_date = c.date
+WHERE f.city_key IS NOT NULL GROUP BY f.city_key"""
+
+CITY_UTILIZATION_RANKING_SQL = _CORE + """
+SELECT CAST(row_number() OVER (ORDER BY avg_utilization DESC NULLS LAST, city_name ASC NULLS LAST) AS INTEGER) AS rank,
+       city_name, avg_utilization
+FROM (SELECT city_name, avg(CAST(utilization_rate AS DOUBLE)) AS avg_utilization FROM station_utilization
+      GROUP BY city_name)"""
+
+_SUMMARY = """
+, summary AS (
+  SELECT d.station_id, d.city_key, d.city_name, d.station_name, d.operator, d.latitude, d.longitude, d.power_kw,
+         d.num_connectors, CAST(coalesce(u.n, 0) AS BIGINT) AS total_sessions, coalesce(u.r, 0.0) AS avg_utilization
+  FROM dim_station d LEFT JOIN (SELECT station_id, sum(sessions_count) AS n, avg(CAST(utilization_rate AS DOUBLE)) AS r
+                                FROM station_utilization WHERE station_id IS NOT NULL GROUP BY station_id) u
+    ON d.station_id = u.station_id
+)"""
+
+STATION_SUMMARY_SQL = _CORE + _SUMMARY + " SELECT * FROM summary"
+
+UNDERUTILIZED_LEADERBOARD_SQL = _CORE + _SUMMARY + """
+SELECT CAST(row_number() OVER (ORDER BY avg_utilization, total_sessions, station_id) AS INTEGER) AS rank,
+       station_id, city_key, total_sessions, avg_utilization
+FROM summary ORDER BY avg_utilization, total_sessions, station_id LIMIT 10"""
+
+STATION_MAP_LAYER_SQL = _CORE + _SUMMARY + """
+SELECT station_id, CAST(latitude AS DOUBLE) AS latitude, CAST(longitude AS DOUBLE) AS longitude,
+       3 + least(total_sessions / 40.0, 6) AS radius,
+       station_id || ' (' || coalesce(city_name, '') || ') - ' || CAST(total_sessions AS VARCHAR) || ' sessions' AS label
+FROM summary"""
+
+DEMAND_WEIGHTS_SQL = _CORE + _SUMMARY + """
+, per_city AS (SELECT city_key, min(total_sessions + 1) AS m, count(*) AS n,
+                      count(DISTINCT (latitude, longitude)) AS pts
+               FROM summary WHERE city_key IS NOT NULL GROUP BY city_key)
+SELECT s.station_id, s.city_key, CAST(ceil((s.total_sessions + 1) / p.m) AS BIGINT) AS weight,
+       CAST(least(greatest(p.n // 4, 2), p.pts) AS INTEGER) AS k
+FROM summary s JOIN per_city p ON s.city_key = p.city_key"""
+
+_DISTANCE = """2 * 6371.0 * asin(sqrt(pow(sin(radians(CAST({lat2} AS DOUBLE) - CAST({lat1} AS DOUBLE)) / 2), 2)
+      + cos(radians(CAST({lat1} AS DOUBLE))) * cos(radians(CAST({lat2} AS DOUBLE)))
+      * pow(sin(radians(CAST({lon2} AS DOUBLE) - CAST({lon1} AS DOUBLE)) / 2), 2)))"""
+
+STATION_CENTRE_DISTANCE_SQL = _CORE + f"""
+SELECT d.station_id, d.city_key,
+       {_DISTANCE.format(lat1='d.latitude', lon1='d.longitude', lat2='c.latitude', lon2='c.longitude')} AS distance_km
+FROM dim_station d LEFT JOIN ev_cities c ON d.city_key = c.city_key"""
+
+NEAREST_STATION_SQL = _CORE + _SUMMARY + f"""
+SELECT city_key, arg_min(station_id, (dist, station_id)) AS nearest_station_id, min(dist) AS nearest_km
+FROM (SELECT s.city_key, s.station_id,
+             {_DISTANCE.format(lat1='s.latitude', lon1='s.longitude', lat2='c.latitude', lon2='c.longitude')} AS dist
+      FROM summary s JOIN ev_cities c ON s.city_key = c.city_key)
+GROUP BY city_key"""
+
+TOP_CITIES_SQL = _CORE + """
+SELECT CAST(row_number() OVER (ORDER BY total_sessions DESC, city_key) AS INTEGER) AS rank, city_key, total_sessions
+FROM (SELECT city_key, CAST(sum(s) AS BIGINT) AS total_sessions
+      FROM (SELECT city_key, date, max(sessions_count) AS s FROM city_daily_demand GROUP BY ALL) GROUP BY city_key)
+ORDER BY total_sessions DESC, city_key LIMIT 2"""
+
+ROLLING_MEAN_DEMAND_SQL = _CORE + """
+SELECT city_key, date, sessions_count,
+       CASE WHEN count(*) OVER w = 7 THEN avg(CAST(sessions_count AS DOUBLE)) OVER w END AS rolling_7d_mean
+FROM (SELECT city_key, date, max(sessions_count) AS sessions_count FROM city_daily_demand GROUP BY ALL)
+WINDOW w AS (PARTITION BY city_key ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"""
+
+MEDIAN_CONGESTION_SQL = _CORE + """
+SELECT median(CAST(congestion_index AS DOUBLE)) AS median_congestion FROM city_daily_demand"""
+
+DRIVER_FEATURES_SQL = _CORE + """
+SELECT city_key, date, sessions_count, CAST(temp_avg_c AS DOUBLE) AS temp_avg_c,
+       coalesce(CAST(precipitation_mm AS DOUBLE), 0.0) AS precipitation_mm,
+       CAST(congestion_index AS DOUBLE) AS congestion_index, CAST(is_weekend AS INTEGER) AS is_weekend,
+       greatest(10 - CAST(temp_avg_c AS DOUBLE), 0.0) AS cold_deg
+FROM city_daily_demand
+WHERE temp_avg_c IS NOT NULL AND congestion_index IS NOT NULL AND is_weekend IS NOT NULL"""
+
+DRIVER_CORRELATION_SQL = "WITH feats AS (" + DRIVER_FEATURES_SQL.replace("WITH ", "SELECT * FROM (WITH ", 1) + """))
+SELECT count(*) AS n_obs, corr(congestion_index, CAST(is_weekend AS DOUBLE)) AS correlation FROM feats"""
+
+_SERIES = """
+, series_values AS (SELECT city_key, date, max(sessions_count) AS v FROM city_daily_demand GROUP BY ALL),
+  series AS (
+    SELECT b.city_key, CAST(d AS DATE) AS date, CAST(coalesce(v.v, 0) AS BIGINT) AS sessions_count,
+           v.v IS NULL AS filled
+    FROM (SELECT city_key, min(date) AS lo, max(date) AS hi FROM series_values GROUP BY city_key) b,
+         range(b.lo, b.hi + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)
+    LEFT JOIN series_values v ON v.city_key = b.city_key AND v.date = CAST(t.d AS DATE)
+  ),
+  tail AS (SELECT *, row_number() OVER (PARTITION BY city_key ORDER BY date DESC) - 1 AS j,
+                  count(*) OVER (PARTITION BY city_key) AS len, max(date) OVER (PARTITION BY city_key) AS last
+           FROM series),
+  steps AS (SELECT city_key, any_value(last) AS last, any_value(len) AS len FROM tail GROUP BY city_key)"""
+
+REGULARIZE_DAILY_SQL = _CORE + _SERIES + " SELECT city_key, date, sessions_count, filled FROM series"
+
+SEASONAL_NAIVE_SQL = _CORE + _SERIES + """
+SELECT s.city_key, CAST(h AS INTEGER) AS step, CAST(s.last + CAST(h AS INTEGER) AS DATE) AS date,
+       CAST(t.sessions_count AS DOUBLE) AS forecast_sessions
+FROM steps s, range(1, 31) r(h)
+JOIN tail t ON t.city_key = s.city_key AND t.j = 6 - (h - 1) % 7
+WHERE s.len >= 7"""
+
+WEEKDAY_MEAN_FORECAST_SQL = _CORE + _SERIES + """
+SELECT s.city_key, CAST(h AS INTEGER) AS step, CAST(s.last + CAST(h AS INTEGER) AS DATE) AS date,
+       avg(CAST(t.sessions_count AS DOUBLE)) AS forecast_sessions
+FROM steps s, range(1, 31) r(h)
+JOIN tail t ON t.city_key = s.city_key AND t.j < 28 AND t.j % 7 = 6 - (h - 1) % 7
+WHERE s.len >= 28 GROUP BY s.city_key, h, s.last"""
+
+FLAT_MEAN_FORECAST_SQL = _CORE + _SERIES + """
+SELECT s.city_key, CAST(h AS INTEGER) AS step, CAST(s.last + CAST(h AS INTEGER) AS DATE) AS date, m.mean AS forecast_sessions
+FROM steps s, range(1, 31) r(h)
+JOIN (SELECT city_key, avg(CAST(sessions_count AS DOUBLE)) AS mean FROM tail WHERE j < 28 GROUP BY city_key) m
+  ON m.city_key = s.city_key
+WHERE s.len >= 28"""
+
+ROLLING_ORIGIN_SPLITS_SQL = _CORE + _SERIES + """
+SELECT b.city_key, CAST(b.s + CAST(t - 1 AS INTEGER) AS DATE) AS origin, CAST(t AS INTEGER) AS train_days,
+       b.s AS train_start, CAST(b.s + CAST(t AS INTEGER) AS DATE) AS test_start,
+       CAST(b.s + CAST(t + 29 AS INTEGER) AS DATE) AS test_end
+FROM (SELECT city_key, min(date) AS s, count(*) AS n FROM series GROUP BY city_key) b, range(365, 100000, 30) r(t)
+WHERE t + 30 <= b.n"""
+
+CHECK_UNIQUE_SQL = _CORE + """
+SELECT 'charge_sessions.session_id' AS "check", session_id AS key_value, count(*) AS occurrences
+FROM charge_sessions WHERE session_id IS NOT NULL GROUP BY session_id HAVING count(*) > 1
+UNION ALL
+SELECT 'charge_points.station_id', station_id, count(*) FROM charge_points WHERE station_id IS NOT NULL
+GROUP BY station_id HAVING count(*) > 1
+UNION ALL
+SELECT 'city_daily_demand.city_key,date', city_key || '|' || strftime(date, '%Y-%m-%d'), count(*)
+FROM city_daily_demand WHERE city_key IS NOT NULL AND date IS NOT NULL GROUP BY city_key, date HAVING count(*) > 1"""
+
+CHECK_RELATIONSHIPS_SQL = _CORE + """
+SELECT session_id, station_id FROM fct
+WHERE station_id IS NOT NULL AND station_id NOT IN (SELECT station_id FROM dim_station WHERE station_id IS NOT NULL)"""
+
+CHECK_TIME_WINDOW_SQL = _CORE + """
+SELECT session_id, start_time FROM sessions
+WHERE start_time < TIMESTAMP '2024-01-01 00:00:00' OR start_time >= TIMESTAMP '2026-01-01 00:00:00'"""
+
+CHECK_VALID_VALUES_SQL = _CORE + """
+SELECT session_id, 'negative_cost' AS rule FROM sessions WHERE cost_eur < 0
+UNION ALL
+SELECT session_id, 'energy_not_positive' FROM sessions WHERE energy_kwh IS NULL OR energy_kwh <= 0"""
+
+SOURCE_FALLBACK_UNION_SQL = _with(_STATIONS) + """
+SELECT station_id, station_name, city_key, operator, latitude, longitude, num_connectors, connector_type,
+       power_kw, data_source FROM station_union"""
+
+DATA_QUALITY_REPORT_SQL = _with(_STATIONS, _SESSIONS) + """
+SELECT 'stations_raw' AS metric, (SELECT count(*) FROM station_union) AS value
+UNION ALL SELECT 'stations_duplicates_removed', (SELECT count(*) FROM station_union) - (SELECT count(*) FROM stations)
+UNION ALL SELECT 'stations_clean', (SELECT count(*) FROM stations)
+UNION ALL SELECT 'sessions_raw', (SELECT count(*) FROM charge_sessions)
+UNION ALL SELECT 'sessions_duplicates_removed', (SELECT count(*) FROM charge_sessions) - (SELECT count(*) FROM first_copy)
+UNION ALL SELECT 'sessions_unparseable_dropped', (SELECT count(*) FROM parsed WHERE ts IS NULL)
+UNION ALL SELECT 'sessions_sign_fixed', (SELECT count(*) FROM parsed WHERE ts IS NOT NULL AND cost_eur < 0)
+UNION ALL SELECT 'sessions_energy_missing', (SELECT count(*) FROM parsed WHERE ts IS NOT NULL AND energy_kwh IS NULL)
+UNION ALL SELECT 'sessions_nonpositive_duration_dropped',
+                 (SELECT count(*) FROM parsed WHERE ts IS NOT NULL AND duration_min <= 0)
+UNION ALL SELECT 'sessions_clean', (SELECT count(*) FROM sessions)
+UNION ALL SELECT 'cities_covered', (SELECT count(DISTINCT city_key) FROM stations)"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "dedup_keep_first": DEDUP_KEEP_FIRST_SQL,
     "normalize_category": NORMALIZE_CATEGORY_SQL,
@@ -349,6 +569,35 @@ ORACLE_SQL: dict[str, str] = {
     "busiest_hours": BUSIEST_HOURS_SQL,
     "check_not_null": CHECK_NOT_NULL_SQL,
     "registration_measures": REGISTRATION_MEASURES_SQL,
+    "fast_charger_sessions": FAST_CHARGER_SESSIONS_SQL,
+    "session_measures": SESSION_MEASURES_SQL,
+    "sessions_yoy": SESSIONS_YOY_SQL,
+    "utilization_measures": UTILIZATION_MEASURES_SQL,
+    "context_measures": CONTEXT_MEASURES_SQL,
+    "cold_day_sessions": COLD_DAY_SESSIONS_SQL,
+    "city_utilization_ranking": CITY_UTILIZATION_RANKING_SQL,
+    "station_summary": STATION_SUMMARY_SQL,
+    "underutilized_leaderboard": UNDERUTILIZED_LEADERBOARD_SQL,
+    "station_map_layer": STATION_MAP_LAYER_SQL,
+    "demand_weights": DEMAND_WEIGHTS_SQL,
+    "station_centre_distance": STATION_CENTRE_DISTANCE_SQL,
+    "nearest_station": NEAREST_STATION_SQL,
+    "top_cities": TOP_CITIES_SQL,
+    "rolling_mean_demand": ROLLING_MEAN_DEMAND_SQL,
+    "median_congestion": MEDIAN_CONGESTION_SQL,
+    "driver_features": DRIVER_FEATURES_SQL,
+    "driver_correlation": DRIVER_CORRELATION_SQL,
+    "regularize_daily": REGULARIZE_DAILY_SQL,
+    "seasonal_naive": SEASONAL_NAIVE_SQL,
+    "weekday_mean_forecast": WEEKDAY_MEAN_FORECAST_SQL,
+    "flat_mean_forecast": FLAT_MEAN_FORECAST_SQL,
+    "rolling_origin_splits": ROLLING_ORIGIN_SPLITS_SQL,
+    "check_unique": CHECK_UNIQUE_SQL,
+    "check_relationships": CHECK_RELATIONSHIPS_SQL,
+    "check_time_window": CHECK_TIME_WINDOW_SQL,
+    "check_valid_values": CHECK_VALID_VALUES_SQL,
+    "source_fallback_union": SOURCE_FALLBACK_UNION_SQL,
+    "data_quality_report": DATA_QUALITY_REPORT_SQL,
 }
 
 # Statements for jobs whose output is a clean table rather than a registered query name.
