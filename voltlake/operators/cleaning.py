@@ -179,6 +179,16 @@ def weather_union(feeds: DataFrame, daily: DataFrame) -> DataFrame:
     return prefer_source(api, daily.select("city_key", "date", "temp_avg_c", "precipitation_mm", "source"))
 
 
+def weather_fill_report(union: DataFrame, clean: DataFrame) -> DataFrame:
+    """Rows before cleaning, NULL temperatures before and after interpolation, and how many were filled."""
+    before = union.agg(F.count(F.lit(1)).alias("weather_rows"),
+                       F.count_if(F.col("temp_avg_c").isNull()).alias("temperatures_missing"))
+    after = clean.agg(F.count_if(F.col("temp_avg_c").isNull()).alias("temperatures_still_missing"))
+    wide = attach_single_row(before, after).withColumn(
+        "temperatures_filled", F.col("temperatures_missing") - F.col("temperatures_still_missing"))
+    return _long(wide, ["weather_rows", "temperatures_missing", "temperatures_filled", "temperatures_still_missing"])
+
+
 def clean_weather(feeds: DataFrame, daily: DataFrame) -> DataFrame:
     """Clean daily weather with temperatures interpolated per city."""
     union = weather_union(feeds, daily)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import checks, forecasting, geo, regression, reports
-from ..session import cut_lineage, scratch_path
+from ..session import cut_lineage, path_exists, scratch_path
 from ..sources import landing, sinks
 from ..streaming import ingest as stream_ingest
 from . import jobs
@@ -62,10 +62,8 @@ class Pipeline:
                     warehouse_root=self.path("warehouse") if warehouse else None)
 
     def _result(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path("results", name))
-        except Exception:
-            return None
+        path = self.path("results", name)
+        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
 
     def _write_result(self, name: str, df: DataFrame) -> DataFrame:
         sinks.write_table(df, self.path("results", name))
@@ -81,13 +79,20 @@ class Pipeline:
         """Clean station list written to clean/stations; returns it."""
         s = self.star(clean=False, warehouse=False)
         sinks.write_table(s.stations, self.path("clean", "stations"))
-        return self.spark.read.parquet(self.path("clean", "stations"))
+        written = self.spark.read.parquet(self.path("clean", "stations"))
+        from ..operators.cleaning import station_quality_counts
+        sinks.write_table(station_quality_counts(s.station_union, written), self.path("clean", "station_quality"))
+        return written
 
     def weather_master_build(self) -> DataFrame:
         """Clean daily weather written to clean/weather; returns it."""
         s = self.star(clean=False, warehouse=False)
         sinks.write_table(s.weather, self.path("clean", "weather"))
-        return self.spark.read.parquet(self.path("clean", "weather"))
+        written = self.spark.read.parquet(self.path("clean", "weather"))
+        from ..operators.cleaning import weather_fill_report, weather_union
+        union = weather_union(s.raw.weather_feeds, s.raw.weather_daily)
+        sinks.write_table(weather_fill_report(union, written), self.path("clean", "weather_quality"))
+        return written
 
     def session_batch_clean(self) -> DataFrame:
         """Clean sessions partitioned by session_date, plus the data quality report."""
@@ -104,13 +109,14 @@ class Pipeline:
 
     def warehouse_build(self) -> DataFrame:
         """Dimensions, then facts, then marts, each written to warehouse/<name>."""
-        s = self.star(clean=True, warehouse=False)
-        written = []
-        for name in Star.WAREHOUSE_TABLES:
+        order = Star.WAREHOUSE_TABLES
+        counts = []
+        for i, name in enumerate(order):
+            # each table reads the ones written before it (dimensions, then facts, then marts)
+            s = Star(self.spark, self.raw_root, clean_root=self.path("clean"),
+                     warehouse_root=self.path("warehouse"), rebuild=order[i:])
             sinks.write_table(s.table(name), self.path("warehouse", name))
-            written.append(name)
-        # later tables read the written ones (dimensions before facts before marts)
-        counts = [(n, self.spark.read.parquet(self.path("warehouse", n)).count()) for n in written]
+            counts.append((name, self.spark.read.parquet(self.path("warehouse", name)).count()))
         return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
     def test_tables(self) -> dict[str, DataFrame]:

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cleaning, warehouse
+from ..session import path_exists
 from ..sources.tables import RawFeeds
 
 SESSION_COLUMNS = ["session_id", "station_id", "city_key", "start_time", "duration_min", "energy_kwh", "cost_eur",
@@ -23,19 +24,24 @@ class Star:
     """Clean tables, dimensions, facts and marts derived from raw feeds under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", clean_root: str | None = None,
-                 warehouse_root: str | None = None):
+                 warehouse_root: str | None = None, rebuild=()):
         """``clean_root`` / ``warehouse_root`` name folders of already written clean
-        sources / warehouse tables; when given, those tables are read instead of rebuilt."""
+        sources / warehouse tables; tables found there are read instead of rebuilt,
+        except those named in ``rebuild``."""
         self.spark = spark
         self.root = root
         self.raw = RawFeeds(spark, root, fmt)
         self.clean_root = clean_root
         self.warehouse_root = warehouse_root
+        self.rebuild = set(rebuild)
 
     def _written(self, folder: str | None, name: str) -> DataFrame | None:
-        if folder is None:
+        if folder is None or name in self.rebuild:
             return None
-        return self.spark.read.parquet(f"{folder.rstrip('/')}/{name}")
+        path = f"{folder.rstrip('/')}/{name}"
+        if not path_exists(self.spark, path):
+            return None
+        return self.spark.read.parquet(path)
 
     # ---------------------------------------------------------------- clean sources
     @cached_property

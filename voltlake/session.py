@@ -77,3 +77,11 @@ def spread_for_compute(df, *keys, factor: int = 2):
     """
     n = max(df.sparkSession.sparkContext.defaultParallelism * factor, 1)
     return df.repartition(n, *keys)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
