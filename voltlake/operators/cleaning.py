@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import attach_single_row, normalize_label, parse_mixed_timestamp, round_binary
 from ..sources.schemas import POI_ENTRIES, WEATHER_RESPONSE
+from .joins import salted_join
 
 DIRECTORY_SOURCE = "openchargemap_api"
 WEATHER_API_SOURCE = "open_meteo_api"
@@ -200,27 +201,28 @@ def clean_weather(feeds: DataFrame, daily: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- sessions
 
 def impute_energy(sessions: DataFrame, stations: DataFrame, efficiency: float = 0.85,
-                  cap_kwh: float = 95.0) -> DataFrame:
+                  cap_kwh: float = 95.0, hot_from: DataFrame | None = None) -> DataFrame:
     """Fill NULL energy from duration and the station's rated power.
 
     estimate = duration_min / 60 * power_kw * efficiency, capped at ``cap_kwh``,
     rounded half to even to 2 decimals in exact decimal arithmetic.  Unknown
     stations or NULL inputs leave energy NULL.  Only rows that need a value
-    join the station list, so the other ~97% of sessions never shuffle for it.
-    Adds boolean ``imputed``.
+    join the station list, so the other ~97% of sessions never shuffle for it;
+    that join spreads busy stations over several tasks (``hot_from`` is where
+    station frequencies are counted).  Adds boolean ``imputed``.
     """
     eff = F.lit(efficiency).cast("decimal(6,4)")
     need = sessions.where(F.col("energy_kwh").isNull())
     have = sessions.where(F.col("energy_kwh").isNotNull()).withColumn("imputed", F.lit(False))
-    power = stations.select(F.col("station_id").alias("_sid"), F.col("power_kw").alias("_power"))
+    power = stations.select("station_id", F.col("power_kw").alias("_power"))
     est = F.col("duration_min") * F.col("_power").cast("decimal(10,0)") * eff / F.lit(60).cast("decimal(2,0)")
     capped = F.when(est > F.lit(cap_kwh), F.lit(cap_kwh)).otherwise(est)
     filled = F.bround(capped, 2).cast("decimal(8,2)")
-    imputed = (need.join(power, need["station_id"] == power["_sid"], "left")
-               .withColumn("energy_kwh", filled)
+    joined = salted_join(need, power, "station_id", "left", salt_by=["session_id"], hot_from=hot_from)
+    imputed = (joined.withColumn("energy_kwh", filled)
                .withColumn("imputed", F.col("energy_kwh").isNotNull())
-               .drop("_sid", "_power"))
-    return have.unionByName(imputed)
+               .drop("_power"))
+    return have.unionByName(imputed.select(*have.columns))
 
 
 def session_steps(raw: DataFrame) -> DataFrame:
@@ -245,7 +247,8 @@ def clean_sessions(raw: DataFrame, stations: DataFrame, keep_landed_on: bool = F
              .withColumn("payment_method", normalize_label("payment_method"))
              .withColumn("cost_eur", F.abs("cost_eur"))
              .withColumn("start_time", F.col("start_ts")))
-    imputed = impute_energy(fixed.where(F.col("duration_min") > 0), stations)
+    imputed = impute_energy(fixed.where(F.col("duration_min") > 0), stations,
+                            hot_from=raw.select("station_id"))
     cols = [
         "session_id", "station_id", "city_key", "start_time", "duration_min", "energy_kwh", "cost_eur",
         "connector_type", "payment_method",

@@ -1,10 +1,12 @@
 """Star schema and analytic marts.
 
 Facts are aggregated before they are joined to dimensions, so every join
-after the session fact runs on pre-reduced rows.  Only bounded dimensions
-(the city reference sheet and the calendar spine) carry broadcast hints; the
-station dimension grows with the network, so its join strategy is left to
-adaptive execution, which broadcasts it only when its measured size allows.
+after the session fact runs on pre-reduced rows.  Only bounded tables (the
+city reference sheet, the calendar spine, the countries x days price table)
+carry broadcast hints.  The station dimension grows with the network, so its
+join with sessions is a shuffle join salted on busy stations (see
+``operators.joins``); adaptive execution still broadcasts it when its
+measured size allows.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import exact_mean
+from .joins import salted_join
 
 SERVICE_START = dt.date(2024, 1, 1)
 SERVICE_END = dt.date(2025, 12, 31)
@@ -64,17 +67,20 @@ def dim_station(stations: DataFrame, cities: DataFrame) -> DataFrame:
         charger_class("power_kw").alias("charger_class"), "data_source")
 
 
-def fct_charging_sessions(sessions: DataFrame, stations_dim: DataFrame, prices: DataFrame) -> DataFrame:
+def fct_charging_sessions(sessions: DataFrame, stations_dim: DataFrame, prices: DataFrame,
+                          hot_from: DataFrame | None = None) -> DataFrame:
     """Session fact with the station's attributes, effective and wholesale price.
 
     City, country, region, operator and class come from the station (NULL for
     unknown stations); a repeated price row repeats the session, as a left join does.
+    The station join spreads busy stations over several tasks; the day-ahead
+    price table (countries x days, a calendar-bounded size) is broadcast.
     """
-    st = stations_dim.select(F.col("station_id").alias("_sid"), "city_key", "country_code", "region",
-                             "operator", "charger_class")
+    st = stations_dim.select("station_id", "city_key", "country_code", "region", "operator", "charger_class")
     s = sessions.drop("city_key")
-    joined = s.join(st, s["station_id"] == st["_sid"], "left").drop("_sid")
-    p = prices.select(F.col("country_code").alias("_pc"), F.col("date").alias("_pd"), "price_eur_per_mwh")
+    joined = salted_join(s, st, "station_id", "left", salt_by=["session_id"], hot_from=hot_from)
+    p = F.broadcast(prices.select(F.col("country_code").alias("_pc"), F.col("date").alias("_pd"),
+                                  "price_eur_per_mwh"))
     joined = joined.join(p, (joined["country_code"] == p["_pc"]) & (joined["session_date"] == p["_pd"]), "left")
     eff = F.when(F.col("energy_kwh") != 0, F.round(F.try_divide("cost_eur", "energy_kwh"), 4))
     wholesale = F.round(F.col("price_eur_per_mwh") / F.lit(1000).cast("decimal(4,0)"), 4)

@@ -327,6 +327,7 @@ def session_incremental_ingest(spark: SparkSession, root: str, work_root: str |
     work = work_root or scratch_path(spark, "ingest")
     s = Star(spark, root)
     landing.land_raw(s.raw.charge_sessions, f"{work}/landing")
-    stations = cut_lineage(s.stations)
+    sinks.write_table(s.stations, f"{work}/stations")
+    stations = spark.read.parquet(f"{work}/stations")
     stream_ingest.ingest(spark, f"{work}/landing", stations, f"{work}/sessions", f"{work}/checkpoint")
     return stream_ingest.read_target(spark, f"{work}/sessions")

@@ -92,7 +92,8 @@ class Star:
         written = self._written(self.warehouse_root, "fct_charging_sessions")
         if written is not None:
             return written
-        return warehouse.fct_charging_sessions(self.sessions, self.dim_station, self.raw.power_prices)
+        return warehouse.fct_charging_sessions(self.sessions, self.dim_station, self.raw.power_prices,
+                                               hot_from=self.raw.charge_sessions.select("station_id"))
 
     @property
     def fct_energy_prices(self) -> DataFrame:
