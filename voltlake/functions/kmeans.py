@@ -43,17 +43,22 @@ def _plus_plus(points, weights, k, rng):
 
 
 def weighted_kmeans(points, weights, k: int, seed: int, n_init: int = 10, max_iter: int = 300,
-                    tol: float = 1e-4):
+                    tol: float = 1e-4, lockstep_cells: int = 20_000_000):
     """Best-of-``n_init`` weighted Lloyd k-means; returns (centres, labels, inertia).
 
-    Iterations stop when the squared centre shift falls below ``tol`` times the
-    mean per-coordinate variance of the points.
+    Starts are weighted k-means++.  Iterations stop when the squared centre
+    shift falls below ``tol`` times the mean per-coordinate variance of the
+    points.  When ``n_init x n x k`` is small the starts run in lockstep as one
+    set of array operations; larger groups run start by start with chunked
+    distances so memory stays bounded.
     """
     points = np.asarray(points, dtype=float)
     weights = np.asarray(weights, dtype=float)
     k = max(1, min(k, len(np.unique(points, axis=0))))
     rng = np.random.default_rng(seed)
     tol = tol * float(np.mean(np.var(points, axis=0)))
+    if n_init * len(points) * k <= lockstep_cells:
+        return _lockstep_kmeans(points, weights, k, rng, n_init, max_iter, tol)
     best = None
     for _ in range(n_init):
         centres = _plus_plus(points, weights, k, rng)
@@ -76,6 +81,54 @@ def weighted_kmeans(points, weights, k: int, seed: int, n_init: int = 10, max_it
     return best
 
 
+def _lockstep_kmeans(points, weights, k, rng, n_init, max_iter, tol):
+    n, dims = points.shape
+    runs = np.arange(n_init)
+    cw = np.cumsum(weights)
+    first = np.minimum(np.searchsorted(cw, rng.random(n_init) * cw[-1], side="right"), n - 1)
+    centres = np.empty((n_init, k, dims))
+    centres[:, 0] = points[first]
+    d2 = ((points[None, :, :] - centres[:, 0][:, None, :]) ** 2).sum(-1)
+    for j in range(1, k):
+        cp = np.cumsum(weights[None, :] * d2, axis=1)
+        total = cp[:, -1]
+        pick = np.minimum((cp <= (rng.random(n_init) * total)[:, None]).sum(axis=1), n - 1)
+        empty = total <= 0
+        if empty.any():
+            pick[empty] = rng.integers(n, size=int(empty.sum()))
+        centres[:, j] = points[pick]
+        d2 = np.minimum(d2, ((points[None, :, :] - centres[:, j][:, None, :]) ** 2).sum(-1))
+    active = np.ones(n_init, dtype=bool)
+    offsets = (runs * k)[:, None]
+    tiled_w = np.tile(weights, n_init)
+    sq = (points ** 2).sum(axis=1)[None, :, None]
+
+    def distances(c):
+        # |p|^2 + |c|^2 - 2 p.c for every start, point and centre: shape (n_init, n, k)
+        return np.maximum(sq + (c ** 2).sum(-1)[:, None, :] - 2.0 * (points @ c.transpose(0, 2, 1)), 0.0)
+
+    for _ in range(max_iter):
+        dist = distances(centres)
+        flat = (dist.argmin(-1) + offsets).ravel()
+        mass = np.bincount(flat, weights=tiled_w, minlength=n_init * k).reshape(n_init, k)
+        moved = centres.copy()
+        nz = mass > 0
+        for d in range(dims):
+            sums = np.bincount(flat, weights=np.tile(weights * points[:, d], n_init),
+                               minlength=n_init * k).reshape(n_init, k)
+            moved[..., d][nz] = sums[nz] / mass[nz]
+        shift = ((moved - centres) ** 2).sum(axis=(1, 2))
+        centres = np.where(active[:, None, None], moved, centres)
+        active &= shift > tol
+        if not active.any():
+            break
+    dist = distances(centres)
+    labels = dist.argmin(-1)
+    inertia = (weights[None, :] * np.take_along_axis(dist, labels[..., None], -1)[..., 0]).sum(axis=1)
+    best = int(np.argmin(inertia))
+    return centres[best], labels[best], float(inertia[best])
+
+
 def haversine_matrix_min(lat_a, lon_a, lat_b, lon_b, chunk: int = 2048):
     """For each point a, the great-circle km to the nearest point b and its index."""
     lat_a, lon_a = np.radians(np.asarray(lat_a, float)), np.radians(np.asarray(lon_a, float))
