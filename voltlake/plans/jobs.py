@@ -107,6 +107,20 @@ def city_daily_demand(spark: SparkSession, root: str) -> DataFrame:
     return Star(spark, root).city_daily_demand
 
 
+def dim_city(spark: SparkSession, root: str) -> DataFrame:
+    return Star(spark, root).dim_city
+
+
+def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """The calendar spine of the service window (2024-01-01 to 2025-12-31 inclusive)."""
+    return Star(spark, root).dim_date
+
+
+def registrations_pivot(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators.warehouse import registrations_by_type
+    return registrations_by_type(Star(spark, root).raw.ev_registrations)
+
+
 # --------------------------------------------------------------------------- measures
 
 

@@ -331,3 +331,16 @@ def session_incremental_ingest(spark: SparkSession, root: str, work_root: str |
     stations = spark.read.parquet(f"{work}/stations")
     stream_ingest.ingest(spark, f"{work}/landing", stations, f"{work}/sessions", f"{work}/checkpoint")
     return stream_ingest.read_target(spark, f"{work}/sessions")
+
+
+def csv_scan(spark: SparkSession, root: str, work_root: str | None = None) -> DataFrame:
+    """Round trip of the raw session export through headered CSV read with the declared schema.
+
+    Empty fields come back as NULL; every other value keeps its declared type.
+    """
+    from ..sources.schemas import CHARGE_SESSIONS
+    from ..sources.tables import read_csv
+    path = f"{work_root or scratch_path(spark, 'csv')}/charge_sessions"
+    raw = Star(spark, root).raw.charge_sessions
+    raw.write.mode("overwrite").option("header", True).csv(path)
+    return read_csv(spark, path, CHARGE_SESSIONS)
