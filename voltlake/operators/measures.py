@@ -24,16 +24,29 @@ def _month(c: str) -> Column:
 
 
 def session_measures(fct: DataFrame, by=("country_code",)) -> DataFrame:
-    """Core session measures per ``by`` and month."""
+    """Core session measures per ``by`` and month.
+
+    Two aggregation levels: sessions first (a session lies in one group, one
+    month and at one station), then groups.  Distinct sessions become a plain
+    row count and only the station count stays distinct, so the fact is
+    shuffled once rather than once per distinct measure.
+    """
     weekend = F.dayofweek("session_date").isin(*WEEKEND_DAYS)
-    agg = (fct.withColumn("month", _month("session_date"))
-           .groupBy(*by, "month").agg(
-               F.count_distinct("session_id").alias("total_sessions"),
-               F.sum(F.col("energy_kwh").cast("double")).alias("total_energy"),
-               F.sum(F.col("cost_eur").cast("double")).alias("total_revenue"),
-               F.avg(F.col("duration_min").cast("double")).alias("avg_session_duration"),
-               F.count_distinct(F.when(weekend, F.col("session_id"))).alias("_weekend"),
-               F.count_distinct("station_id").alias("active_stations")))
+    per_session = (fct.withColumn("month", _month("session_date"))
+                   .groupBy(*by, "month", "session_id").agg(
+                       F.sum(F.col("energy_kwh").cast("double")).alias("_e"),
+                       F.sum(F.col("cost_eur").cast("double")).alias("_r"),
+                       F.sum(F.col("duration_min").cast("double")).alias("_d"),
+                       F.count(F.col("duration_min")).alias("_dn"),
+                       F.max(weekend).alias("_w"),
+                       F.max("station_id").alias("_s")))
+    agg = per_session.groupBy(*by, "month").agg(
+        F.count(F.lit(1)).alias("total_sessions"),
+        F.sum("_e").alias("total_energy"),
+        F.sum("_r").alias("total_revenue"),
+        F.try_divide(F.sum("_d"), F.sum("_dn")).alias("avg_session_duration"),
+        F.count_if("_w").alias("_weekend"),
+        F.count_distinct("_s").alias("active_stations"))
     return agg.select(
         *by, "month", "total_sessions", "total_energy", "total_revenue",
         safe_ratio("total_energy", "total_sessions").alias("avg_session_energy"),

@@ -9,13 +9,22 @@ from ..functions.columns import attach_single_row
 
 
 def headline_metrics(fct: DataFrame) -> DataFrame:
-    """Sessions, distinct stations and cities, total energy and revenue."""
-    return fct.agg(
-        F.count(F.lit(1)).alias("sessions"),
-        F.count_distinct("station_id").alias("stations"),
-        F.count_distinct("city_key").alias("cities"),
-        F.sum("energy_kwh").cast("decimal(18,2)").alias("total_energy_kwh"),
-        F.sum("cost_eur").cast("decimal(18,2)").alias("total_revenue_eur"))
+    """Sessions, distinct stations and cities, total energy and revenue.
+
+    Facts are first reduced per station (map-side partial sums; a station has
+    one city), so the distinct counts run over stations, not sessions.
+    """
+    per_station = fct.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max("city_key").alias("_c"),
+        F.sum("energy_kwh").alias("_e"),
+        F.sum("cost_eur").alias("_r"))
+    return per_station.agg(
+        F.sum("_n").cast("bigint").alias("sessions"),
+        F.count("station_id").cast("bigint").alias("stations"),
+        F.count_distinct("_c").cast("bigint").alias("cities"),
+        F.sum("_e").cast("decimal(18,2)").alias("total_energy_kwh"),
+        F.sum("_r").cast("decimal(18,2)").alias("total_revenue_eur"))
 
 
 def city_utilization_ranking(util: DataFrame) -> DataFrame:
