@@ -21,24 +21,29 @@ from .star import Star
 
 
 def flatten_station_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """One station row per directory entry, with defaults for missing fields."""
     s = Star(spark, root)
     return cleaning.flatten_station_payloads(s.raw.poi_pages, s.raw.ev_cities)
 
 
 def unnest_weather_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """One row per city and day from each weather response's parallel arrays."""
     return cleaning.unnest_weather_payloads(Star(spark, root).raw.weather_feeds)
 
 
 def source_fallback_union(spark: SparkSession, root: str) -> DataFrame:
+    """Directory stations for cities that have any, registry stations elsewhere, tagged by source."""
     s = Star(spark, root)
     return cleaning.source_fallback_union(s.raw.poi_pages, s.raw.charge_points, s.raw.ev_cities)
 
 
 def dedup_keep_first(spark: SparkSession, root: str) -> DataFrame:
+    """The first-exported row of every raw session id."""
     return cleaning.dedup_keep_first(Star(spark, root).raw.charge_sessions, "session_id", "export_seq")
 
 
 def normalize_category(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct payment or connector label beside its canonical spelling."""
     s = Star(spark, root)
     pay = s.raw.charge_sessions.select(F.lit("payment_method").alias("column"),
                                        F.col("payment_method").alias("raw_label"))
@@ -49,29 +54,35 @@ def normalize_category(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_mixed_timestamp_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct start-time text beside its parsed timestamp (NULL when no format fits)."""
     texts = Star(spark, root).raw.charge_sessions.select("start_time").distinct()
     return texts.select("start_time", parse_mixed_timestamp("start_time").alias("parsed"))
 
 
 def impute_energy(spark: SparkSession, root: str) -> DataFrame:
+    """Energy per first-copy session, estimated from duration and rated power when missing."""
     s = Star(spark, root)
     first = cleaning.dedup_keep_first(s.raw.charge_sessions, "session_id", "export_seq")
     return cleaning.impute_energy(first, s.stations).select("session_id", "energy_kwh", "imputed")
 
 
 def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of every station and session cleaning fix, in cleaning order."""
     return Star(spark, root).quality_report
 
 
 def station_master(spark: SparkSession, root: str) -> DataFrame:
+    """The clean station list."""
     return Star(spark, root).stations
 
 
 def weather_master(spark: SparkSession, root: str) -> DataFrame:
+    """Clean daily weather with interpolated temperatures."""
     return Star(spark, root).weather
 
 
 def clean_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned session table."""
     return Star(spark, root).sessions
 
 
@@ -79,35 +90,43 @@ def clean_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_station(spark: SparkSession, root: str) -> DataFrame:
+    """Station dimension: clean stations with city attributes and charger class."""
     return Star(spark, root).dim_station
 
 
 def fct_charging_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Session fact with station attributes, effective price and wholesale price."""
     return Star(spark, root).fct_charging_sessions
 
 
 def fast_charger_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Session facts at Fast and Ultra-Fast stations."""
     from ..operators.warehouse import fast_charger_sessions as fast
     return fast(Star(spark, root).fct_charging_sessions)
 
 
 def station_utilization(spark: SparkSession, root: str) -> DataFrame:
+    """Per station-day: sessions, energy, revenue, mean duration and utilisation."""
     return Star(spark, root).station_utilization
 
 
 def regional_demand_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly demand per country and city."""
     return Star(spark, root).regional_demand_monthly
 
 
 def ev_market_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Registrations by type per country-month with running total and growth."""
     return Star(spark, root).ev_market_growth
 
 
 def city_daily_demand(spark: SparkSession, root: str) -> DataFrame:
+    """The city-day demand panel beside calendar, weather, traffic and price."""
     return Star(spark, root).city_daily_demand
 
 
 def dim_city(spark: SparkSession, root: str) -> DataFrame:
+    """City dimension."""
     return Star(spark, root).dim_city
 
 
@@ -117,6 +136,7 @@ def dim_date(spark: SparkSession, root: str) -> DataFrame:
 
 
 def registrations_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """BEV, PHEV and total registrations per country and month."""
     from ..operators.warehouse import registrations_by_type
     return registrations_by_type(Star(spark, root).raw.ev_registrations)
 
@@ -125,27 +145,33 @@ def registrations_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def session_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Session measures per country and month."""
     return measures.session_measures(Star(spark, root).fct_charging_sessions)
 
 
 def sessions_yoy(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct sessions per city and month against the same month a year earlier."""
     return measures.sessions_yoy(Star(spark, root).fct_charging_sessions)
 
 
 def utilization_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and peak utilisation and under-used stations per city."""
     return measures.utilization_measures(Star(spark, root).station_utilization)
 
 
 def registration_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Registrations, BEV share and month-over-month change per country."""
     return measures.registration_measures(Star(spark, root).raw.ev_registrations)
 
 
 def context_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Mean temperature, congestion and wholesale price per country and month."""
     s = Star(spark, root)
     return measures.context_measures(s.raw.ev_cities, s.weather, s.raw.road_traffic, s.raw.power_prices)
 
 
 def cold_day_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions on each city's days below 5 degrees C."""
     s = Star(spark, root)
     return measures.cold_day_sessions(s.fct_charging_sessions, s.weather)
 
@@ -194,10 +220,12 @@ def sliced_measures(spark: SparkSession, root: str, names=None, by=("country_cod
 
 
 def headline_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Network totals: sessions, stations, cities, energy and revenue."""
     return reports.headline_metrics(Star(spark, root).fct_charging_sessions)
 
 
 def city_utilization_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Cities ranked by mean station-day utilisation."""
     return reports.city_utilization_ranking(Star(spark, root).station_utilization)
 
 
@@ -206,30 +234,37 @@ def _summary(star: Star) -> DataFrame:
 
 
 def station_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Every station with total sessions and mean utilisation (0 when idle)."""
     return _summary(Star(spark, root))
 
 
 def aligned_city_series(spark: SparkSession, root: str) -> DataFrame:
+    """Every city's daily metrics as arrays over one common day list."""
     return reports.aligned_city_series(cut_lineage(Star(spark, root).city_daily_demand))
 
 
 def top_cities(spark: SparkSession, root: str) -> DataFrame:
+    """The two busiest cities by panel sessions."""
     return reports.top_cities(Star(spark, root).city_daily_demand, k=2)
 
 
 def rolling_mean_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing seven-day mean of daily sessions per city."""
     return reports.rolling_mean_demand(Star(spark, root).city_daily_demand)
 
 
 def median_congestion(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median congestion over the panel."""
     return reports.median_congestion(Star(spark, root).city_daily_demand)
 
 
 def busiest_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions per start hour, ranked."""
     return reports.busiest_hours(Star(spark, root).fct_charging_sessions)
 
 
 def underutilized_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """The ten least-used stations."""
     return reports.underutilized_leaderboard(_summary(Star(spark, root)), k=10)
 
 
@@ -237,24 +272,29 @@ def underutilized_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated keys in the raw export, the raw registry and the panel grain."""
     s = Star(spark, root)
     return checks.check_unique(s.raw.charge_sessions, s.raw.charge_points, s.city_daily_demand)
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Raw session rows missing a required field."""
     return checks.check_not_null(Star(spark, root).raw.charge_sessions)
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
+    """Session facts whose station is not in the station dimension."""
     s = Star(spark, root)
     return checks.check_relationships(s.fct_charging_sessions, "station_id", s.dim_station, "station_id")
 
 
 def check_time_window(spark: SparkSession, root: str) -> DataFrame:
+    """Clean sessions starting outside the service window."""
     return checks.check_time_window(Star(spark, root).sessions)
 
 
 def check_valid_values(spark: SparkSession, root: str) -> DataFrame:
+    """Clean sessions with negative cost or missing / non-positive energy."""
     return checks.check_valid_values(Star(spark, root).sessions)
 
 
@@ -266,20 +306,24 @@ def _features(star: Star) -> DataFrame:
 
 
 def driver_features(spark: SparkSession, root: str) -> DataFrame:
+    """Model-ready city-day rows for the demand regressions."""
     return _features(Star(spark, root))
 
 
 def ols_pooled(spark: SparkSession, root: str) -> DataFrame:
+    """Pooled least squares of daily sessions on weather, congestion and weekend."""
     fit = regression.fit_ols(_features(Star(spark, root)), "sessions_count", regression.BASE_DRIVERS)
     return regression.ols_table(spark, fit)
 
 
 def ols_fit_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Fit statistics and residual diagnostics of the pooled regression."""
     feats = cut_lineage(_features(Star(spark, root)))
     return regression.ols_fit_summary(spark, feats, "sessions_count", regression.BASE_DRIVERS)
 
 
 def ols_fixed_effects_hc3(spark: SparkSession, root: str) -> DataFrame:
+    """Least squares with city fixed effects and HC3 errors."""
     feats = cut_lineage(_features(Star(spark, root)))
     return regression.ols_fixed_effects_hc3(spark, feats, "sessions_count", regression.BASE_DRIVERS)
 
@@ -290,40 +334,49 @@ def _poisson(spark: SparkSession, root: str):
 
 
 def poisson_fixed_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Poisson demand model with city fixed effects and HC1 errors."""
     return regression.poisson_table(spark, _poisson(spark, root)[1])
 
 
 def parameter_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the planted demand effects lie in the Poisson model's 95% intervals."""
     return regression.parameter_recovery(spark, _poisson(spark, root)[1])
 
 
 def pearson_dispersion(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson dispersion of the Poisson fit."""
     feats, fit = _poisson(spark, root)
     return regression.pearson_dispersion(feats, fit)
 
 
 def durbin_watson(spark: SparkSession, root: str) -> DataFrame:
+    """Durbin-Watson of the Poisson deviance residuals per city and their mean."""
     feats, fit = _poisson(spark, root)
     return regression.durbin_watson_by_group(regression.poisson_scored(feats, fit))
 
 
 def variance_inflation(spark: SparkSession, root: str) -> DataFrame:
+    """Variance inflation of each demand driver."""
     return regression.variance_inflation(spark, _features(Star(spark, root)))
 
 
 def driver_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of congestion with the weekend indicator."""
     return regression.driver_correlation(_features(Star(spark, root)))
 
 
 def utilization_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Station-days far from the station's own mean utilisation."""
     return regression.utilization_anomalies(Star(spark, root).station_utilization)
 
 
 def what_if_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Expected daily sessions per city over a weather and weekday grid."""
     return regression.what_if_demand(spark, _poisson(spark, root)[1])
 
 
 def demand_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Percentage effects of the Poisson demand drivers."""
     return regression.percent_effects(spark, _poisson(spark, root)[1])
 
 
@@ -335,61 +388,74 @@ def _series(star: Star) -> DataFrame:
 
 
 def regularize_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Each city's daily session series with missing days filled by 0."""
     return _series(Star(spark, root))
 
 
 def seasonal_naive(spark: SparkSession, root: str) -> DataFrame:
+    """Thirty-day forecast repeating each city's last week."""
     fc = forecasting.baseline_forecasts(_series(Star(spark, root)))
     return forecasting.single_model(fc, "seasonal_naive")
 
 
 def weekday_mean_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Thirty-day forecast from the same weekday's mean over four weeks."""
     fc = forecasting.baseline_forecasts(_series(Star(spark, root)))
     return forecasting.single_model(fc, "weekday_mean_4w")
 
 
 def flat_mean_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Thirty-day forecast equal to the last 28 days' mean."""
     fc = forecasting.baseline_forecasts(_series(Star(spark, root)))
     return forecasting.single_model(fc, "flat_28d_mean")
 
 
 def rolling_origin_splits(spark: SparkSession, root: str) -> DataFrame:
+    """Expanding-window backtest splits per city."""
     return forecasting.rolling_origin_splits(_series(Star(spark, root)))
 
 
 def backtest_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of the baseline forecasts at every split."""
     return forecasting.backtest_detail(cut_lineage(_series(Star(spark, root))))
 
 
 def backtest_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Baseline forecast models scored and ranked by WAPE."""
     return forecasting.backtest_summary(forecasting.backtest_detail(cut_lineage(_series(Star(spark, root)))))
 
 
 def backtest_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """WAPE per city and baseline model."""
     return forecasting.backtest_by_city(forecasting.backtest_detail(cut_lineage(_series(Star(spark, root)))))
 
 
 def holt_winters_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Thirty-day additive Holt-Winters forecast per city."""
     s = Star(spark, root)
     return forecasting.holt_winters_forecast(cut_lineage(_series(s)), cities=s.raw.ev_cities)
 
 
 def holt_winters_damped(spark: SparkSession, root: str) -> DataFrame:
+    """Thirty-day damped-trend Holt-Winters forecast per city."""
     s = Star(spark, root)
     return forecasting.holt_winters_forecast(cut_lineage(_series(s)), damped=True, cities=s.raw.ev_cities)
 
 
 def forecast_vs_recent(spark: SparkSession, root: str) -> DataFrame:
+    """Mean forecast beside the mean of the last 30 actual days, per city."""
     s = Star(spark, root)
     series = cut_lineage(_series(s))
     return forecasting.forecast_vs_recent(series, forecasting.holt_winters_forecast(series))
 
 
 def network_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Network-wide daily forecast: the sum over cities."""
     return forecasting.network_forecast(forecasting.holt_winters_forecast(cut_lineage(_series(Star(spark, root)))))
 
 
 def actual_vs_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Actual daily sessions followed by the forecast, per city."""
     series = cut_lineage(_series(Star(spark, root)))
     return reports.actual_vs_forecast(series, forecasting.holt_winters_forecast(series))
 
@@ -405,55 +471,67 @@ def backtest_all_models(series: DataFrame) -> DataFrame:
 
 
 def station_centre_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Great-circle distance from each station to its city centre."""
     s = Star(spark, root)
     return geo.station_centre_distance(s.dim_station, s.raw.ev_cities)
 
 
 def demand_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Integer demand weights and cluster counts for site selection."""
     return geo.demand_weights(_summary(Star(spark, root)))
 
 
 def weighted_kmeans(spark: SparkSession, root: str) -> DataFrame:
+    """Demand-weighted k-means centres of each city's stations."""
     return geo.weighted_kmeans(cut_lineage(_summary(Star(spark, root))))
 
 
 def nearest_station(spark: SparkSession, root: str) -> DataFrame:
+    """Each city centre's nearest station and its distance."""
     s = Star(spark, root)
     return geo.nearest_station(s.raw.ev_cities, _summary(s))
 
 
 def expansion_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster centres with distance to the nearest station, flagged beyond 3 km."""
     s = Star(spark, root)
     return geo.expansion_candidates(cut_lineage(_summary(s)), s.raw.ev_cities)
 
 
 def expansion_candidate_count(spark: SparkSession, root: str) -> DataFrame:
+    """Flagged expansion sites per city and overall."""
     s = Star(spark, root)
     return geo.expansion_candidate_count(geo.expansion_candidates(cut_lineage(_summary(s)), s.raw.ev_cities))
 
 
 def permute_within_group(spark: SparkSession, root: str) -> DataFrame:
+    """Station demand shuffled within each city, once per replicate."""
     return geo.permute_within_group(_summary(Star(spark, root)), n=200)
 
 
 def permutation_test(spark: SparkSession, root: str) -> DataFrame:
+    """Observed flagged sites against a within-city permutation null."""
     return geo.permutation_test(cut_lineage(_summary(Star(spark, root))), n=200)
 
 
 def spearman_distance_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Rank correlation of distance to centre with demand, per city and pooled."""
     s = Star(spark, root)
     summary = cut_lineage(_summary(s))
     return geo.spearman_distance_demand(summary, geo.station_centre_distance(s.dim_station, s.raw.ev_cities))
 
 
 def threshold_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """Flagged sites at several distance thresholds."""
     return geo.threshold_sensitivity(cut_lineage(_summary(Star(spark, root))))
 
 
 def seed_stability(spark: SparkSession, root: str) -> DataFrame:
+    """Flagged sites for twenty clustering seeds."""
     return geo.seed_stability(cut_lineage(_summary(Star(spark, root))))
 
 
 def station_map_layer(spark: SparkSession, root: str) -> DataFrame:
+    """Station markers sized by demand with a popup label."""
     return geo.map_layers(_summary(Star(spark, root)))
 

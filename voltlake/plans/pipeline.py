@@ -253,50 +253,62 @@ def run_stage(spark: SparkSession, root: str, stage: str, out_root: str | None =
 # ------------------------------------------------------------------ query entry points
 
 def station_master_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build and write the clean station list; return it."""
     return run_stage(spark, root, "station_master_build")
 
 
 def weather_master_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build and write clean daily weather; return it."""
     return run_stage(spark, root, "weather_master_build")
 
 
 def session_batch_clean(spark: SparkSession, root: str) -> DataFrame:
+    """Clean the whole session export, write it by session date with the quality report; return it."""
     return run_stage(spark, root, "session_batch_clean")
 
 
 def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build and write the twelve star-schema and mart tables; return their row counts."""
     return run_stage(spark, root, "warehouse_build")
 
 
 def warehouse_test_run(spark: SparkSession, root: str) -> DataFrame:
+    """Run the 25 declared data tests over staged and warehouse tables; one row per test."""
     return run_stage(spark, root, "warehouse_test_run")
 
 
 def warehouse_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export warehouse tables and available results for the BI layer; return the manifest."""
     return run_stage(spark, root, "warehouse_export")
 
 
 def demand_driver_study(spark: SparkSession, root: str) -> DataFrame:
+    """Fit and write the pooled demand regression, anomalies and fit summary; return coefficients."""
     return run_stage(spark, root, "demand_driver_study")
 
 
 def demand_model_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Fit and write the Poisson demand model with its diagnostics; return percentage effects."""
     return run_stage(spark, root, "demand_model_validation")
 
 
 def demand_forecast_run(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast and write 30 days of Holt-Winters demand per city; return the forecast."""
     return run_stage(spark, root, "demand_forecast_run")
 
 
 def forecast_backtest_run(spark: SparkSession, root: str) -> DataFrame:
+    """Backtest five forecast models per city and write the scores; return the summary."""
     return run_stage(spark, root, "forecast_backtest_run")
 
 
 def expansion_site_study(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster stations by demand and write expansion candidates; return them."""
     return run_stage(spark, root, "expansion_site_study")
 
 
 def expansion_stress_test(spark: SparkSession, root: str) -> DataFrame:
+    """Write the expansion stress-test report; return its figures as rows."""
     return run_stage(spark, root, "expansion_stress_test")
 
 
