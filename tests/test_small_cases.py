@@ -165,3 +165,21 @@ def test_busiest_hours_ties_share_rank(spark):
     fct = spark.createDataFrame([(h,) for h in [1, 1, 2, 2, 3]], "session_hour int")
     got = {r.session_hour: r.hour_rank for r in reports.busiest_hours(fct).collect()}
     assert got == {1: 1, 2: 1, 3: 3}
+
+
+def test_sliced_measures_country_link(spark, sf0001):
+    import os
+    import pandas as pd
+
+    from voltlake.plans import jobs
+    cities = pd.read_parquet(os.path.join(sf0001, "ev_cities.parquet"))
+    regs = pd.read_parquet(os.path.join(sf0001, "ev_registrations.parquet"))
+    northern = set(cities[cities.region == "Northern"].country_code)
+    expected = regs[regs.country_code.isin(northern)].groupby("country_code").registrations.sum().to_dict()
+    got = jobs.sliced_measures(spark, sf0001, names=["total_registrations"], by=("country_code",),
+                               city_filter=F.col("region") == "Northern")
+    assert {r.country_code: r.total_registrations for r in got.collect()} == expected
+    both = jobs.sliced_measures(spark, sf0001, names=["total_sessions", "total_registrations"], by=())
+    row = both.first()
+    assert row.total_registrations == int(regs.registrations.sum())
+    assert row.total_sessions == jobs.fct_charging_sessions(spark, sf0001).select("session_id").distinct().count()

@@ -161,13 +161,17 @@ def measure_catalog(cold_threshold_c: float = 5.0) -> dict[str, Measure]:
 
 
 def sliced_measures(facts: dict[str, DataFrame], names, by=(), where: Column | None = None,
-                    catalog: dict[str, Measure] | None = None) -> DataFrame:
-    """Evaluate measures ``names`` grouped by ``by`` under the filter ``where``.
-
-    ``facts`` maps a fact name to a DataFrame already carrying the dimension
-    attributes used in ``by`` and ``where`` (see ``plans.jobs.measure_facts``).
-    Each fact is filtered and aggregated separately; the per-fact results are
-    full-joined on ``by``.
+                    catalog: dict[str, Measure] | None = None, cities: DataFrame | None = None,
+                    city_filter: Column | None = None) -> DataFrame:
+    """Evaluate measures ``names`` grouped by ``by`` under dimension filters.
+
+    ``facts`` maps a fact name to a DataFrame already carrying the shared
+    attributes used in ``by`` and ``where``.  ``city_filter`` is a predicate on
+    the city dimension (``cities``): city-grain facts keep rows of the passing
+    cities, and country-grain facts (those without ``city_key``) keep rows of
+    countries with at least one passing city, a semi join across the
+    many-to-many country link.  Each fact is filtered and aggregated on its
+    own; the per-fact results are full-joined on ``by``.
     """
     catalog = catalog or measure_catalog()
     by = list(by)
@@ -186,10 +190,18 @@ def sliced_measures(facts: dict[str, DataFrame], names, by=(), where: Column | N
 
     for n in wanted:
         need(n)
+    passing = None
+    if city_filter is not None:
+        passing = cities.where(city_filter).select("city_key", "country_code")
     keys = by or ["_all"]
     result = None
     for fact, ms in needed.items():
         df = facts[fact]
+        if passing is not None:
+            if "city_key" in df.columns:
+                df = df.join(F.broadcast(passing.select("city_key").distinct()), "city_key", "left_semi")
+            else:
+                df = df.join(F.broadcast(passing.select("country_code").distinct()), "country_code", "left_semi")
         if where is not None:
             df = df.where(where)
         if not by:

@@ -204,16 +204,20 @@ def measure_facts(star: Star) -> dict[str, DataFrame]:
 
 
 def sliced_measures(spark: SparkSession, root: str, names=None, by=("country_code", "year"),
-                    where=None) -> DataFrame:
+                    where=None, city_filter=None) -> DataFrame:
     """Measures from several facts side by side, sliced by shared dimension attributes.
 
     The default view puts session, utilisation, context and registration
-    measures per country and year.
+    measures per country and year over every city; ``city_filter`` (a
+    predicate on the city dimension, e.g. a region) narrows city-grain facts
+    to the passing cities and country-grain facts to their countries.
     """
     names = names or ["total_sessions", "total_energy", "avg_effective_price", "weekend_session_share",
                       "avg_utilization", "underutilized_stations", "avg_temperature", "avg_congestion",
                       "avg_wholesale_price", "total_registrations", "bev_share", "cold_day_sessions"]
-    return measures.sliced_measures(measure_facts(Star(spark, root)), names, by, where)
+    star = Star(spark, root)
+    return measures.sliced_measures(measure_facts(star), names, by, where, cities=star.raw.ev_cities,
+                                    city_filter=city_filter)
 
 
 # --------------------------------------------------------------------------- reports
