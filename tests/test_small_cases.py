@@ -183,3 +183,20 @@ def test_sliced_measures_country_link(spark, sf0001):
     row = both.first()
     assert row.total_registrations == int(regs.registrations.sum())
     assert row.total_sessions == jobs.fct_charging_sessions(spark, sf0001).select("session_id").distinct().count()
+
+
+def test_salted_join_equals_plain_join(spark):
+    from voltlake.operators.joins import hot_keys, salted_join
+    # one station holds most rows, one row has no station and one station is unknown
+    left_rows = [(f"s{i}", "HUB") for i in range(300)] + [(f"t{i}", f"K{i % 7}") for i in range(70)]
+    left_rows += [("u0", None), ("u1", "MISSING")]
+    left = spark.createDataFrame(left_rows, "session_id string, station_id string")
+    right = spark.createDataFrame([("HUB", 300)] + [(f"K{i}", i) for i in range(7)],
+                                  "station_id string, power_kw int")
+    assert [r.station_id for r in hot_keys(left, "station_id", 0.1).collect()] == ["HUB"]
+    got = sorted(tuple(r) for r in salted_join(left, right, "station_id", salt_by=["session_id"],
+                                               salt_buckets=8, hot_fraction=0.1)
+                 .select("session_id", "station_id", "power_kw").collect())
+    plain = sorted(tuple(r) for r in left.join(right, "station_id", "left")
+                   .select("session_id", "station_id", "power_kw").collect())
+    assert got == plain
