@@ -70,3 +70,28 @@ def test_pipeline_stops_at_failing_tests_and_reruns(spark, sf0001):
     counts = {r.table_name: r.row_count for r in
               pipeline.Pipeline(spark, sf0001, out, block_on_test_failure=False).warehouse_build().collect()}
     assert counts["city_daily_demand"] == Star(spark, sf0001).city_daily_demand.count()
+
+
+def test_stream_ingest_day_emptied_by_an_earlier_delivery(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from voltlake.sources import schemas
+
+    def row(sid, seq, day, start):
+        # made-up session rows for the test
+        return (sid, "S1", "c1", start, Decimal("30.0"), Decimal("5.00"), Decimal("2.00"), "CCS", "App", seq,
+                dt.date(2024, 1, day))
+
+    day1 = [row("A", 1, 1, "2024-01-01 10:00:00"), row("B", 2, 1, "2024-01-01 11:00:00")]
+    day2 = [row("A", 3, 2, "2024-01-01 10:00:00")]   # a retry of A landing a day later
+    stations = spark.createDataFrame([("S1", 22)], "station_id string, power_kw int")
+    work = tempfile.mkdtemp(prefix="ingest-")
+    landing.land_raw(spark.createDataFrame(day2, schemas.CHARGE_SESSIONS), f"{work}/landing")
+    ingest.ingest(spark, f"{work}/landing", stations, f"{work}/sessions", f"{work}/ckpt")
+    assert [(r.session_id, r.landed_on.day) for r in ingest.read_target(spark, f"{work}/sessions").collect()] == [
+        ("A", 2)]
+    landing.land_raw(spark.createDataFrame(day1, schemas.CHARGE_SESSIONS), f"{work}/landing")
+    ingest.ingest(spark, f"{work}/landing", stations, f"{work}/sessions", f"{work}/ckpt")
+    got = sorted((r.session_id, r.landed_on.day) for r in ingest.read_target(spark, f"{work}/sessions").collect())
+    assert got == [("A", 1), ("B", 1)]
