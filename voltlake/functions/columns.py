@@ -98,11 +98,11 @@ def safe_ratio(num, den) -> Column:
 
 
 def attach_single_row(df, single_row):
-    """Add the columns of a one-row DataFrame to every row of ``df``.
+    """Add the columns of a one-row DataFrame (an aggregate) to every row of ``df``.
 
-    The one-row side is broadcast and joined on a constant key, so the plan is
-    an equi-join rather than a cartesian product.
+    The row is packed into one struct and evaluated once as a scalar subquery,
+    so the plan has no join at all; its fields become ordinary columns.
     """
-    from pyspark.sql import functions as F
-    one = F.broadcast(single_row.withColumn("_one", F.lit(1)))
-    return df.withColumn("_one", F.lit(1)).join(one, "_one").drop("_one")
+    packed = single_row.select(F.struct(*single_row.columns).alias("_one")).scalar()
+    out = df.withColumn("_one", packed)
+    return out.select(*[F.col(c) for c in df.columns], *[F.col("_one")[c].alias(c) for c in single_row.columns])

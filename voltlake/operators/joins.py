@@ -22,16 +22,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import attach_single_row
-
 
 def hot_keys(df: DataFrame, key: str, hot_fraction: float = 1e-3) -> DataFrame:
     """Keys holding more than ``hot_fraction`` of the non-NULL rows (at most 1 / hot_fraction keys)."""
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_total"))
-    return (attach_single_row(counts, total)
-            .where(F.col("_n") > F.col("_total") * F.lit(hot_fraction))
-            .select(key))
+    total = counts.agg(F.sum("_n")).scalar()
+    return counts.where(F.col("_n") > total * F.lit(hot_fraction)).select(key)
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "left", salt_by=None,
