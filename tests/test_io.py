@@ -25,7 +25,8 @@ def test_land_and_scan_round_trip(spark, sf0001):
     day = landing.busiest_landing_date(back)
     one = landing.read_landed(spark, root, day)
     assert one.count() == counts[day]
-    assert "landed_on" in one._jdf.queryExecution().executedPlan().toString()
+    scan = [line for line in one._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line][0]
+    assert "PartitionFilters: [isnotnull(landed_on" in scan
     assert landing.read_landed(spark, root, "1999-01-01").count() == 0
     # rerun on part of the dates replaces only those dates
     landing.land_raw(raw.where(F.col("landed_on") == F.lit(day)), root)
