@@ -13,9 +13,9 @@ trained with.  The encoder here gives exactly the merge result without merging:
 
 Decoding joins slices of one byte string, addressed by a table of offsets.
 
-Texts are cut into units before each space that precedes a visible character.
-The vocabulary's own splitting rule always has a boundary there, so units are
-encoded on their own, and the ids of frequent units are remembered.
+Texts are cut into units before each space between two visible characters.  The
+vocabulary's own splitting rule always has a boundary there, so units are encoded
+on their own, and the ids of frequent units are remembered.
 """
 from __future__ import annotations
 
@@ -38,12 +38,11 @@ from voltlake.llm.batches import with_text_columns
 MEMORY_UNITS = 400_000
 MEMORY_UNIT_CHARS = 48
 
-#: The splitting rule of byte-level vocabularies, and the characters on which every Unicode version agrees about it.
-_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: The characters on which every Unicode version agrees about the splitting rule.
 _SETTLED = re.compile("[\t-\r -\u024f]*").fullmatch
 
-_WIDE_SPACE = re.compile(r" (?=\s|\Z)")
-_UNIT_START = re.compile(r"(?= \S)")
+_WIDE_SPACE = re.compile(r" (?:\s|\Z)|\s ")
+_UNIT_START = re.compile(r"(?<=\S)(?= \S)")
 
 
 def byte_alphabet() -> list[str]:
@@ -58,9 +57,18 @@ def byte_alphabet() -> list[str]:
 _LETTERS = dict(enumerate(byte_alphabet()))
 
 
+def in_letters(text: str) -> str:
+    """The UTF-8 bytes of a text, each written as its printable character."""
+    return text.encode().decode("latin-1").translate(_LETTERS)
+
+
 class Vocabulary:
     """A byte-level BPE vocabulary read from a tokenizer file in JSON form."""
 
+    #: The splitting rule of byte-level vocabularies: merges happen within what it finds.
+    PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    _pieces = regex.compile(PATTERN)
+
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
@@ -107,6 +115,11 @@ class Vocabulary:
         self.offsets = np.cumsum([0, *map(len, pieces)])
         self.apart: dict[int, bool] = {}
 
+    def added_pattern(self) -> re.Pattern | None:
+        """Finds the strings of added tokens, the longest first."""
+        found = sorted(self.added, key=len, reverse=True)
+        return re.compile("(" + "|".join(map(re.escape, found)) + ")") if found else None
+
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether two neighbouring tokens are what merging leaves of their joined text.
 
@@ -138,7 +151,7 @@ class Vocabulary:
     def pieces(self, text: str) -> list[str]:
         """The pieces within which merges happen, written in the byte alphabet."""
         if _SETTLED(text):
-            return [p.encode().decode("latin-1").translate(_LETTERS) for p in _PIECES.findall(text)]
+            return list(map(in_letters, self._pieces.findall(text)))
         return [p for p, _ in self.split.pre_tokenize_str(text)]
 
     def encode_piece(self, piece: str) -> list[int]:
@@ -211,12 +224,12 @@ class Units:
     def __call__(self, text: str) -> list:
         if not text:
             return []
-        if not _WIDE_SPACE.search(text):  # each space begins a unit
+        if not _WIDE_SPACE.search(text) and text[0] != " ":  # each space begins a unit
             head, *rest = text.split(" ")
-            found = [self.first[head]] if head else []
+            found = [self.first[head]]
             found.extend(map(self.spaced.__getitem__, rest))
             return found
-        return [self.spaced[u[1:]] if u[0] == " " else self.first[u] for u in _UNIT_START.split(text) if u]
+        return [self.spaced[u[1:]] if u[0] == " " else self.first[u] for u in _UNIT_START.split(text)]
 
 
 class Encoder:
@@ -224,8 +237,7 @@ class Encoder:
 
     def __init__(self, path: str):
         self.vocabulary = Vocabulary(path)
-        added = sorted(self.vocabulary.added, key=len, reverse=True)
-        self.added = re.compile("(" + "|".join(map(re.escape, added)) + ")") if added else None
+        self.added = self.vocabulary.added_pattern()
         self.pieces = UnitMemory(self._piece, "")
         self.units = Units(self._unit)
 

@@ -6,7 +6,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltlake.llm import bpe
+from voltlake.llm import bpe, token_counts, token_store
+from voltlake.session import scratch_path
 
 #: The byte-level vocabulary that the token jobs use, within the folder TOKENIZER_DIR names.
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -29,3 +30,18 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's place and checksum in a token store written from all texts and read back."""
+    path = scratch_path(spark, "token-store")
+    token_store.write_tokens(table(spark, root, "documents"), path, vocabulary(), end_id=2)
+    return token_store.token_checksums(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def token_counts_by_document(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of each text, and what of it fits a context of 1,024 tokens."""
+    docs = table(spark, root, "documents").select("doc_id", "text", F.coalesce(
+        F.octet_length("text").cast("long"), F.lit(0)).alias("n_bytes"))
+    return token_counts.count_tokens(docs, vocabulary(), budget=1024).select(
+        "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"), "fits_chars")
