@@ -6,7 +6,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltlake.llm import bpe, token_counts, token_store
+from voltlake.llm import bpe, token_counts, token_store, topk_search
 from voltlake.session import scratch_path
 
 #: The byte-level vocabulary that the token jobs use, within the folder TOKENIZER_DIR names.
@@ -45,3 +45,8 @@ def token_counts_by_document(spark: SparkSession, root: str) -> DataFrame:
         F.octet_length("text").cast("long"), F.lit(0)).alias("n_bytes"))
     return token_counts.count_tokens(docs, vocabulary(), budget=1024).select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"), "fits_chars")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others."""
+    return topk_search.top_k(table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
