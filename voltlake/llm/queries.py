@@ -6,7 +6,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltlake.llm import bpe, token_counts, token_store, topk_search
+from voltlake.llm import bpe, simhash, token_counts, token_store, topk_search
 from voltlake.session import scratch_path
 
 #: The byte-level vocabulary that the token jobs use, within the folder TOKENIZER_DIR names.
@@ -50,3 +50,9 @@ def token_counts_by_document(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten best matches of every hundredth vector among all others."""
     return topk_search.top_k(table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's fingerprint and the first document of its group of near duplicates."""
+    found = simhash.near_duplicates(table(spark, root, "documents"), shingle=3, distance=2)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
