@@ -6,7 +6,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltlake.llm import bpe, simhash, token_counts, token_store, topk_search
+from voltlake.llm import bpe, simhash, substring_dedup, token_counts, token_store, topk_search
 from voltlake.session import scratch_path
 
 #: The byte-level vocabulary that the token jobs use, within the folder TOKENIZER_DIR names.
@@ -56,3 +56,9 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each document's fingerprint and the first document of its group of near duplicates."""
     found = simhash.near_duplicates(table(spark, root, "documents"), shingle=3, distance=2)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document once passages of 20 words that occurred earlier are gone."""
+    found = substring_dedup.remove_repeats(table(spark, root, "documents"), window=20)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
