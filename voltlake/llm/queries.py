@@ -6,7 +6,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltlake.llm import bpe, simhash, substring_dedup, token_counts, token_store, topk_search
+from voltlake.llm import (
+    bpe,
+    language_id,
+    ngrams,
+    quality,
+    simhash,
+    substring_dedup,
+    token_counts,
+    token_store,
+    topk_search,
+)
 from voltlake.session import scratch_path
 
 #: The byte-level vocabulary that the token jobs use, within the folder TOKENIZER_DIR names.
@@ -62,3 +72,21 @@ def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document once passages of 20 words that occurred earlier are gone."""
     found = substring_dedup.remove_repeats(table(spark, root, "documents"), window=20)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of each document by a model that never saw the labels of each fourth one."""
+    docs = table(spark, root, "documents").select("doc_id", "text").withColumn(
+        "held_out", ngrams.in_fold(F.col("doc_id"), 4, 2))
+    labels = table(spark, root, "labels").select("doc_id", "quality").distinct()
+    model = quality.fit(docs.where("not held_out").join(labels, "doc_id"))
+    return quality.add_scores(docs, model).select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of each document by a model that never saw each third one."""
+    docs = table(spark, root, "documents").select("doc_id", "text", "lang").withColumn(
+        "held_out", ngrams.in_fold(F.col("doc_id"), 3, 1))
+    model = language_id.fit(docs.where("not held_out and doc_id is not null"))
+    return language_id.add_languages(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")
