@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from voltlake.llm import (
     bpe,
     language_id,
+    line_dedup,
     ngrams,
     quality,
     simhash,
@@ -90,3 +91,9 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
         "held_out", ngrams.in_fold(F.col("doc_id"), 3, 1))
     model = language_id.fit(docs.where("not held_out and doc_id is not null"))
     return language_id.add_languages(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document once runs of lines that occurred earlier are gone."""
+    found = line_dedup.remove_repeated_lines(table(spark, root, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_lines", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
