@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from voltlake.llm import (
     bpe,
+    decontamination,
     language_id,
     line_dedup,
     ngrams,
@@ -97,3 +98,10 @@ def without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document once runs of lines that occurred earlier are gone."""
     found = line_dedup.remove_repeated_lines(table(spark, root, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_lines", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark text, with the item and the number of characters that differ."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    found = decontamination.add_passages(docs, table(spark, root, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.item_id", "leak.edits")
