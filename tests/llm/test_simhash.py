@@ -5,7 +5,7 @@ import pytest
 import xxhash
 
 from voltlake.llm.components import components
-from voltlake.llm.simhash import close_links, fingerprint, near_duplicates
+from voltlake.llm.simhash import close_links, fingerprint, keep_first, near_duplicates
 
 
 def plain_fingerprint(text, shingle=3):
@@ -74,3 +74,6 @@ def test_groups_of_documents(spark):
     assert group[9] == group[4] == 4 and group[5] == group[6] == 5 and group[7] == 7
     assert sorted(str(r.component_id) for r in found if r.doc_id is None) == ["4", "None"]
     assert near_duplicates(docs.limit(0), shingle=3, distance=2).count() == 0
+    kept = keep_first(docs, shingle=3, distance=2)
+    assert kept.columns == docs.columns
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["12", "4", "5", "7", "None"]

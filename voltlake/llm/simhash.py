@@ -109,6 +109,15 @@ def close_links(prints: DataFrame, distance: int) -> DataFrame:
     return pairs.select(F.col("fingerprint").alias("a"), "b").union(hung.where("a != b")).distinct()
 
 
+def _grouped(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
+    """Each row's id and text hash, its fingerprint and the smallest fingerprint that it is linked to."""
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    prints = cut_lineage(add_fingerprints(keyed, shingle).select("doc_id", "text_hash", "fingerprint"))
+    classes = prints.select("fingerprint").distinct()
+    linked = components(close_links(classes, distance)).select(F.col("node").alias("fingerprint"), "component")
+    return prints.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
     """Groups documents whose fingerprints are linked at up to ``distance`` differing bits.
 
@@ -117,11 +126,18 @@ def near_duplicates(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
     have fingerprint 0 and are linked like any other.  Rows without an id get the group of
     their fingerprint; a group in which no row has an id has a null ``component_id``.
     """
-    prints = cut_lineage(add_fingerprints(docs.select("doc_id", "text"), shingle).select("doc_id", "fingerprint"))
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    linked = components(close_links(classes.select("fingerprint"), distance))
-    groups = classes.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    firsts = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = groups.join(firsts, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    grouped = _grouped(docs, shingle, distance)
+    firsts = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return grouped.join(firsts, "component").select("doc_id", "fingerprint", "component_id")
+
+
+def keep_first(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each group, the document with the smallest id stays.
+
+    Rows without an id go if another one of their group has one.  Of equal rows one stays.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    firsts = _grouped(docs, shingle, distance).groupBy("component").agg(F.min(row).alias("first")).select(
+        F.struct("first.doc_id", "first.text_hash").alias("__row"))
+    keyed = docs.withColumn("__row", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    return keyed.join(firsts, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
