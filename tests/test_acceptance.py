@@ -4,7 +4,7 @@ import os
 import pytest
 
 from .conftest import data_root
-from voltlake.operators import forecasting, regression
+from voltlake.operators import fixed_effects, forecasting, regression
 from voltlake.plans import jobs
 from voltlake.session import cut_lineage
 
@@ -19,7 +19,7 @@ def sf001():
 
 def test_planted_effects_and_dispersion(spark, sf001):
     feats = cut_lineage(regression.driver_features(jobs.city_daily_demand(spark, sf001)))
-    fit = regression.fit_poisson(feats, "sessions_count", regression.POISSON_DRIVERS)
+    fit = fixed_effects.fit_counts(feats, "sessions_count", regression.POISSON_DRIVERS)
     recovery = regression.parameter_recovery(spark, fit).first()
     assert recovery.recovered_total >= 3
     dispersion = regression.pearson_dispersion(feats, fit).first().dispersion

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from voltlake.functions import holt_winters
-from voltlake.operators import forecasting, geo, regression
+from voltlake.operators import fixed_effects, forecasting, geo, regression
 from voltlake.plans import jobs
 
 
@@ -43,7 +43,8 @@ def test_ols_matches_numpy(spark, features):
 
 def test_hc3_matches_numpy(spark, features):
     df = spark.createDataFrame(features)
-    table = regression.ols_fixed_effects_hc3(spark, df, "sessions_count", regression.BASE_DRIVERS).toPandas()
+    fit = fixed_effects.fit_linear(df, "sessions_count", regression.BASE_DRIVERS)
+    table = regression.robust_table(spark, fit).toPandas()
     x, names = _design(features, regression.BASE_DRIVERS, city_effects=True)
     y = features.sessions_count.astype(float).to_numpy()
     xtx_inv = np.linalg.pinv(x.T @ x)
@@ -58,18 +59,44 @@ def test_hc3_matches_numpy(spark, features):
 
 
 def test_poisson_score_is_zero_and_hc1(spark, features):
+    features = features[features.groupby("city_key").sessions_count.transform("sum") > 0]
     df = spark.createDataFrame(features)
-    fit = regression.fit_poisson(df, "sessions_count", regression.POISSON_DRIVERS)
+    fit = fixed_effects.fit_counts(df, "sessions_count", regression.POISSON_DRIVERS)
     x, names = _design(features, regression.POISSON_DRIVERS, city_effects=True)
     y = features.sessions_count.astype(float).to_numpy()
     assert fit.terms == names
-    mu = np.exp(x @ fit.coef)
+    mu = np.exp(x @ np.array([value for _, value, _ in fit.coefficients]))
     assert np.abs(x.T @ (y - mu)).max() < 1e-6 * max(1.0, y.sum())
     a = (x * mu[:, None]).T @ x
     b = (x * ((y - mu) ** 2)[:, None]).T @ x
     n, k = x.shape
     cov = n / (n - k) * np.linalg.inv(a) @ b @ np.linalg.inv(a)
-    assert np.allclose(np.diag(fit.cov), np.diag(cov), rtol=1e-5)
+    assert np.allclose([error for _, _, error in fit.coefficients], np.sqrt(np.diag(cov)), rtol=1e-5)
+
+
+def test_a_city_without_sessions_does_not_disturb_the_others(spark, features):
+    idle = features[features.city_key == features.city_key.iloc[0]].assign(city_key="zz-idle", sessions_count=0)
+    alone = fixed_effects.fit_counts(spark.createDataFrame(features), "sessions_count", regression.POISSON_DRIVERS)
+    both = fixed_effects.fit_counts(spark.createDataFrame(pd.concat([features, idle])), "sessions_count",
+                                    regression.POISSON_DRIVERS)
+    assert ("city_key[T.zz-idle]", None, None) in both.coefficients
+    assert np.allclose(both.slopes, alone.slopes) and np.allclose(both.slope_errors, alone.slope_errors)
+    last = regression.robust_table(spark, both).collect()[-1]
+    assert last.coefficient is None and last.p_value is None
+
+
+def test_a_fit_that_does_not_converge_raises(spark, features):
+    with pytest.raises(ArithmeticError):
+        fixed_effects.fit_counts(spark.createDataFrame(features), "sessions_count", regression.POISSON_DRIVERS, most=1)
+
+
+def test_constant_and_identical_drivers_give_null(spark):
+    rows = [(float(i % 7), 1.0, float(i % 7), float(i % 3)) for i in range(50)]
+    df = spark.createDataFrame(rows, "a double, still double, twin double, other double")
+    vif = {r.driver: r.vif for r in regression.variance_inflation(spark, df, ["a", "still", "twin", "other"]).collect()}
+    assert vif["still"] is None and vif["a"] is None and vif["twin"] is None and 1 <= vif["other"] < 1.1
+    assert regression.driver_correlation(df, "a", "still").first().correlation is None
+    assert math.isclose(regression.driver_correlation(df, "a", "twin").first().correlation, 1.0)
 
 
 def test_vif_matches_auxiliary_regressions(spark, features):

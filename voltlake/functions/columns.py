@@ -27,15 +27,16 @@ def title_letter_runs(c) -> Column:
     (word-based ``initcap`` would give ``Ad-hoc Qr``).
     """
     runs = F.regexp_extract_all(_col(c), F.lit(r"([A-Za-z]+|[^A-Za-z]+)"), 1)
-    titled = F.transform(runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)),
-                                                  F.lower(F.substring(r, 2, 1 << 30))))
+    titled = F.transform(runs, lambda r: F.when(
+        r.rlike("^[A-Za-z]"), F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))))
+        .otherwise(r))
     return F.array_join(titled, "")
 
 
 def normalize_label(c, overrides: dict[str, str] | None = None) -> Column:
-    """Trim, title-case per letter run, then apply whole-value overrides; NULL stays NULL."""
+    """Strip outer white space, title-case per letter run, then apply whole-value overrides; NULL stays NULL."""
     overrides = LABEL_OVERRIDES if overrides is None else overrides
-    base = title_letter_runs(F.trim(_col(c)))
+    base = title_letter_runs(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
     out = base
     for source, target in overrides.items():
         out = F.when(base == F.lit(source), F.lit(target)).otherwise(out)

@@ -1,8 +1,7 @@
 """Tail probabilities and quantiles for fitted-model inference.
 
 These run on the Spark driver over a handful of fitted numbers (one per model
-term), never over data rows.  The incomplete beta function uses the standard
-continued-fraction expansion evaluated with the modified Lentz method.
+term), never over data rows.
 """
 
 from __future__ import annotations
@@ -11,47 +10,36 @@ import math
 
 import numpy as np
 
-_EPS = 1e-15
-_TINY = 1e-300
-
-
-def _betacf(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, 1000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
+
+def _beta_fraction(a: float, b: float, x: float) -> float:
+    """The continued fraction 1 / (1 + d1 / (1 + d2 / ...)) of the incomplete beta function.
+
+    It is evaluated from the inside out, with twice as many terms until they change nothing.
+    """
+    def term(i: int) -> float:
+        half = i // 2
+        if i % 2:
+            return -(a + half) * (a + b + half) * x / ((a + i - 1) * (a + i))
+        return half * (b - half) * x / ((a + i - 1) * (a + i))
+
+    value, terms = math.nan, 16
+    while True:
+        inner = 1.0
+        for i in range(terms, 0, -1):
+            inner = 1.0 + term(i) / inner
+        if abs(1.0 / inner - value) <= 1e-15 * abs(value):
+            return value
+        value, terms = 1.0 / inner, 2 * terms
 
 
 def betainc(a: float, b: float, x: float) -> float:
     """Regularised incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                + a * math.log(x) + b * math.log1p(-x))
-    front = math.exp(ln_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+    if x <= 0.0 or x >= 1.0:
+        return float(x >= 1.0)
+    if x * (a + b + 2.0) > a + 1.0:  # the fraction converges fast on the other side
+        return 1.0 - betainc(b, a, 1.0 - x)
+    scale = a * math.log(x) + b * math.log1p(-x) + math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
+    return math.exp(scale) / a * _beta_fraction(a, b, x)
 
 
 def t_two_sided_p(t: float, df: float) -> float:
@@ -99,31 +87,26 @@ def chi2_upper_p_df2(x: float) -> float:
 Z_975 = 1.959963984540054
 
 
-def dagostino_k2(n: int, m2: float, m3: float, m4: float) -> float:
-    """D'Agostino-Pearson omnibus K^2 from central moments of a sample of size n.
+def _skewness_score(n: int, skewness: float) -> float:
+    """Standard normal score of a sample skewness (D'Agostino 1970), by a Johnson S_U curve."""
+    variance = 6.0 * (n - 2) / ((n + 1) * (n + 3))
+    kurtosis = 3.0 * (n ** 2 + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    spread = math.sqrt(2.0 * kurtosis - 2.0) - 1.0
+    return math.asinh(skewness / math.sqrt(variance) * math.sqrt((spread - 1.0) / 2.0)) / math.sqrt(math.log(spread) / 2.0)
 
-    Combines the skewness test (D'Agostino 1970) and the kurtosis test
-    (Anscombe and Glynn 1983), each turned into a standard normal score.
-    """
-    b1 = m3 / m2 ** 1.5
-    y = b1 * math.sqrt(((n + 1) * (n + 3)) / (6.0 * (n - 2)))
-    beta2 = (3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3)
-             / ((n - 2.0) * (n + 5) * (n + 7) * (n + 9)))
-    w2 = -1.0 + math.sqrt(2.0 * (beta2 - 1.0))
-    delta = 1.0 / math.sqrt(0.5 * math.log(w2))
-    alpha = math.sqrt(2.0 / (w2 - 1.0))
-    y = y if y != 0 else 1.0
-    z_skew = delta * math.log(y / alpha + math.sqrt((y / alpha) ** 2 + 1.0))
-
-    b2 = m4 / m2 ** 2
-    e = 3.0 * (n - 1) / (n + 1)
-    var_b2 = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1.0) * (n + 3) * (n + 5))
-    x = (b2 - e) / math.sqrt(var_b2)
-    sqrt_beta1 = (6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9))
-                  * math.sqrt((6.0 * (n + 3) * (n + 5)) / (n * (n - 2) * (n - 3))))
-    a = 6.0 + 8.0 / sqrt_beta1 * (2.0 / sqrt_beta1 + math.sqrt(1.0 + 4.0 / sqrt_beta1 ** 2))
-    term1 = 1.0 - 2.0 / (9.0 * a)
-    denom = 1.0 + x * math.sqrt(2.0 / (a - 4.0))
-    term2 = math.copysign(abs((1.0 - 2.0 / a) / denom) ** (1.0 / 3.0), denom) if denom != 0 else float("nan")
-    z_kurt = (term1 - term2) / math.sqrt(2.0 / (9.0 * a))
-    return z_skew ** 2 + z_kurt ** 2
+
+def _kurtosis_score(n: int, kurtosis: float) -> float:
+    """Standard normal score of a sample kurtosis (Anscombe and Glynn 1983), by a cube root of a chi-square."""
+    mean = 3.0 * (n - 1) / (n + 1)
+    variance = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))
+    skewness = (6.0 * (n ** 2 - 5 * n + 2) / ((n + 7) * (n + 9))
+                * math.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3))))
+    freedom = 6.0 + 8.0 / skewness * (2.0 / skewness + math.hypot(1.0, 2.0 / skewness))
+    ratio = (1.0 - 2.0 / freedom) / (1.0 + (kurtosis - mean) / math.sqrt(variance) * math.sqrt(2.0 / (freedom - 4.0)))
+    error = 2.0 / (9.0 * freedom)
+    return (1.0 - error - math.cbrt(ratio)) / math.sqrt(error)
+
+
+def dagostino_k2(n: int, m2: float, m3: float, m4: float) -> float:
+    """D'Agostino-Pearson omnibus K^2 from the central moments of a sample of size n."""
+    return _skewness_score(n, m3 / m2 ** 1.5) ** 2 + _kurtosis_score(n, m4 / m2 ** 2) ** 2

@@ -26,6 +26,16 @@ DEFAULT_OPERATOR = "Unknown Operator"
 
 # --------------------------------------------------------------------------- payloads
 
+def is_whole_json(body: str) -> Column:
+    """Whether a text is one valid JSON value with nothing after it.
+
+    Spark's parser ignores what follows a value, so the text is read as the first field of
+    an object: the second field is only found if the first one ends where the text does.
+    """
+    wrapped = F.concat(F.lit('{"body":'), F.col(body), F.lit(',"end":1}'))
+    return F.from_json(wrapped, "end int")["end"].isNotNull()
+
+
 def flatten_station_payloads(pages: DataFrame, cities: DataFrame, keep_fetch_order: bool = False) -> DataFrame:
     """One station row per point of interest of every directory page.
 
@@ -36,7 +46,7 @@ def flatten_station_payloads(pages: DataFrame, cities: DataFrame, keep_fetch_ord
     array yields no rows.  With ``keep_fetch_order`` the page's ``fetched_at``
     and ``page`` are kept for latest-fetch dedup.
     """
-    entries = (pages
+    entries = (pages.where(F.json_array_length("body").isNotNull() & is_whole_json("body"))
                .select("city_key", "page", "fetched_at",
                        F.explode(F.from_json("body", POI_ENTRIES)).alias("e"))
                .where(F.col("e.ID").isNotNull()))
@@ -73,7 +83,7 @@ def unnest_weather_payloads(feeds: DataFrame) -> DataFrame:
     gives NULL at that position.  Values are rounded half away from zero to one
     decimal.  Invalid JSON or a missing ``daily.time`` gives no rows.
     """
-    parsed = feeds.select("city_key", F.from_json("body", WEATHER_RESPONSE)["daily"].alias("d"))
+    parsed = feeds.where(is_whole_json("body")).select("city_key", F.from_json("body", WEATHER_RESPONSE)["daily"].alias("d"))
     rows = parsed.select("city_key", "d", F.posexplode(F.col("d.time")).alias("i", "t"))
     temp = F.try_element_at(F.col("d.temperature_2m_mean"), F.col("i") + 1)
     rain = F.try_element_at(F.col("d.precipitation_sum"), F.col("i") + 1)
@@ -149,7 +159,7 @@ def interpolate_by_position(df: DataFrame, value: str, by: str, order_by: str) -
     """Fill NULL ``value`` linearly by position among the distinct ``order_by`` values per ``by``.
 
     Edges take the nearest known value; a group with no known value stays NULL.
-    Copies of one position share the value.  Both directions are running
+    NULL copies of one position share the value, and known values stay.  Both directions are running
     frames (ascending and descending), so the cost is linear per group.
     """
     points = (df.groupBy(by, order_by).agg(F.max(F.col(value).cast("double")).alias("_v")))
@@ -171,7 +181,7 @@ def interpolate_by_position(df: DataFrame, value: str, by: str, order_by: str) -
                          * (F.col("_pos") - F.col("_pp")) / (F.col("_np") - F.col("_pp"))))
     points = points.select(by, order_by, filled.alias("_filled"))
     return (df.join(points, [by, order_by], "left")
-            .withColumn(value, F.col("_filled")).drop("_filled"))
+            .withColumn(value, F.coalesce(F.col(value).cast("double"), "_filled")).drop("_filled"))
 
 
 def weather_union(feeds: DataFrame, daily: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType
 from ..functions import kmeans as km
 from ..functions.columns import attach_single_row, haversine_km
 from ..session import spread_for_compute
+from .regression import correlation
 
 DEFAULT_SEED = 42
 THRESHOLD_KM = 3.0
@@ -240,7 +241,7 @@ def spearman_distance_demand(summary: DataFrame, distances: DataFrame) -> DataFr
     def rho(df, scope):
         return df.groupBy(scope).agg(
             F.count(F.lit(1)).cast("bigint").alias("n"),
-            F.corr("d_rank", "s_rank").alias("rho"))
+            correlation("d_rank", "s_rank").alias("rho"))
 
     per_city = average_rank(average_rank(rows, "d", "city_key"), "s", "city_key")
     pooled = average_rank(average_rank(rows, "d"), "s").withColumn("_scope", F.lit("ALL"))

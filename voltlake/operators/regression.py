@@ -1,11 +1,7 @@
 """Demand regressions and their diagnostics.
 
-Rows never leave the executors.  Each fit reduces the model rows to Gram
-sums (X'WX, X'Wy) with one aggregate per pass; only those k x k numbers reach
-the driver, where a small solve runs.  City fixed effects do not widen the
-sums quadratically: the sums are taken per city for the base regressors and
-the dummy blocks are assembled on the driver, because a dummy column is the
-constant restricted to one city.
+Rows never leave the executors.  Pooled fits reduce them to sums of products with one
+aggregate; models with city levels are in ``fixed_effects``.
 """
 
 from __future__ import annotations
@@ -19,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import distributions as dist
 from ..functions.columns import attach_single_row
-from ..session import cut_lineage
+from .fixed_effects import GroupedFit
 
 BASE_DRIVERS = ["temp_avg_c", "precipitation_mm", "congestion_index", "is_weekend"]
 POISSON_DRIVERS = ["cold_deg", "precipitation_mm", "congestion_index", "is_weekend"]
@@ -47,79 +43,22 @@ def _x(c: str) -> Column:
     return F.lit(1.0) if c == "const" else F.col(c).cast("double")
 
 
-def block_moments(df: DataFrame, xs: list[str], y: str | None = None, weight: Column | None = None,
-                  group: str | None = None, y_weight: Column | None = None) -> list[dict]:
-    """Weighted sums of x_i x_j (and x_i y, y^2) per ``group``; one aggregate, bounded output.
-
-    ``y_weight`` weights the x_i y sums (default: ``weight``).
-    """
-    w = F.lit(1.0) if weight is None else weight
-    wy = w if y_weight is None else y_weight
-    exprs = []
+def moments(df: DataFrame, xs: list[str], y: str | None = None) -> tuple[np.ndarray, np.ndarray, int, float]:
+    """Sums of x_i x_j and x_i y, the rows and the sum of y^2, in one aggregate."""
     k = len(xs)
-    for i in range(k):
-        for j in range(i, k):
-            exprs.append(F.sum(w * _x(xs[i]) * _x(xs[j])).alias(f"xx_{i}_{j}"))
-    if y is not None:
-        yy = F.col(y).cast("double")
-        for i in range(k):
-            exprs.append(F.sum(wy * _x(xs[i]) * yy).alias(f"xy_{i}"))
-        exprs.append(F.sum(wy * yy * yy).alias("yy"))
-    exprs.append(F.count(F.lit(1)).alias("n"))
-    agg = df.groupBy(group).agg(*exprs) if group else df.agg(*exprs)
-    return [r.asDict() for r in agg.collect()]
-
-
-def _block(row: dict, k: int, has_y: bool):
-    m = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            m[i, j] = m[j, i] = row[f"xx_{i}_{j}"] or 0.0
-    v = np.array([row[f"xy_{i}"] or 0.0 for i in range(k)]) if has_y else None
-    return m, v
-
-
-def assemble(rows: list[dict], k: int, levels: list[str] | None, group: str | None, has_y: bool = True):
-    """Full X'WX and X'Wy with dummies for every level but the first (const must be x_0)."""
-    dummies = levels[1:] if levels else []
-    size = k + len(dummies)
-    xtx, xty = np.zeros((size, size)), np.zeros(size)
-    n, yy = 0, 0.0
-    for row in rows:
-        m, v = _block(row, k, has_y)
-        xtx[:k, :k] += m
-        if has_y:
-            xty[:k] += v
-            yy += row["yy"] or 0.0
-        n += row["n"]
-        if dummies and row[group] in dummies:
-            d = k + dummies.index(row[group])
-            xtx[:k, d] = xtx[d, :k] = m[:, 0]
-            xtx[d, d] = m[0, 0]
-            if has_y:
-                xty[d] = v[0]
-    return xtx, xty, n, yy
-
-
-def _levels(df: DataFrame, group: str) -> list[str]:
-    return [r[0] for r in df.select(group).distinct().orderBy(group).collect()]
-
-
-def _dummy_names(group: str, levels: list[str]) -> list[str]:
-    return [f"{group}[T.{lv}]" for lv in levels[1:]]
-
-
-def _linear_predictor(coef: dict[str, float], xs: list[str], group: str | None = None,
-                      effects: dict[str, float] | None = None) -> Column:
-    eta = F.lit(0.0)
-    for name in xs:
-        eta = eta + F.lit(float(coef[name])) * _x(name)
-    if group and effects:
-        pairs = []
-        for lv, val in effects.items():
-            pairs += [F.lit(lv), F.lit(float(val))]
-        eta = eta + F.coalesce(F.try_element_at(F.create_map(*pairs), F.col(group)), F.lit(0.0))
-    return eta
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    yy = F.lit(0.0) if y is None else F.col(y).cast("double")
+    row = df.agg(*[F.sum(_x(xs[i]) * _x(xs[j])).alias(f"xx_{i}_{j}") for i, j in pairs],
+                 *[F.sum(_x(xs[i]) * yy).alias(f"xy_{i}") for i in range(k)],
+                 F.sum(yy * yy).alias("yy"), F.count(F.lit(1)).alias("n")).first()
+    xtx = np.zeros((k, k))
+    for i, j in pairs:
+        xtx[i, j] = xtx[j, i] = row[f"xx_{i}_{j}"] or 0.0
+    return xtx, np.array([row[f"xy_{i}"] or 0.0 for i in range(k)]), row["n"], row["yy"] or 0.0
+
+
+def _linear_predictor(coef: dict[str, float], xs: list[str]) -> Column:
+    return sum((F.lit(float(coef[name])) * _x(name) for name in xs), F.lit(0.0))
 
 
 # --------------------------------------------------------------------------- OLS
@@ -143,8 +82,7 @@ class LinearFit:
 def fit_ols(df: DataFrame, y: str, xs: list[str]) -> LinearFit:
     """Pooled least squares with an intercept; classical covariance s^2 (X'X)^-1."""
     terms = ["const"] + list(xs)
-    rows = block_moments(df, terms, y)
-    xtx, xty, n, yy = assemble(rows, len(terms), None, None)
+    xtx, xty, n, yy = moments(df, terms, y)
     beta = np.linalg.solve(xtx, xty)
     rss = float(yy - 2 * beta @ xty + beta @ xtx @ beta)
     y_mean = xty[0] / n
@@ -230,151 +168,46 @@ def ols_fit_summary(spark: SparkSession, df: DataFrame, y: str, xs: list[str],
                                         "omnibus double, durbin_watson double, condition_number double")
 
 
-def _robust_table(spark: SparkSession, terms: list[str], coef: np.ndarray, cov: np.ndarray) -> DataFrame:
+def robust_table(spark: SparkSession, fit: GroupedFit) -> DataFrame:
+    """Coefficients with normal inference; a term that the data can't determine is NULL throughout."""
     rows = []
-    for i, term in enumerate(terms):
-        b, se = float(coef[i]), float(math.sqrt(max(cov[i, i], 0.0)))
+    for term, b, se in fit.coefficients:
+        if b is None:
+            rows.append((term, *[None] * 6))
+            continue
         z = b / se if se > 0 else float("nan")
         rows.append((term, b, se, z, dist.normal_two_sided_p(z), b - dist.Z_975 * se, b + dist.Z_975 * se))
     return spark.createDataFrame(rows, "term string, coefficient double, std_error double, z_value double, "
                                        "p_value double, ci_lower double, ci_upper double")
 
 
-def _quadratic_form_table(spark: SparkSession, minv: np.ndarray, k: int, levels: list[str], group: str):
-    """Per level: coefficients q_ij of x' Q x, the leverage form restricted to that level's columns."""
-    rows = []
-    for li, lv in enumerate(levels):
-        q = minv[:k, :k].copy()
-        if li > 0:
-            d = k + li - 1
-            q[:, 0] += minv[:k, d]
-            q[0, :] += minv[d, :k]
-            q[0, 0] += minv[d, d]
-        rows.append(tuple([lv] + [float(q[i, j]) for i in range(k) for j in range(k)]))
-    names = [f"q_{i}_{j}" for i in range(k) for j in range(k)]
-    schema = f"{group} string, " + ", ".join(f"{n} double" for n in names)
-    return spark.createDataFrame(rows, schema), names
-
-
-def ols_fixed_effects_hc3(spark: SparkSession, df: DataFrame, y: str, xs: list[str],
-                          group: str = "city_key") -> DataFrame:
-    """OLS with ``group`` dummies (first level is the baseline) and HC3 covariance."""
-    base = ["const"] + list(xs)
-    k = len(base)
-    levels = _levels(df, group)
-    xtx, xty, n, _ = assemble(block_moments(df, base, y, group=group), k, levels, group)
-    beta = np.linalg.solve(xtx, xty)
-    minv = np.linalg.inv(xtx)
-    effects = {lv: beta[k + i] for i, lv in enumerate(levels[1:])}
-    coef = dict(zip(base, beta[:k]))
-    q, qnames = _quadratic_form_table(spark, minv, k, levels, group)
-    scored = df.withColumn("_e", F.col(y).cast("double") - _linear_predictor(coef, base, group, effects))
-    scored = scored.join(F.broadcast(q), group, "left")
-    h = F.lit(0.0)
-    for i in range(k):
-        for j in range(k):
-            h = h + F.col(f"q_{i}_{j}") * _x(base[i]) * _x(base[j])
-    weight = F.pow(F.col("_e"), 2) / F.pow(F.lit(1.0) - h, 2)
-    meat, _, _, _ = assemble(block_moments(scored, base, None, weight, group), k, levels, group, has_y=False)
-    cov = minv @ meat @ minv
-    return _robust_table(spark, base + _dummy_names(group, levels), beta, cov)
-
-
 # --------------------------------------------------------------------------- Poisson
 
-@dataclass
-class PoissonFit:
-    terms: list[str]
-    base: list[str]
-    coef: np.ndarray
-    cov: np.ndarray
-    n: int
-    levels: list[str]
-    group: str
-    iterations: int
-
-    def base_coef(self) -> dict[str, float]:
-        return dict(zip(self.base, self.coef[:len(self.base)]))
-
-    def effects(self) -> dict[str, float]:
-        k = len(self.base)
-        return {lv: float(self.coef[k + i]) for i, lv in enumerate(self.levels[1:])}
-
-    def linear_predictor(self) -> Column:
-        return _linear_predictor(self.base_coef(), self.base, self.group, self.effects())
-
-
-def fit_poisson(df: DataFrame, y: str, xs: list[str], group: str = "city_key", max_iter: int = 50,
-                tol: float = 1e-10) -> PoissonFit:
-    """Log-link Poisson maximum likelihood by Newton steps on Spark-aggregated sums; HC1 covariance.
-
-    The model rows are checkpointed once so each Newton step re-reads a short
-    lineage; each step is a single grouped aggregate.
-    """
-    base = ["const"] + list(xs)
-    k = len(base)
-    rows = cut_lineage(df.select(group, y, *xs))
-    levels = _levels(rows, group)
-    ybar = rows.agg(F.avg(F.col(y).cast("double"))).first()[0]
-    size = k + len(levels) - 1
-    beta = np.zeros(size)
-    beta[0] = math.log(ybar) if ybar and ybar > 0 else 0.0
-    fit = PoissonFit(base + _dummy_names(group, levels), base, beta, np.zeros((size, size)), 0, levels, group, 0)
-    yy = F.col(y).cast("double")
-    it = 0
-    for it in range(1, max_iter + 1):
-        mu = F.exp(fit.linear_predictor())
-        scored = rows.withColumn("_mu", mu).withColumn("_r", yy - F.col("_mu"))
-        # information sums weight x x' by mu; score sums x (y - mu) unweighted
-        info, score, _, _ = assemble(block_moments(scored, base, "_r", F.col("_mu"), group, F.lit(1.0)),
-                                     k, levels, group)
-        step = np.linalg.solve(info, score)
-        fit.coef = fit.coef + step
-        if np.max(np.abs(step)) < tol:
-            break
-    mu = F.exp(fit.linear_predictor())
-    scored = rows.withColumn("_mu", mu)
-    info, _, n, _ = assemble(block_moments(scored, base, None, F.col("_mu"), group), k, levels, group, has_y=False)
-    meat = assemble(block_moments(scored, base, None, F.pow(yy - F.col("_mu"), 2), group),
-                    k, levels, group, has_y=False)[0]
-    ainv = np.linalg.inv(info)
-    fit.cov = n / (n - size) * ainv @ meat @ ainv
-    fit.n = n
-    fit.iterations = it
-    return fit
-
-
-def poisson_table(spark: SparkSession, fit: PoissonFit) -> DataFrame:
-    return _robust_table(spark, fit.terms, fit.coef, fit.cov)
-
-
-def poisson_scored(df: DataFrame, fit: PoissonFit, y: str = "sessions_count") -> DataFrame:
+def poisson_scored(df: DataFrame, fit: GroupedFit, y: str = "sessions_count") -> DataFrame:
     """Model rows with fitted mean ``mu`` and deviance residual ``dev_resid``."""
     yy = F.col(y).cast("double")
-    out = df.withColumn("mu", F.exp(fit.linear_predictor()))
+    out = fit.add_predictor(df, "mu").withColumn("mu", F.exp("mu"))
     ylog = F.when(yy > 0, yy * F.log(yy / F.col("mu"))).otherwise(F.lit(0.0))
     dev = F.signum(yy - F.col("mu")) * F.sqrt(F.greatest(F.lit(2.0) * (ylog - (yy - F.col("mu"))), F.lit(0.0)))
     return out.withColumn("dev_resid", dev)
 
 
-def percent_effects(spark: SparkSession, fit: PoissonFit, drivers=tuple(POISSON_DRIVERS)) -> DataFrame:
-    table = {t: i for i, t in enumerate(fit.terms)}
+def percent_effects(spark: SparkSession, fit: GroupedFit) -> DataFrame:
+    """What one unit of each shared driver changes, in the log scale and as a share."""
     rows = []
-    for d in drivers:
-        i = table[d]
-        b, se = float(fit.coef[i]), math.sqrt(max(fit.cov[i, i], 0.0))
+    for d, b, se in zip(fit.drivers, fit.slopes.tolist(), fit.slope_errors.tolist()):
         rows.append((d, b, math.expm1(b), dist.normal_two_sided_p(b / se) if se > 0 else None))
     return spark.createDataFrame(rows, "driver string, coefficient_log_scale double, pct_effect double, "
                                        "p_value double")
 
 
-def parameter_recovery(spark: SparkSession, fit: PoissonFit, truth: dict[str, float] | None = None) -> DataFrame:
+def parameter_recovery(spark: SparkSession, fit: GroupedFit, truth: dict[str, float] | None = None) -> DataFrame:
+    """Whether the 95% interval of each driver's effect holds its known value."""
     truth = truth or KNOWN_EFFECTS
-    table = {t: i for i, t in enumerate(fit.terms)}
     rows = []
     for d, tv in truth.items():
-        i = table[d]
-        b, se = float(fit.coef[i]), math.sqrt(max(fit.cov[i, i], 0.0))
+        i = fit.drivers.index(d)
+        b, se = float(fit.slopes[i]), float(fit.slope_errors[i])
         lo, hi = b - dist.Z_975 * se, b + dist.Z_975 * se
         rows.append([d, float(tv), b, lo, hi, bool(lo <= tv <= hi)])
     total = sum(1 for r in rows if r[5])
@@ -383,9 +216,10 @@ def parameter_recovery(spark: SparkSession, fit: PoissonFit, truth: dict[str, fl
                                  "ci_upper double, recovered boolean, recovered_total int")
 
 
-def pearson_dispersion(df: DataFrame, fit: PoissonFit, y: str = "sessions_count") -> DataFrame:
-    scored = poisson_scored(df, fit, y)
-    k = len(fit.terms)
+def pearson_dispersion(df: DataFrame, fit: GroupedFit, y: str = "sessions_count") -> DataFrame:
+    """Squared errors over the fitted means, per degree of freedom: about 1 if counts vary as Poisson's do."""
+    scored = poisson_scored(df, fit, y).where("mu is not null")
+    k = sum(value is not None for _, value, _ in fit.coefficients)
     chi = scored.agg(F.sum(F.pow(F.col(y) - F.col("mu"), 2) / F.col("mu")).alias("chi"),
                      F.count(F.lit(1)).alias("n"))
     return chi.select(F.col("n").cast("bigint").alias("n_obs"), F.lit(k).cast("int").alias("n_terms"),
@@ -404,25 +238,36 @@ def durbin_watson_by_group(df: DataFrame, resid: str = "dev_resid", by: str = "c
 
 
 def variance_inflation(spark: SparkSession, df: DataFrame, xs=tuple(POISSON_DRIVERS)) -> DataFrame:
-    """VIF of each driver: 1 / (1 - R^2) on the others with an intercept (inverse correlation diagonal)."""
-    terms = ["const"] + list(xs)
-    xtx, _, n, _ = assemble(block_moments(df, terms), len(terms), None, None, has_y=False)
-    mean = xtx[0, 1:] / n
-    cov = xtx[1:, 1:] / n - np.outer(mean, mean)
-    sd = np.sqrt(np.diag(cov))
-    corr = cov / np.outer(sd, sd)
-    inv = np.linalg.pinv(corr)
+    """VIF of each driver: 1 / (1 - R^2) of its regression on the others with an intercept.
+
+    NULL for a constant driver, and for one that the others determine.
+    """
+    xtx, _, n, _ = moments(df, ["const", *xs])
+    mean = xtx[0, 1:] / max(n, 1)
+    cov = xtx[1:, 1:] / max(n, 1) - np.outer(mean, mean)
+    varies = np.diag(cov) > 1e-12 * np.maximum(mean ** 2, 1e-300)
     rows = []
-    for i, d in enumerate(xs):
-        vif = float(inv[i, i])
-        r2 = 1 - 1 / vif if vif != 0 else None
-        rows.append((d, None if r2 is not None and abs(1 - r2) < 1e-12 else vif))
+    for i, driver in enumerate(xs):
+        others = [j for j in range(len(xs)) if j != i and varies[j]]
+        vif = None
+        if varies[i]:
+            scale = np.sqrt(np.diag(cov))
+            among, own = cov[np.ix_(others, others)] / np.outer(scale[others], scale[others]), cov[others, i] / (scale[others] * scale[i])
+            left = 1.0 - float(own @ np.linalg.lstsq(among, own, rcond=1e-10)[0]) if others else 1.0
+            vif = 1.0 / left if left > 1e-9 else None
+        rows.append((driver, vif))
     return spark.createDataFrame(rows, "driver string, vif double")
 
 
+def correlation(a: str, b: str) -> Column:
+    """Aggregate: Pearson correlation, NULL when either column is constant."""
+    x, y = F.col(a).cast("double"), F.col(b).cast("double")
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
+
 def driver_correlation(df: DataFrame, a: str = "congestion_index", b: str = "is_weekend") -> DataFrame:
-    return df.agg(F.count(F.lit(1)).cast("bigint").alias("n_obs"),
-                  F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias("correlation"))
+    """Correlation of two drivers over the model rows."""
+    return df.agg(F.count(F.lit(1)).cast("bigint").alias("n_obs"), correlation(a, b).alias("correlation"))
 
 
 def utilization_anomalies(util: DataFrame, threshold: float = 2.5) -> DataFrame:
@@ -437,14 +282,13 @@ def utilization_anomalies(util: DataFrame, threshold: float = 2.5) -> DataFrame:
             .orderBy(F.col("z_utilization").desc(), "station_id", "session_date"))
 
 
-def what_if_demand(spark: SparkSession, fit: PoissonFit, temps=(-5, 0, 5, 10, 15, 20, 25),
+def what_if_demand(spark: SparkSession, fit: GroupedFit, temps=(-5, 0, 5, 10, 15, 20, 25),
                    precipitation_mm: float = 0.0, congestion_index: float = 50.0, hinge_c: float = 10.0) -> DataFrame:
     """Expected daily sessions per city over a weather and weekday grid."""
-    cities = spark.createDataFrame([(lv,) for lv in fit.levels], f"{fit.group} string")
-    grid = (cities.select(fit.group, F.explode(F.array(F.lit(0), F.lit(1))).alias("is_weekend"))
+    grid = (fit.levels.select(fit.group, F.explode(F.array(F.lit(0), F.lit(1))).alias("is_weekend"))
             .select("*", F.explode(F.array(*[F.lit(float(t)) for t in temps])).alias("temp_avg_c"))
             .withColumn("precipitation_mm", F.lit(float(precipitation_mm)))
             .withColumn("congestion_index", F.lit(float(congestion_index)))
             .withColumn("cold_deg", F.greatest(F.lit(hinge_c) - F.col("temp_avg_c"), F.lit(0.0))))
-    return grid.select(fit.group, F.col("is_weekend").cast("int"), "temp_avg_c",
-                       F.exp(fit.linear_predictor()).alias("expected_sessions"))
+    return fit.add_predictor(grid, "_eta").select(
+        fit.group, F.col("is_weekend").cast("int"), "temp_avg_c", F.exp("_eta").alias("expected_sessions"))

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import attach_single_row
+from ..functions.columns import attach_single_row, exact_mean
+
+
+def exact_rate(column: str) -> Column:
+    """Aggregate: the mean of decimal rates to 18 places, so equal means compare as equal."""
+    return exact_mean(F.col(column).cast("decimal(10,4)"), 18, 28)
 
 
 def headline_metrics(fct: DataFrame) -> DataFrame:
@@ -29,16 +34,17 @@ def headline_metrics(fct: DataFrame) -> DataFrame:
 
 def city_utilization_ranking(util: DataFrame) -> DataFrame:
     """Cities by mean station-day utilisation, highest first (ties by name, NULL last)."""
-    agg = util.groupBy("city_name").agg(F.avg(F.col("utilization_rate").cast("double")).alias("avg_utilization"))
-    w = Window.orderBy(F.col("avg_utilization").desc_nulls_last(), F.col("city_name").asc_nulls_last())
-    return agg.select(F.row_number().over(w).cast("int").alias("rank"), "city_name", "avg_utilization")
+    agg = util.groupBy("city_name").agg(exact_rate("utilization_rate").alias("_u"))
+    w = Window.orderBy(F.col("_u").desc_nulls_last(), F.col("city_name").asc_nulls_last())
+    return agg.select(F.row_number().over(w).cast("int").alias("rank"), "city_name",
+                      F.col("_u").cast("double").alias("avg_utilization"))
 
 
 def station_summary(stations_dim: DataFrame, util: DataFrame) -> DataFrame:
     """Every station with total sessions and mean utilisation, 0 when idle."""
     per_station = (util.where(F.col("station_id").isNotNull()).groupBy("station_id").agg(
         F.sum("sessions_count").alias("_n"),
-        F.avg(F.col("utilization_rate").cast("double")).alias("_u")))
+        exact_rate("utilization_rate").cast("double").alias("_u")))
     j = stations_dim.join(per_station, "station_id", "left")
     return j.select(
         "station_id", "city_key", "city_name", "station_name", "operator", "latitude", "longitude",

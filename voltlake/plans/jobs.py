@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import normalize_label, parse_mixed_timestamp
-from ..operators import checks, cleaning, forecasting, geo, measures, regression, reports
+from ..operators import checks, cleaning, fixed_effects, forecasting, geo, measures, regression, reports
 from ..session import cut_lineage
 from .star import Star
 
@@ -329,17 +329,18 @@ def ols_fit_summary(spark: SparkSession, root: str) -> DataFrame:
 def ols_fixed_effects_hc3(spark: SparkSession, root: str) -> DataFrame:
     """Least squares with city fixed effects and HC3 errors."""
     feats = cut_lineage(_features(Star(spark, root)))
-    return regression.ols_fixed_effects_hc3(spark, feats, "sessions_count", regression.BASE_DRIVERS)
+    return regression.robust_table(
+        spark, fixed_effects.fit_linear(feats, "sessions_count", regression.BASE_DRIVERS))
 
 
 def _poisson(spark: SparkSession, root: str):
     feats = cut_lineage(_features(Star(spark, root)))
-    return feats, regression.fit_poisson(feats, "sessions_count", regression.POISSON_DRIVERS)
+    return feats, fixed_effects.fit_counts(feats, "sessions_count", regression.POISSON_DRIVERS)
 
 
 def poisson_fixed_effects(spark: SparkSession, root: str) -> DataFrame:
     """Poisson demand model with city fixed effects and HC1 errors."""
-    return regression.poisson_table(spark, _poisson(spark, root)[1])
+    return regression.robust_table(spark, _poisson(spark, root)[1])
 
 
 def parameter_recovery(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ import traceback
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import checks, forecasting, geo, regression, reports
+from ..operators import checks, fixed_effects, forecasting, geo, regression, reports
 from ..session import cut_lineage, path_exists, scratch_path
 from ..sources import landing, sinks
 from ..streaming import ingest as stream_ingest
@@ -164,16 +164,16 @@ class Pipeline:
         tables = {n: self.spark.read.parquet(self.path("warehouse", n)) for n in Star.WAREHOUSE_TABLES}
         for name in RESULT_TABLES:
             tables[name] = self._result(name)
-        validation = {n: self._result(n) for n in ("demand_effects", "parameter_recovery", "data_tests")}
+        validation = {n: self._result(n) for n in ("parameter_recovery", "data_tests")}
         manifest = sinks.export_tables(self.spark, tables, self.path("exports"), json_tables=validation)
         return manifest.where(F.col("format") == "csv").select("table_name", "row_count")
 
     def demand_model_validation(self) -> DataFrame:
         s = self.star()
         feats = cut_lineage(regression.driver_features(s.city_daily_demand))
-        fit = regression.fit_poisson(feats, "sessions_count", regression.POISSON_DRIVERS)
-        effects = self._write_result("demand_effects", regression.percent_effects(self.spark, fit))
-        self._write_result("demand_drivers_poisson_fe", regression.poisson_table(self.spark, fit))
+        fit = fixed_effects.fit_counts(feats, "sessions_count", regression.POISSON_DRIVERS)
+        effects = self._write_result("demand_drivers_poisson_fe", regression.percent_effects(self.spark, fit))
+        self._write_result("demand_model_coefficients", regression.robust_table(self.spark, fit))
         self._write_result("parameter_recovery", regression.parameter_recovery(self.spark, fit))
         disp = regression.pearson_dispersion(feats, fit).first().asDict()
         dw = regression.durbin_watson_by_group(regression.poisson_scored(feats, fit))
@@ -228,7 +228,7 @@ class Pipeline:
                 statuses.append((i, stage, "succeeded", None))
             except Exception as exc:
                 failed = True
-                detail = "".join(traceback.format_exception_only(type(exc), exc)).strip()[:500]
+                detail = "".join(traceback.format_exception_only(type(exc), exc)).strip()
                 statuses.append((i, stage, "failed", detail))
         return self.spark.createDataFrame(statuses, "ordinal int, stage string, status string, error string")
 
@@ -354,5 +354,5 @@ def csv_scan(spark: SparkSession, root: str, work_root: str | None = None) -> Da
     from ..sources.tables import read_csv
     path = f"{work_root or scratch_path(spark, 'csv')}/charge_sessions"
     raw = Star(spark, root).raw.charge_sessions
-    raw.write.mode("overwrite").option("header", True).csv(path)
+    raw.write.mode("overwrite").options(**sinks.CSV_OPTIONS).csv(path)
     return read_csv(spark, path, CHARGE_SESSIONS)

@@ -10,37 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Delimited files keep outer spaces, quotes and line breaks of their values.
+CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True,
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_table(df: DataFrame, path: str, partition_by=(), fmt: str = "parquet") -> None:
-    """Overwrite a table at ``path``, optionally partitioned."""
+    """Replace the whole table at ``path``, optionally partitioned; partitions it no longer has go."""
     if partition_by:
         # let adaptive execution size the write tasks by partition value, so each
         # task writes few folders and no file is tiny or huge
         df = df.hint("rebalance", *partition_by)
-    w = df.write.mode("overwrite")
+    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.format(fmt).save(path)
 
 
-def read_written(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
-    r = spark.read
-    if schema is not None:
-        r = r.schema(schema)
-    if fmt == "csv":
-        return r.option("header", True).csv(path)
-    return r.format(fmt).load(path)
-
-
-def write_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
-    """Write each named table as Parquet under ``root``; one (table_name, row_count) row each."""
-    rows = []
-    for name, df in tables.items():
-        path = f"{root.rstrip('/')}/{name}"
-        write_table(df, path)
-        rows.append((name, read_written(spark, path).count()))
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
-
-
 def _csv_ready(df: DataFrame) -> DataFrame:
     """Arrays and structs become JSON text so every column fits a delimited file."""
     cols = []
@@ -66,8 +52,8 @@ def export_tables(spark: SparkSession, tables: dict[str, DataFrame | None], root
         if df is None:
             continue
         path = f"{base}/{name}"
-        _csv_ready(df).write.mode("overwrite").option("header", True).csv(path)
-        rows.append((name, "csv", spark.read.option("header", True).csv(path).count()))
+        _csv_ready(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+        rows.append((name, "csv", spark.read.options(**CSV_OPTIONS).csv(path).count()))
     for name, df in (json_tables or {}).items():
         if df is None:
             continue

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .schemas import RAW_SCHEMAS
+from .sinks import CSV_OPTIONS
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -17,13 +18,13 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     path = f"{root.rstrip('/')}/{name}.{fmt}"
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
+        return reader.options(**CSV_OPTIONS).csv(path)
     return reader.format(fmt).load(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a headered CSV source; an empty field is NULL."""
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
 class RawFeeds:
