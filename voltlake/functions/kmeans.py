@@ -1,8 +1,8 @@
 """Weighted k-means and nearest-point distances (numpy kernels for grouped tasks).
 
-Each call handles one city's stations inside a grouped pandas task; distance
-matrices are computed in row chunks so memory stays bounded by
-``chunk x k`` rather than ``n x k``.
+Each call handles one city's stations inside a grouped pandas task.  Points are kept in
+order of their first coordinate, and only centres that can be nearer than the current one
+are looked at, so a city with many stations doesn't compare all of them with all centres.
 """
 
 from __future__ import annotations
@@ -19,127 +19,91 @@ def stable_seed(*parts) -> int:
     return zlib.crc32("|".join(str(p) for p in parts).encode("utf-8"))
 
 
-def _nearest(points: np.ndarray, centres: np.ndarray, chunk: int = 4096):
-    idx = np.empty(len(points), dtype=np.int64)
-    d2 = np.empty(len(points))
+def _nearest(points: np.ndarray, centres: np.ndarray, reach: np.ndarray | None = None, chunk: int = 1024):
+    """The nearest centre of each point (ties to the first one) and its squared distance.
+
+    ``points`` ascend in their first coordinate.  ``reach`` is a distance within which each
+    point is known to have a centre.
+    """
+    labels, squared = np.empty(len(points), np.int64), np.empty(len(points))
     for lo in range(0, len(points), chunk):
         block = points[lo:lo + chunk]
-        dist = ((block[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-        idx[lo:lo + chunk] = dist.argmin(axis=1)
-        d2[lo:lo + chunk] = dist[np.arange(len(block)), idx[lo:lo + chunk]]
-    return idx, d2
-
-
-def _plus_plus(points, weights, k, rng):
-    centres = [points[rng.choice(len(points), p=weights / weights.sum())]]
-    d2 = ((points - centres[0]) ** 2).sum(axis=1)
-    for _ in range(1, k):
-        p = weights * d2
-        total = p.sum()
-        pick = rng.choice(len(points), p=p / total) if total > 0 else rng.integers(len(points))
-        centres.append(points[pick])
-        d2 = np.minimum(d2, ((points - points[pick]) ** 2).sum(axis=1))
-    return np.array(centres)
-
-
-def weighted_kmeans(points, weights, k: int, seed: int, n_init: int = 10, max_iter: int = 300,
-                    tol: float = 1e-4, lockstep_cells: int = 20_000_000):
-    """Best-of-``n_init`` weighted Lloyd k-means; returns (centres, labels, inertia).
-
-    Starts are weighted k-means++.  Iterations stop when the squared centre
-    shift falls below ``tol`` times the mean per-coordinate variance of the
-    points.  When ``n_init x n x k`` is small the starts run in lockstep as one
-    set of array operations; larger groups run start by start with chunked
-    distances so memory stays bounded.
+        near = np.arange(len(centres))
+        if reach is not None:
+            far = reach[lo:lo + chunk].max() * (1 + 1e-9) + 1e-12
+            near = np.flatnonzero((centres[:, 0] >= block[0, 0] - far) & (centres[:, 0] <= block[-1, 0] + far))
+        apart = np.zeros((len(block), len(near)))
+        for axis in range(points.shape[1]):
+            apart += (block[:, axis, None] - centres[near, axis]) ** 2
+        best = apart.argmin(axis=1)
+        labels[lo:lo + chunk] = near[best]
+        squared[lo:lo + chunk] = apart[np.arange(len(block)), best]
+    return labels, squared
+
+
+def _first_centres(points: np.ndarray, weights: np.ndarray, k: int, draws: np.ndarray) -> np.ndarray:
+    """Points drawn one after another, each with odds of its weight times its squared distance to those drawn."""
+    odds, squared, chosen = weights, np.full(len(points), np.inf), []
+    for draw in draws[:k]:
+        steps = np.cumsum(odds)
+        pick = min(int(np.searchsorted(steps, draw * steps[-1], side="right")), len(points) - 1)
+        chosen.append(pick)
+        squared = np.minimum(squared, ((points - points[pick]) ** 2).sum(axis=1))
+        odds = weights * squared
+    return points[chosen]
+
+
+def weighted_kmeans(points, weights, k: int, seed: int, n_init: int = 10, tol: float = 1e-4):
+    """Best of ``n_init`` weighted k-means runs; returns (centres, labels, inertia).
+
+    Each run iterates until the squared shift of all centres is at most ``tol`` times the mean
+    variance of a coordinate.  Every run draws from its own random sequence, so the result
+    depends on the points, their weights and the seed alone.
     """
-    points = np.asarray(points, dtype=float)
-    weights = np.asarray(weights, dtype=float)
+    points, weights = np.asarray(points, dtype=float), np.asarray(weights, dtype=float)
     k = max(1, min(k, len(np.unique(points, axis=0))))
-    rng = np.random.default_rng(seed)
-    tol = tol * float(np.mean(np.var(points, axis=0)))
-    if n_init * len(points) * k <= lockstep_cells:
-        return _lockstep_kmeans(points, weights, k, rng, n_init, max_iter, tol)
+    order = np.argsort(points[:, 0], kind="stable")
+    points, weights = points[order], weights[order]
+    enough = tol * float(np.mean(np.var(points, axis=0)))
     best = None
-    for _ in range(n_init):
-        centres = _plus_plus(points, weights, k, rng)
-        for _ in range(max_iter):
-            labels, _ = _nearest(points, centres)
+    for run in range(n_init):
+        centres = _first_centres(points, weights, k, np.random.default_rng([seed, run]).random(k))
+        labels, squared = _nearest(points, centres)
+        while True:
             mass = np.bincount(labels, weights=weights, minlength=k)
-            sums = np.column_stack([np.bincount(labels, weights=weights * points[:, d], minlength=k)
-                                    for d in range(points.shape[1])])
             moved = centres.copy()
-            nz = mass > 0
-            moved[nz] = sums[nz] / mass[nz, None]
-            shift = ((moved - centres) ** 2).sum()
+            for axis in range(points.shape[1]):
+                total = np.bincount(labels, weights=weights * points[:, axis], minlength=k)
+                np.divide(total, mass, out=moved[:, axis], where=mass > 0)
+            shift = ((moved - centres) ** 2).sum(axis=1)
             centres = moved
-            if shift <= tol:
+            labels, squared = _nearest(points, centres, np.sqrt(squared) + np.sqrt(shift)[labels])
+            if shift.sum() <= enough:
                 break
-        labels, d2 = _nearest(points, centres)
-        inertia = float((weights * d2).sum())
+        inertia = float((weights * squared).sum())
         if best is None or inertia < best[2]:
             best = (centres, labels, inertia)
-    return best
-
-
-def _lockstep_kmeans(points, weights, k, rng, n_init, max_iter, tol):
-    n, dims = points.shape
-    runs = np.arange(n_init)
-    cw = np.cumsum(weights)
-    first = np.minimum(np.searchsorted(cw, rng.random(n_init) * cw[-1], side="right"), n - 1)
-    centres = np.empty((n_init, k, dims))
-    centres[:, 0] = points[first]
-    d2 = ((points[None, :, :] - centres[:, 0][:, None, :]) ** 2).sum(-1)
-    for j in range(1, k):
-        cp = np.cumsum(weights[None, :] * d2, axis=1)
-        total = cp[:, -1]
-        pick = np.minimum((cp <= (rng.random(n_init) * total)[:, None]).sum(axis=1), n - 1)
-        empty = total <= 0
-        if empty.any():
-            pick[empty] = rng.integers(n, size=int(empty.sum()))
-        centres[:, j] = points[pick]
-        d2 = np.minimum(d2, ((points[None, :, :] - centres[:, j][:, None, :]) ** 2).sum(-1))
-    active = np.ones(n_init, dtype=bool)
-    offsets = (runs * k)[:, None]
-    tiled_w = np.tile(weights, n_init)
-    sq = (points ** 2).sum(axis=1)[None, :, None]
-
-    def distances(c):
-        # |p|^2 + |c|^2 - 2 p.c for every start, point and centre: shape (n_init, n, k)
-        return np.maximum(sq + (c ** 2).sum(-1)[:, None, :] - 2.0 * (points @ c.transpose(0, 2, 1)), 0.0)
-
-    for _ in range(max_iter):
-        dist = distances(centres)
-        flat = (dist.argmin(-1) + offsets).ravel()
-        mass = np.bincount(flat, weights=tiled_w, minlength=n_init * k).reshape(n_init, k)
-        moved = centres.copy()
-        nz = mass > 0
-        for d in range(dims):
-            sums = np.bincount(flat, weights=np.tile(weights * points[:, d], n_init),
-                               minlength=n_init * k).reshape(n_init, k)
-            moved[..., d][nz] = sums[nz] / mass[nz]
-        shift = ((moved - centres) ** 2).sum(axis=(1, 2))
-        centres = np.where(active[:, None, None], moved, centres)
-        active &= shift > tol
-        if not active.any():
-            break
-    dist = distances(centres)
-    labels = dist.argmin(-1)
-    inertia = (weights[None, :] * np.take_along_axis(dist, labels[..., None], -1)[..., 0]).sum(axis=1)
-    best = int(np.argmin(inertia))
-    return centres[best], labels[best], float(inertia[best])
-
-
-def haversine_matrix_min(lat_a, lon_a, lat_b, lon_b, chunk: int = 2048):
-    """For each point a, the great-circle km to the nearest point b and its index."""
-    lat_a, lon_a = np.radians(np.asarray(lat_a, float)), np.radians(np.asarray(lon_a, float))
-    lat_b, lon_b = np.radians(np.asarray(lat_b, float)), np.radians(np.asarray(lon_b, float))
-    best = np.empty(len(lat_a))
-    arg = np.empty(len(lat_a), dtype=np.int64)
-    for lo in range(0, len(lat_a), chunk):
-        la, lo_ = lat_a[lo:lo + chunk, None], lon_a[lo:lo + chunk, None]
-        a = (np.sin((lat_b[None, :] - la) / 2) ** 2
-             + np.cos(la) * np.cos(lat_b[None, :]) * np.sin((lon_b[None, :] - lo_) / 2) ** 2)
-        d = 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(a))
-        arg[lo:lo + chunk] = d.argmin(axis=1)
-        best[lo:lo + chunk] = d[np.arange(d.shape[0]), arg[lo:lo + chunk]]
-    return best, arg
+    given = np.empty(len(order), np.int64)
+    given[order] = best[1]
+    return best[0], given, best[2]
+
+
+def nearest_on_earth(lat_a, lon_a, lat_b, lon_b):
+    """For each point a, the great-circle km to the nearest point b and its index (ties to the first one)."""
+    lat_a, lon_a, lat_b, lon_b = (np.radians(np.asarray(x, float)) for x in (lat_a, lon_a, lat_b, lon_b))
+    order = np.argsort(lat_b, kind="stable")
+    lats, lons = lat_b[order], lon_b[order]
+
+    def angles(lat, lon, part):
+        half = np.sin((lats[part] - lat) / 2) ** 2 + np.cos(lat) * np.cos(lats[part]) * np.sin((lons[part] - lon) / 2) ** 2
+        return 2 * np.arcsin(np.sqrt(np.minimum(half, 1.0)))
+
+    found, index = np.empty(len(lat_a)), np.empty(len(lat_a), np.int64)
+    for i, (lat, lon) in enumerate(zip(lat_a, lon_a)):
+        at = int(np.searchsorted(lats, lat))
+        bound = angles(lat, lon, slice(max(at - 8, 0), at + 8)).min() + 1e-12  # no nearer point is farther in latitude
+        lo, hi = np.searchsorted(lats, lat - bound), np.searchsorted(lats, lat + bound, side="right")
+        around = angles(lat, lon, slice(lo, hi))
+        found[i] = around.min()
+        index[i] = order[lo:hi][around == found[i]].min()
+    return EARTH_RADIUS_KM * found, index

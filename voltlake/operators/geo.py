@@ -69,7 +69,7 @@ def _cluster_group(keys: list[str]):
         k = int(pdf["k"].iloc[0])
         seed = km.stable_seed(int(pdf["seed"].iloc[0]), pdf["city_key"].iloc[0])
         centres, labels, _ = km.weighted_kmeans(pts, w, k, seed)
-        near, _ = km.haversine_matrix_min(centres[:, 0], centres[:, 1], pts[:, 0], pts[:, 1])
+        near, _ = km.nearest_on_earth(centres[:, 0], centres[:, 1], pts[:, 0], pts[:, 1])
         mass = np.bincount(labels, weights=w, minlength=len(centres))
         out = pd.DataFrame({"cluster": np.arange(len(centres), dtype=np.int32),
                             "candidate_latitude": centres[:, 0], "candidate_longitude": centres[:, 1],
