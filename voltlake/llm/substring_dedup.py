@@ -17,19 +17,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.llm.batches import slices
 
-#: Bytes of a full window's hash.  They only tell apart windows that share a half window's 64 bits.
-SHORT = 5
+#: Bits of a half window's hash, and bytes of a full window's hash, which only tells apart windows that share the half.
+HALF_BITS, SHORT = 48, 5
 #: Texts whose repeats among themselves are settled before anything is shuffled hold about this many bytes.
-TOGETHER = 16_000_000
+TOGETHER = 4_000_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_HALVES = "half bigint, doc_id bigint, text_hash int, start int, windows int, hashes binary"
+#: ``place`` is a text's hash and a word's number in it.  ``hashes`` holds one hash for each full window that chose the
+#: half, or only their number if they are known to be repeated.
+_HALVES = "half bigint, doc_id bigint, place bigint, hashes binary"
 _SPANS = "doc_id bigint, text_hash int, start int, stop int"
 
 
@@ -107,15 +110,19 @@ def _half_windows(window: int):
                 known = np.empty(len(new), bool)
                 known[order] = _later(same[order], (ids[order], text_hash[order], first[order]))
 
-                route = np.where(known, _mix(same, first.astype(np.uint64) + ids.astype(np.uint64)), halves[own[new]])
-                short = full[starts].view(np.uint8).reshape(-1, 8)[:, :SHORT][~np.repeat(known, count)]
-                offsets = np.concatenate([[0], np.cumsum(np.where(known, 0, count * SHORT))]).astype(np.int32)
-                hashes = pa.Array.from_buffers(
-                    pa.binary(), len(new), [None, pa.py_buffer(offsets), pa.py_buffer(short.tobytes())])
+                # Those rows needn't meet others with their half window, so they are spread evenly.
+                spread = _mix(same, first.astype(np.uint64) + ids.astype(np.uint64))
+                half_hash = np.where(known, spread, halves[own[new]]) >> np.uint64(64 - HALF_BITS)
+                sizes_of = np.where(known, 4, count * SHORT)
+                offsets = np.concatenate([[0], np.cumsum(sizes_of)]).astype(np.int32)
+                data, settled = np.empty(offsets[-1], np.uint8), np.repeat(known, sizes_of)
+                data[settled] = count[known].astype("<u4").view(np.uint8)
+                data[~settled] = full[starts][~np.repeat(known, count)].view(np.uint8).reshape(-1, 8)[:, :SHORT].ravel()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(route.view(np.int64)), _nullable(ids), pa.array(text_hash),
-                     pa.array(first.astype(np.int32)), pa.array(count.astype(np.int32)), hashes],
-                    names=["half", "doc_id", "text_hash", "start", "windows", "hashes"])
+                    [pa.array(half_hash.astype(np.int64)), _nullable(ids),
+                     pa.array(text_hash.astype(np.int64) << 32 | first),
+                     pa.Array.from_buffers(pa.binary(), len(new), [None, pa.py_buffer(offsets), pa.py_buffer(data)])],
+                    names=["half", "doc_id", "place", "hashes"])
 
     return find
 
@@ -134,10 +141,12 @@ def _repeated_spans(window: int):
     def find(batches) -> Iterator[pa.RecordBatch]:
         held = [np.empty(0, t) for t in (np.int64, np.uint64, np.int64, np.int32, np.int32)]  # of the last half window
         for batch in batches:
-            half, text_hash, start, windows = (
-                batch.column(c).to_numpy() for c in ("half", "text_hash", "start", "windows"))
+            half, place = batch.column("half").to_numpy(), batch.column("place").to_numpy()
+            text_hash, start = (place >> 32).astype(np.int32), (place & 0xFFFFFFFF).astype(np.int32)
             ids, hashes = _ids(batch.column("doc_id")), batch.column("hashes")
-            known = np.diff(np.frombuffer(hashes.buffers()[1], np.int32)[hashes.offset:][:len(half) + 1]) == 0
+            sizes = pc.binary_length(hashes).to_numpy()
+            known, windows = sizes == 4, sizes // SHORT
+            windows[known] = np.frombuffer(b"".join(hashes.filter(pa.array(known)).to_pylist()), "<u4")
             many = np.concatenate([[False], half[1:] == half[:-1]])
             many[:-1] |= many[1:]
             many |= (half == half[-1]) | (half == half[0])
@@ -172,7 +181,7 @@ def _repeated_spans(window: int):
 def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     """``doc_id``, ``text_hash``, ``start`` and ``stop`` of word runs covered by windows that also start earlier."""
     halves = docs.select("doc_id", "text_hash", "text").mapInArrow(_half_windows(window), _HALVES)
-    return (halves.repartition("half").sortWithinPartitions("half", "doc_id", "text_hash", "start")
+    return (halves.repartition("half").sortWithinPartitions("half", "doc_id", "place")
             .mapInArrow(_repeated_spans(window), _SPANS))
 
 
