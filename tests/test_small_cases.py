@@ -100,7 +100,7 @@ def test_calendar_and_classes(spark):
 
 
 def test_utilization_rate_rules(spark):
-    fct = spark.createDataFrame([
+    sessions = spark.createDataFrame([
         ("a", "S2", dt.date(2024, 1, 1), Decimal("144.0"), Decimal("1.00"), Decimal("1.00")),
         ("b", "S1", dt.date(2024, 1, 1), Decimal("2000.0"), Decimal("1.00"), Decimal("1.00")),
         ("c", "S0", dt.date(2024, 1, 1), Decimal("10.0"), Decimal("1.00"), Decimal("1.00")),
@@ -110,7 +110,9 @@ def test_utilization_rate_rules(spark):
     dim = spark.createDataFrame([("S2", 2), ("S1", 1), ("S0", 0)], "station_id string, num_connectors int")
     for c in ["city_key", "city_name", "country", "country_code", "charger_class"]:
         dim = dim.withColumn(c, F.lit(None).cast("string"))
-    got = {r.station_id: r.utilization_rate for r in warehouse.station_utilization(fct, dim).collect()}
+    prices = spark.createDataFrame([], schemas.POWER_PRICES)
+    days = warehouse.station_days(sessions, dim, prices)
+    got = {r.station_id: r.utilization_rate for r in warehouse.station_utilization(days).collect()}
     assert got == {"S2": Decimal("0.0500"), "S1": Decimal("1.0000"), "S0": Decimal("1.0000"),
                    "unknown": Decimal("1.0000")}
 
@@ -147,9 +149,9 @@ def test_demand_weights_example(spark):
 
 
 def test_panel_spine_is_weather(spark):
-    fct = spark.createDataFrame([("s1", "c1", dt.date(2024, 1, 2), Decimal("5.00"), Decimal("2.00"))],
-                                "session_id string, city_key string, session_date date, energy_kwh decimal(8,2), "
-                                "cost_eur decimal(8,2)")
+    days = spark.createDataFrame([("c1", dt.date(2024, 1, 2), 1, Decimal("5.00"), Decimal("2.00"))],
+                                 "city_key string, session_date date, sessions long, energy decimal(8,2), "
+                                 "revenue decimal(8,2)")
     cities = spark.createDataFrame([("c1", "C", "X", "XX", Decimal("1.00000"), Decimal("2.00000"), None, "R")],
                                    schemas.EV_CITIES)
     weather = spark.createDataFrame([("c1", dt.date(2024, 1, 1), 3.0, None, "f")],
@@ -157,7 +159,7 @@ def test_panel_spine_is_weather(spark):
                                     "source string")
     traffic = spark.createDataFrame([], schemas.ROAD_TRAFFIC)
     prices = spark.createDataFrame([], schemas.POWER_PRICES)
-    panel = warehouse.city_daily_demand(fct, cities, warehouse.dim_date(spark), weather, traffic, prices).collect()
+    panel = warehouse.city_daily_demand(days, cities, warehouse.dim_date(spark), weather, traffic, prices).collect()
     assert len(panel) == 1 and panel[0].sessions_count == 0 and panel[0].total_energy_kwh == Decimal("0.00")
 
 
@@ -200,3 +202,44 @@ def test_salted_join_equals_plain_join(spark):
     plain = sorted(tuple(r) for r in left.join(right, "station_id", "left")
                    .select("session_id", "station_id", "power_kw").collect())
     assert got == plain
+
+
+def test_labels_keep_other_letters_and_lose_all_outer_space(spark):
+    df = spark.createDataFrame([("\tcafé APP \n",), ("élan vital",)], "s string")
+    assert [r[0] for r in df.select(normalize_label("s")).collect()] == ["Café App", "éLan Vital"]
+
+
+def test_only_whole_json_bodies_give_rows(spark):
+    cities = spark.createDataFrame([("c1", Decimal("1.0"), Decimal("2.0"))], "city_key string, latitude decimal(9,5), longitude decimal(9,5)")
+    bodies = ['[{"ID": 7}]', '{"ID": 8}', '[{"ID": 9}] and more', '[{"ID": 10}', "", None]
+    pages = spark.createDataFrame([("c1", i, None, b) for i, b in enumerate(bodies)], schemas.POI_PAGES)
+    assert [r.station_id for r in cleaning.flatten_station_payloads(pages, cities).collect()] == ["OCM-7"]
+    bodies = ['{"daily": {"time": ["2024-01-01"]}}', '{"daily": {"time": ["2024-01-02"]}} x', "[]"]
+    feeds = spark.createDataFrame([("c1", None, b) for b in bodies], schemas.WEATHER_FEEDS)
+    assert [str(r.date) for r in cleaning.unnest_weather_payloads(feeds).collect()] == ["2024-01-01"]
+
+
+def test_known_temperatures_stay(spark):
+    rows = [("c", 1, 5.0), ("c", 1, 7.0), ("c", 2, None), ("c", 2, None), ("c", 3, 9.0), ("c", 4, None), ("d", 1, None)]
+    df = spark.createDataFrame(rows, "city_key string, date int, temp double")
+    got = sorted((r.city_key, r.date, r.temp) for r in cleaning.interpolate_by_position(df, "temp", "city_key", "date").where("temp is not null").collect())
+    assert got == [("c", 1, 5.0), ("c", 1, 7.0), ("c", 2, 8.0), ("c", 2, 8.0), ("c", 3, 9.0), ("c", 4, 9.0)]
+
+
+def test_equal_means_rank_by_the_next_rule(spark):
+    day = dt.date(2024, 1, 1)
+    rows = [("s9", "Z", "0.1000", 9), ("s9", "Z", "0.2000", 9), ("s9", "Z", "0.3000", 9), ("s3", "B", "0.2000", 3)]
+    util = spark.createDataFrame([(s, c, Decimal(u), n, day) for s, c, u, n in rows],
+                                 "station_id string, city_name string, utilization_rate decimal(10,4), sessions_count long, session_date date")
+    assert [r.city_name for r in reports.city_utilization_ranking(util).orderBy("rank").collect()] == ["B", "Z"]
+
+
+def test_repeated_prices_repeat_sessions_in_the_sums(spark):
+    day = dt.date(2024, 1, 1)
+    sessions = spark.createDataFrame([("S", day, Decimal("30.0"), Decimal("2.50"), None)] * 2,
+                                     "station_id string, session_date date, duration_min decimal(8,1), energy_kwh decimal(8,2), cost_eur decimal(8,2)")
+    dim = spark.createDataFrame([("S", "c", "C", "X", "XX", "k", 1)], "station_id string, city_key string, city_name string, "
+                                "country string, country_code string, charger_class string, num_connectors int")
+    prices = spark.createDataFrame([("XX", day, Decimal("1.0"))] * 3, schemas.POWER_PRICES)
+    row = warehouse.station_utilization(warehouse.station_days(sessions, dim, prices)).first()
+    assert (row.sessions_count, row.total_energy_kwh, row.total_revenue_eur, row.avg_duration_min) == (6, Decimal("15.00"), None, Decimal("30.0"))

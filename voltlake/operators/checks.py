@@ -11,6 +11,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .joins import salted_join
+
 SESSION_REQUIRED = ["station_id", "city_key", "duration_min", "energy_kwh", "cost_eur", "payment_method"]
 
 
@@ -49,9 +51,10 @@ def check_not_null(raw_sessions: DataFrame, required=tuple(SESSION_REQUIRED)) ->
 
 def check_relationships(child: DataFrame, col: str, parent: DataFrame, field: str,
                         keep: tuple = ("session_id", "station_id")) -> DataFrame:
-    """Child rows whose non-NULL key matches no parent key."""
+    """Child rows whose non-NULL key matches no parent key; busy keys are spread over several tasks."""
     keys = parent.select(F.col(field).alias(col)).where(F.col(col).isNotNull()).distinct()
-    return child.where(F.col(col).isNotNull()).join(keys, col, "left_anti").select(*keep)
+    rows = child.where(F.col(col).isNotNull()).select(*dict.fromkeys([*keep, col]))
+    return salted_join(rows, keys, col, "left_anti").select(*keep)
 
 
 def check_time_window(sessions: DataFrame, lo: dt.date = dt.date(2024, 1, 1),
@@ -94,8 +97,8 @@ def _unique_count(df: DataFrame, table: str, col: str) -> DataFrame:
 def _relationship_count(child: DataFrame, table: str, col: str, parent: DataFrame, parent_table: str,
                         field: str) -> DataFrame:
     keys = parent.select(F.col(field).alias(col)).where(F.col(col).isNotNull()).distinct()
-    orphans = child.where(F.col(col).isNotNull()).join(keys, col, "left_anti").agg(
-        F.count(F.lit(1)).alias("failures"))
+    used = child.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    orphans = used.join(keys, col, "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("failures"))
     return orphans.select(
         F.lit(f"relationships_{table}_{col}").alias("test_name"),
         F.lit("relationships").alias("test_type"), F.lit(table).alias("table_name"),

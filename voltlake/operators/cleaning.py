@@ -50,9 +50,9 @@ def flatten_station_payloads(pages: DataFrame, cities: DataFrame, keep_fetch_ord
                .select("city_key", "page", "fetched_at",
                        F.explode(F.from_json("body", POI_ENTRIES)).alias("e"))
                .where(F.col("e.ID").isNotNull()))
-    centres = F.broadcast(cities.select(F.col("city_key").alias("_ck"),
+    centres = cities.select(F.col("city_key").alias("_ck"),
                                         F.col("latitude").alias("_clat"),
-                                        F.col("longitude").alias("_clon")))
+                                        F.col("longitude").alias("_clon"))
     conns = F.coalesce(F.col("e.Connections"), F.array())
     max_power = F.array_max(F.transform(conns, lambda c: F.coalesce(c["PowerKW"], F.lit(0.0))))
     power = F.when(F.coalesce(max_power, F.lit(0.0)) > 0, max_power).otherwise(F.lit(float(DEFAULT_POWER_KW)))
@@ -184,6 +184,24 @@ def interpolate_by_position(df: DataFrame, value: str, by: str, order_by: str) -
             .withColumn(value, F.coalesce(F.col(value).cast("double"), "_filled")).drop("_filled"))
 
 
+def fill_forward_backward(df: DataFrame, value: str, by: str, order_by: str) -> DataFrame:
+    """Fill NULL ``value`` with the latest earlier known value per ``by``, or else the earliest later one."""
+    order = Window.partitionBy(by).orderBy(order_by)
+    before = F.last(value, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    after = F.first(value, ignorenulls=True).over(order.rowsBetween(0, Window.unboundedFollowing))
+    return df.withColumn(value, F.coalesce(before, after))
+
+
+def clean_traffic(traffic: DataFrame) -> DataFrame:
+    """One congestion value for each city and each day that any city has; gaps filled forward, then backward."""
+    known = traffic.groupBy("city_key", "date").agg(F.max("congestion_index").alias("congestion_index"))
+    days = traffic.agg(F.collect_set("date").alias("days"))  # the calendar, whatever the number of rows
+    grid = attach_single_row(traffic.select("city_key").distinct(), days).select("city_key", F.explode("days").alias("date"))
+    rows = grid.join(known, ["city_key", "date"], "left").withColumn("is_filled", F.col("congestion_index").isNull())
+    return fill_forward_backward(rows, "congestion_index", "city_key", "date").select(
+        "city_key", "date", "congestion_index", "is_filled")
+
+
 def weather_union(feeds: DataFrame, daily: DataFrame) -> DataFrame:
     """Service responses where a city has one, fallback rows elsewhere."""
     api = unnest_weather_payloads(feeds)

@@ -201,7 +201,7 @@ def holt_winters_forecast(series: DataFrame, damped: bool = False, horizon: int
         F.round(F.greatest(F.col("forecast"), F.lit(0.0)), 1).alias("forecast_sessions"),
         F.lit("forecast").alias("type"))
     if cities is not None:
-        out = out.join(F.broadcast(cities.select("city_key", "city_name")), "city_key", "left")
+        out = out.join(cities.select("city_key", "city_name"), "city_key", "left")
         return out.select("city_key", "city_name", "date", "forecast_sessions", "type")
     return out
 

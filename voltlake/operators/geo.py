@@ -26,14 +26,14 @@ THRESHOLD_KM = 3.0
 
 def station_centre_distance(stations_dim: DataFrame, cities: DataFrame) -> DataFrame:
     """Great-circle km from each station to its city centre (NULL for unknown cities)."""
-    c = F.broadcast(cities.select("city_key", F.col("latitude").alias("_clat"), F.col("longitude").alias("_clon")))
+    c = cities.select("city_key", F.col("latitude").alias("_clat"), F.col("longitude").alias("_clon"))
     return stations_dim.join(c, "city_key", "left").select(
         "station_id", "city_key", haversine_km("latitude", "longitude", "_clat", "_clon").alias("distance_km"))
 
 
 def nearest_station(cities: DataFrame, summary: DataFrame) -> DataFrame:
     """For each city centre, the nearest station of that city (ties to the smallest id)."""
-    c = F.broadcast(cities.select("city_key", F.col("latitude").alias("_clat"), F.col("longitude").alias("_clon")))
+    c = cities.select("city_key", F.col("latitude").alias("_clat"), F.col("longitude").alias("_clon"))
     d = summary.join(c, "city_key").withColumn(
         "_d", haversine_km("latitude", "longitude", "_clat", "_clon"))
     return d.groupBy("city_key").agg(
@@ -112,7 +112,7 @@ def expansion_candidates(summary: DataFrame, cities: DataFrame, threshold_km: fl
                          seed: int = DEFAULT_SEED) -> DataFrame:
     """Every cluster centre with its distance to the nearest station, flagged beyond ``threshold_km``."""
     centres = cluster_centres(clustering_points(summary, seed=seed), ["city_key", "seed"])
-    names = F.broadcast(cities.select("city_key", "city_name"))
+    names = cities.select("city_key", "city_name")
     return centres.join(names, "city_key", "left").select(
         "city_key", "city_name",
         F.round("candidate_latitude", 5).alias("candidate_latitude"),
@@ -121,6 +121,24 @@ def expansion_candidates(summary: DataFrame, cities: DataFrame, threshold_km: fl
         (F.col("nearest_existing_station_km") > threshold_km).alias("expansion_candidate"))
 
 
+def expansion_map_layer(summary: DataFrame, cities: DataFrame, threshold_km: float = THRESHOLD_KM,
+                        seed: int = DEFAULT_SEED) -> DataFrame:
+    """Flagged expansion sites with popup labels, and the point on which a map of all stations is centred."""
+    centre = summary.agg(F.avg(F.col("latitude").cast("double")).alias("latitude"),
+                         F.avg(F.col("longitude").cast("double")).alias("longitude")).select(
+        F.lit("centre").alias("layer"), F.lit(None).cast("string").alias("city_key"), "latitude", "longitude",
+        F.lit(None).cast("double").alias("nearest_km"), F.lit(None).cast("string").alias("label"))
+    km = F.col("nearest_existing_station_km")
+    sites = expansion_candidates(summary, cities, threshold_km, seed).where("expansion_candidate").select(
+        F.lit("candidate").alias("layer"), "city_key", F.col("candidate_latitude").alias("latitude"),
+        F.col("candidate_longitude").alias("longitude"), km.alias("nearest_km"),
+        F.concat(F.lit("Expansion candidate: "), F.coalesce("city_name", F.lit("")), F.lit(" ("),
+                 km.cast("decimal(12,2)").cast("string").substr(F.lit(1), F.length(km.cast("decimal(12,2)").cast("string"))
+                 - F.when(km.cast("decimal(12,2)").cast("string").endswith("0"), 1).otherwise(0)),
+                 F.lit(" km from nearest station)")).alias("label"))
+    return centre.unionByName(sites)
+
+
 def expansion_candidate_count(candidates: DataFrame) -> DataFrame:
     """Flagged candidates per city plus an overall row (scope 'ALL')."""
     per_city = candidates.groupBy("city_key").agg(

@@ -7,7 +7,7 @@ all of its rows to one task.  ``salted_join`` spreads them instead:
   only), and a key is *hot* when it holds more than ``hot_fraction`` of the
   counted rows, so there are at most ``1 / hot_fraction`` hot keys — a proven
   bound, which makes the hot-key list safe to broadcast;
-* left rows with a hot key get a salt from a hash of ``salt_by`` (stable, so a
+* left rows with a hot key or none get a salt from a hash of ``salt_by`` (stable, so a
   retried task reproduces it), other rows salt 0;
 * right rows with a hot key are repeated once per salt value, other rows once
   with salt 0, and the join runs on (key, salt).
@@ -41,7 +41,8 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
     source = hot_from if hot_from is not None else left
     hot = F.broadcast(hot_keys(source.select(key), key, hot_fraction).withColumn("_hot", F.lit(True)))
     salt_cols = [F.col(c) for c in (salt_by or left.columns)]
-    salt = F.when(F.col("_hot"), F.abs(F.xxhash64(*salt_cols)) % salt_buckets).otherwise(F.lit(0))
+    spread_out = F.col("_hot") | F.col(key).isNull()  # rows without a key match nothing, so any task will do
+    salt = F.when(spread_out, F.pmod(F.xxhash64(*salt_cols), F.lit(salt_buckets))).otherwise(F.lit(0))
     l = left.join(hot, key, "left").withColumn("_salt", salt.cast("int")).drop("_hot")
     spread = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
     r = right.join(hot, key, "left").withColumn("_salt", F.explode(spread)).drop("_hot")

@@ -99,7 +99,7 @@ def registration_measures(reg: DataFrame) -> DataFrame:
 
 def context_measures(cities: DataFrame, weather: DataFrame, traffic: DataFrame, prices: DataFrame) -> DataFrame:
     """Mean temperature, congestion and wholesale price per country and month."""
-    cc = F.broadcast(cities.select("city_key", "country_code"))
+    cc = cities.select("city_key", "country_code")
     temp = (weather.join(cc, "city_key").groupBy("country_code", _month("date").alias("month"))
             .agg(F.avg(F.col("temp_avg_c").cast("double")).alias("avg_temperature")))
     cong = (traffic.join(cc, "city_key").groupBy("country_code", _month("date").alias("month"))
@@ -199,9 +199,9 @@ def sliced_measures(facts: dict[str, DataFrame], names, by=(), where: Column | N
         df = facts[fact]
         if passing is not None:
             if "city_key" in df.columns:
-                df = df.join(F.broadcast(passing.select("city_key").distinct()), "city_key", "left_semi")
+                df = df.join(passing.select("city_key").distinct(), "city_key", "left_semi")
             else:
-                df = df.join(F.broadcast(passing.select("country_code").distinct()), "country_code", "left_semi")
+                df = df.join(passing.select("country_code").distinct(), "country_code", "left_semi")
         if where is not None:
             df = df.where(where)
         if not by:

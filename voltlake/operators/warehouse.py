@@ -1,12 +1,8 @@
 """Star schema and analytic marts.
 
-Facts are aggregated before they are joined to dimensions, so every join
-after the session fact runs on pre-reduced rows.  Only bounded tables (the
-city reference sheet, the calendar spine, the countries x days price table)
-carry broadcast hints.  The station dimension grows with the network, so its
-join with sessions is a shuffle join salted on busy stations (see
-``operators.joins``); adaptive execution still broadcasts it when its
-measured size allows.
+Marts sum sessions per station and day before they meet any dimension.  Only the session
+fact itself joins every session to its station, in a shuffle join that is salted on busy
+stations (see ``operators.joins``).  No join forces a broadcast: Spark measures the sizes.
 """
 
 from __future__ import annotations
@@ -16,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import exact_mean
 from .joins import salted_join
 
 SERVICE_START = dt.date(2024, 1, 1)
@@ -60,7 +55,7 @@ def charger_class(power_kw) -> F.Column:
 
 def dim_station(stations: DataFrame, cities: DataFrame) -> DataFrame:
     """Clean stations with city attributes and charger class."""
-    c = F.broadcast(cities.select("city_key", "city_name", "country", "country_code", "region"))
+    c = cities.select("city_key", "city_name", "country", "country_code", "region")
     return stations.join(c, "city_key", "left").select(
         "station_id", "station_name", "city_key", "city_name", "country", "country_code", "region",
         "operator", "latitude", "longitude", "num_connectors", "connector_type", "power_kw",
@@ -73,14 +68,13 @@ def fct_charging_sessions(sessions: DataFrame, stations_dim: DataFrame, prices:
 
     City, country, region, operator and class come from the station (NULL for
     unknown stations); a repeated price row repeats the session, as a left join does.
-    The station join spreads busy stations over several tasks; the day-ahead
-    price table (countries x days, a calendar-bounded size) is broadcast.
+    The station join spreads busy stations over several tasks.
     """
     st = stations_dim.select("station_id", "city_key", "country_code", "region", "operator", "charger_class")
     s = sessions.drop("city_key")
     joined = salted_join(s, st, "station_id", "left", salt_by=["session_id"], hot_from=hot_from)
-    p = F.broadcast(prices.select(F.col("country_code").alias("_pc"), F.col("date").alias("_pd"),
-                                  "price_eur_per_mwh"))
+    p = prices.select(F.col("country_code").alias("_pc"), F.col("date").alias("_pd"),
+                                  "price_eur_per_mwh")
     joined = joined.join(p, (joined["country_code"] == p["_pc"]) & (joined["session_date"] == p["_pd"]), "left")
     eff = F.when(F.col("energy_kwh") != 0, F.round(F.try_divide("cost_eur", "energy_kwh"), 4))
     wholesale = F.round(F.col("price_eur_per_mwh") / F.lit(1000).cast("decimal(4,0)"), 4)
@@ -97,41 +91,62 @@ def fast_charger_sessions(fct: DataFrame) -> DataFrame:
     return fct.where(F.col("charger_class").isNotNull() & (F.col("charger_class") != STANDARD_CLASS))
 
 
-def station_utilization(fct: DataFrame, stations_dim: DataFrame) -> DataFrame:
+def station_days(sessions: DataFrame, stations_dim: DataFrame, prices: DataFrame) -> DataFrame:
+    """Sums of the session fact for each station and day with sessions, without building the fact.
+
+    Sessions are summed first, so only station-days meet stations and prices.  A repeated
+    price row repeats every session of its country and day in the fact; the sums are
+    multiplied by the number of copies instead, all but ``distinct_sessions``.
+    """
+    daily = sessions.groupBy("station_id", "session_date").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("energy_kwh").alias("energy"), F.count("energy_kwh").alias("with_energy"),
+        F.sum("cost_eur").alias("revenue"),
+        F.sum("duration_min").alias("minutes"), F.count("duration_min").alias("with_minutes"))
+    stations = stations_dim.select("station_id", "city_key", "city_name", "country", "country_code", "charger_class",
+                                   "num_connectors")
+    copies = prices.groupBy("country_code", F.col("date").alias("session_date")).agg(F.count(F.lit(1)).alias("copies"))
+    joined = daily.join(stations, "station_id", "left").join(copies, ["country_code", "session_date"], "left")
+    times = F.coalesce("copies", F.lit(1))
+    whole = times.cast("decimal(10,0)")
+    return joined.withColumn("distinct_sessions", F.col("sessions")).withColumns({
+        **{c: F.col(c) * times for c in ("sessions", "with_energy", "with_minutes")},
+        **{c: (F.col(c) * whole).cast("decimal(28,2)") for c in ("energy", "revenue", "minutes")}}).drop("copies")
+
+
+def _mean(total: str, count: str, scale: int) -> F.Column:
+    """An exact decimal mean, rounded half up."""
+    return F.round(F.try_divide(F.col(total), F.col(count).cast("decimal(20,0)")), scale).cast(f"decimal(10,{scale})")
+
+
+def station_utilization(days: DataFrame) -> DataFrame:
     """Per station and day with sessions: counts, sums, mean duration, utilisation.
 
     utilisation = min(total minutes / (1440 x connectors), 1), 1.0 when the
     connector count is 0, NULL or the station unknown.
     """
-    daily = fct.groupBy("station_id", "session_date").agg(
-        F.count(F.lit(1)).alias("sessions_count"),
-        F.sum("energy_kwh").cast("decimal(18,2)").alias("total_energy_kwh"),
-        F.sum("cost_eur").cast("decimal(18,2)").alias("total_revenue_eur"),
-        exact_mean("duration_min", 1).alias("avg_duration_min"),
-        F.sum("duration_min").alias("_minutes"),
-    )
-    st = stations_dim.select(F.col("station_id").alias("_sid"), "city_key", "city_name", "country",
-                             "country_code", "charger_class", "num_connectors")
-    j = daily.join(st, daily["station_id"] == st["_sid"], "left")
     capacity = (F.lit(1440) * F.col("num_connectors")).cast("decimal(20,0)")
-    rate = F.least(F.round(F.try_divide(F.col("_minutes"), F.when(capacity != 0, capacity)), 4),
+    rate = F.least(F.round(F.try_divide(F.col("minutes"), F.when(capacity != 0, capacity)), 4),
                    F.lit(1).cast("decimal(10,4)"))
-    return j.select(
+    return days.select(
         "station_id", "city_key", "city_name", "country", "country_code", "charger_class", "session_date",
-        "sessions_count", "total_energy_kwh", "total_revenue_eur", "avg_duration_min",
+        F.col("sessions").alias("sessions_count"),
+        F.col("energy").cast("decimal(18,2)").alias("total_energy_kwh"),
+        F.col("revenue").cast("decimal(18,2)").alias("total_revenue_eur"),
+        _mean("minutes", "with_minutes", 1).alias("avg_duration_min"),
         rate.cast("decimal(10,4)").alias("utilization_rate"))
 
 
-def regional_demand_monthly(fct: DataFrame) -> DataFrame:
+def regional_demand_monthly(days: DataFrame) -> DataFrame:
     """Monthly demand per country and city (both from the station)."""
-    return (fct.withColumn("month", F.trunc("session_date", "month"))
-            .groupBy("country_code", "city_key", "month").agg(
-                F.count(F.lit(1)).alias("sessions_count"),
-                F.sum("energy_kwh").cast("decimal(18,2)").alias("total_energy_kwh"),
-                F.sum("cost_eur").cast("decimal(18,2)").alias("total_revenue_eur"),
-                exact_mean("energy_kwh", 2).alias("avg_energy_kwh_per_session"),
-                exact_mean("duration_min", 1).alias("avg_duration_min"),
-                F.count_distinct("station_id").alias("active_stations")))
+    sums = [F.sum(c).alias(c) for c in ("sessions", "energy", "with_energy", "revenue", "minutes", "with_minutes")]
+    return (days.groupBy("country_code", "city_key", F.trunc("session_date", "month").alias("month"))
+            .agg(*sums, F.count_distinct("station_id").alias("active_stations"))
+            .select("country_code", "city_key", "month", F.col("sessions").alias("sessions_count"),
+                    F.col("energy").cast("decimal(18,2)").alias("total_energy_kwh"),
+                    F.col("revenue").cast("decimal(18,2)").alias("total_revenue_eur"),
+                    _mean("energy", "with_energy", 2).alias("avg_energy_kwh_per_session"),
+                    _mean("minutes", "with_minutes", 1).alias("avg_duration_min"), "active_stations"))
 
 
 def registrations_by_type(reg: DataFrame) -> DataFrame:
@@ -158,21 +173,21 @@ def ev_market_growth(reg: DataFrame) -> DataFrame:
         growth.cast("decimal(10,1)").alias("mom_growth_pct"))
 
 
-def city_daily_demand(fct: DataFrame, cities: DataFrame, dates: DataFrame, weather: DataFrame,
+def city_daily_demand(days: DataFrame, cities: DataFrame, dates: DataFrame, weather: DataFrame,
                       traffic: DataFrame, prices: DataFrame) -> DataFrame:
     """City-day panel on the weather spine: zero-filled demand beside context.
 
-    The session fact is reduced to city-days before any join, so every join
-    here works on calendar-sized inputs regardless of the session volume.
+    Station-days are reduced to city-days before any join, so every join here works on
+    calendar-sized inputs regardless of the session volume.
     """
     spine = weather.select("city_key", "date").distinct()
-    demand = (fct.where(F.col("city_key").isNotNull())
+    demand = (days.where(F.col("city_key").isNotNull())
               .groupBy("city_key", F.col("session_date").alias("date")).agg(
-                  F.count(F.lit(1)).alias("_n"),
-                  F.sum("energy_kwh").alias("_e"),
-                  F.sum("cost_eur").alias("_r")))
-    c = F.broadcast(cities.select("city_key", "city_name", "country", "country_code"))
-    d = F.broadcast(dates.select(F.col("date_day").alias("date"), "day_of_week", "is_weekend"))
+                  F.sum("sessions").alias("_n"),
+                  F.sum("energy").alias("_e"),
+                  F.sum("revenue").alias("_r")))
+    c = cities.select("city_key", "city_name", "country", "country_code")
+    d = dates.select(F.col("date_day").alias("date"), "day_of_week", "is_weekend")
     w = weather.select("city_key", "date", "temp_avg_c", "precipitation_mm")
     t = traffic.select("city_key", "date", "congestion_index")
     p = prices.select("country_code", "date", "price_eur_per_mwh")

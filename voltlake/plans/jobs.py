@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import normalize_label, parse_mixed_timestamp
-from ..operators import checks, cleaning, fixed_effects, forecasting, geo, measures, regression, reports
+from ..operators import checks, cleaning, fixed_effects, forecasting, geo, measures, network, regression, reports
 from ..session import cut_lineage
 from .star import Star
 
@@ -182,8 +182,8 @@ def measure_facts(star: Star) -> dict[str, DataFrame]:
     Shared attributes: country_code, region, city_key, year, month (first day)
     and is_weekend where the fact has a date; registrations are country-level.
     """
-    cities = F.broadcast(star.raw.ev_cities.select("city_key", "region", F.col("country_code").alias("_cc")))
-    dates = F.broadcast(star.dim_date.select(F.col("date_day").alias("_d"), "is_weekend"))
+    cities = star.raw.ev_cities.select("city_key", "region", F.col("country_code").alias("_cc"))
+    dates = star.dim_date.select(F.col("date_day").alias("_d"), "is_weekend")
 
     def dated(df: DataFrame, date_col: str) -> DataFrame:
         return (df.withColumn("month", F.trunc(date_col, "month")).withColumn("year", F.year(date_col))
@@ -540,3 +540,38 @@ def station_map_layer(spark: SparkSession, root: str) -> DataFrame:
     """Station markers sized by demand with a popup label."""
     return geo.map_layers(_summary(Star(spark, root)))
 
+
+
+# --------------------------------------------------------------------------- network
+
+
+def charging_margin_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """What charging earns over wholesale cost per country, charger class and month."""
+    s = Star(spark, root)
+    return network.charging_margin_monthly(s.sessions, s.dim_station, s.raw.power_prices)
+
+
+def ev_charging_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles per connector and sessions per vehicle by country and month."""
+    s = Star(spark, root)
+    return network.ev_charging_coverage(s.ev_market_growth, s.dim_station, s.station_days)
+
+
+def station_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    """Most sessions at once per station, when, and minutes with every connector taken."""
+    s = Star(spark, root)
+    return network.station_occupancy(s.sessions, s.dim_station)
+
+
+def station_expansion_report(spark: SparkSession, root: str) -> DataFrame:
+    """Cities ranked for new sites by their expansion candidates and growth of demand."""
+    s = Star(spark, root)
+    summary = cut_lineage(_summary(s))
+    return network.station_expansion_report(summary, s.raw.ev_cities, s.station_days,
+                                            geo.expansion_candidates(summary, s.raw.ev_cities))
+
+
+def expansion_map_layer(spark: SparkSession, root: str) -> DataFrame:
+    """Flagged expansion sites with popup labels, and the centre of the map."""
+    s = Star(spark, root)
+    return geo.expansion_map_layer(cut_lineage(_summary(s)), s.raw.ev_cities)

@@ -140,7 +140,7 @@ wx_filled AS (
   FROM wx_known
 ),
 weather AS (
-  SELECT u.city_key, u.date, f.t AS temp_avg_c, u.precipitation_mm, u.source
+  SELECT u.city_key, u.date, coalesce(CAST(u.temp_avg_c AS DOUBLE), f.t) AS temp_avg_c, u.precipitation_mm, u.source
   FROM wx_union u LEFT JOIN wx_filled f ON u.city_key = f.city_key AND u.date = f.date
 )"""
 

@@ -112,19 +112,23 @@ class Star:
         return self.raw.ev_registrations
 
     # ---------------------------------------------------------------- marts
+    @cached_property
+    def station_days(self) -> DataFrame:
+        return warehouse.station_days(self.sessions, self.dim_station, self.raw.power_prices)
+
     @cached_property
     def station_utilization(self) -> DataFrame:
         written = self._written(self.warehouse_root, "station_utilization")
         if written is not None:
             return written
-        return warehouse.station_utilization(self.fct_charging_sessions, self.dim_station)
+        return warehouse.station_utilization(self.station_days)
 
     @cached_property
     def regional_demand_monthly(self) -> DataFrame:
         written = self._written(self.warehouse_root, "regional_demand_monthly")
         if written is not None:
             return written
-        return warehouse.regional_demand_monthly(self.fct_charging_sessions)
+        return warehouse.regional_demand_monthly(self.station_days)
 
     @cached_property
     def ev_market_growth(self) -> DataFrame:
@@ -138,7 +142,7 @@ class Star:
         written = self._written(self.warehouse_root, "city_daily_demand")
         if written is not None:
             return written
-        return warehouse.city_daily_demand(self.fct_charging_sessions, self.raw.ev_cities, self.dim_date,
+        return warehouse.city_daily_demand(self.station_days, self.raw.ev_cities, self.dim_date,
                                            self.weather, self.raw.road_traffic, self.raw.power_prices)
 
     WAREHOUSE_TABLES = ["dim_city", "dim_date", "dim_station", "fct_charging_sessions", "fct_energy_prices",
