@@ -125,10 +125,26 @@ def cold_day_sessions(fct: DataFrame, weather: DataFrame, threshold_c: float = 5
 
 @dataclass(frozen=True)
 class Measure:
-    """A named aggregate over one fact, optionally finished by a ratio of other measures."""
-    fact: str
+    """A named aggregate over one fact, or the ratio or relative change of two other measures."""
+    fact: str = ""
     expr: Column | None = None
     ratio: tuple[str, str] | None = None
+    change: tuple[str, str] | None = None  # now and before
+
+    @property
+    def parts(self) -> tuple[str, ...]:
+        return self.ratio or self.change or ()
+
+
+#: Counts, which are 0 rather than NULL where their fact has no rows.
+COUNTS = {"total_sessions", "weekend_sessions", "active_stations", "underutilized_stations", "cold_day_sessions",
+          "sessions_year_ago", "expansion_candidates"}
+
+
+def earlier(fact: DataFrame, months: int) -> DataFrame:
+    """A fact dated ``months`` later, so that a period reads what happened that long before it."""
+    moved = fact.withColumn("month", F.add_months("month", months))
+    return moved.withColumn("year", F.year("month"))
 
 
 def measure_catalog(cold_threshold_c: float = 5.0) -> dict[str, Measure]:
@@ -157,6 +173,12 @@ def measure_catalog(cold_threshold_c: float = 5.0) -> dict[str, Measure]:
         "avg_congestion": Measure("traffic", F.avg(F.col("congestion_index").cast("double"))),
         "avg_wholesale_price": Measure("prices", F.avg(F.col("price_eur_per_mwh").cast("double"))),
         "cold_day_sessions": Measure("cold_sessions", F.count_distinct("session_id")),
+        "sessions_year_ago": Measure("earlier_sessions", F.count_distinct("session_id")),
+        "sessions_yoy": Measure(change=("total_sessions", "sessions_year_ago")),
+        "registrations_month_ago": Measure("earlier_registrations", F.sum("registrations").cast("bigint")),
+        "registrations_mom": Measure(change=("total_registrations", "registrations_month_ago")),
+        "forecast_sessions": Measure("forecast", F.sum("forecast_sessions")),
+        "expansion_candidates": Measure("candidates", F.count_if("expansion_candidate")),
     }
 
 
@@ -165,8 +187,10 @@ def sliced_measures(facts: dict[str, DataFrame], names, by=(), where: Column | N
                     city_filter: Column | None = None) -> DataFrame:
     """Evaluate measures ``names`` grouped by ``by`` under dimension filters.
 
-    ``facts`` maps a fact name to a DataFrame already carrying the shared
-    attributes used in ``by`` and ``where``.  ``city_filter`` is a predicate on
+    ``facts`` maps a fact name to a function that returns a DataFrame with the shared
+    attributes used in ``by`` and ``where``; only the facts of the wanted measures are
+    built.  Facts named ``earlier_...`` hold past periods for comparison (see ``earlier``):
+    a filter on dates doesn't hide those, and they add no rows of their own.  ``city_filter`` is a predicate on
     the city dimension (``cities``): city-grain facts keep rows of the passing
     cities, and country-grain facts (those without ``city_key``) keep rows of
     countries with at least one passing city, a semi join across the
@@ -180,8 +204,8 @@ def sliced_measures(facts: dict[str, DataFrame], names, by=(), where: Column | N
 
     def need(n: str):
         m = catalog[n]
-        if m.ratio:
-            for part in m.ratio:
+        if m.parts:
+            for part in m.parts:
                 need(part)
         else:
             needed.setdefault(m.fact, [])
@@ -196,7 +220,7 @@ def sliced_measures(facts: dict[str, DataFrame], names, by=(), where: Column | N
     keys = by or ["_all"]
     result = None
     for fact, ms in needed.items():
-        df = facts[fact]
+        df = facts[fact]()
         if passing is not None:
             if "city_key" in df.columns:
                 df = df.join(passing.select("city_key").distinct(), "city_key", "left_semi")
@@ -206,7 +230,8 @@ def sliced_measures(facts: dict[str, DataFrame], names, by=(), where: Column | N
             df = df.where(where)
         if not by:
             df = df.withColumn("_all", F.lit(1))
-        part = df.groupBy(*keys).agg(*[catalog[n].expr.alias(n) for n in ms])
+        part = df.groupBy(*keys).agg(*[catalog[n].expr.alias(n) for n in ms],
+                                     *([] if fact.startswith("earlier_") else [F.lit(True).alias(f"_has_{fact}")]))
         if result is None:
             result = part
         else:
@@ -217,8 +242,14 @@ def sliced_measures(facts: dict[str, DataFrame], names, by=(), where: Column | N
                 *[F.coalesce(result[c], part[f"_k_{c}"]).alias(c) for c in keys],
                 *[result[c] for c in result.columns if c not in keys],
                 *[part[c] for c in part.columns if not c.startswith("_k_")])
+    result = result.where(F.coalesce(*[F.col(c) for c in result.columns if c.startswith("_has_")], F.lit(False)))
+    result = result.fillna(0, [c for c in result.columns if c in COUNTS])
     out = [F.col(c) for c in by]
     for n in wanted:
         m = catalog[n]
-        out.append(safe_ratio(*m.ratio).alias(n) if m.ratio else F.col(n))
+        if m.change:
+            now, before = map(F.col, m.change)
+            out.append(safe_ratio(now - before, before).alias(n))
+        else:
+            out.append(safe_ratio(*m.ratio).alias(n) if m.ratio else F.col(n))
     return result.select(*out)

@@ -176,31 +176,53 @@ def cold_day_sessions(spark: SparkSession, root: str) -> DataFrame:
     return measures.cold_day_sessions(s.fct_charging_sessions, s.weather)
 
 
-def measure_facts(star: Star) -> dict[str, DataFrame]:
-    """Each fact with the shared dimension attributes the measures slice by.
+def measure_facts(star: Star, by=()) -> dict:
+    """A function for each fact that gives it with the shared attributes measures slice by.
 
     Shared attributes: country_code, region, city_key, year, month (first day)
-    and is_weekend where the fact has a date; registrations are country-level.
+    and is_weekend where the fact has a date.  Registrations and prices are
+    country-level; sliced by region, they belong to every region with a city
+    in their country.
     """
-    cities = star.raw.ev_cities.select("city_key", "region", F.col("country_code").alias("_cc"))
+    cities = star.raw.ev_cities.select("city_key", "region", "country_code")
     dates = star.dim_date.select(F.col("date_day").alias("_d"), "is_weekend")
 
     def dated(df: DataFrame, date_col: str) -> DataFrame:
         return (df.withColumn("month", F.trunc(date_col, "month")).withColumn("year", F.year(date_col))
                 .join(dates, F.col(date_col) == F.col("_d"), "left").drop("_d"))
 
-    sessions = dated(star.fct_charging_sessions.drop("region").join(
-        cities.drop("_cc"), "city_key", "left"), "session_date")
-    util = dated(star.station_utilization.join(cities.drop("_cc"), "city_key", "left"), "session_date")
-    weather = dated(star.weather.join(cities, "city_key").withColumnRenamed("_cc", "country_code"), "date")
-    traffic = dated(star.raw.road_traffic.join(cities, "city_key").withColumnRenamed("_cc", "country_code"), "date")
-    prices = dated(star.raw.power_prices, "date")
-    regs = star.raw.ev_registrations.withColumn("year", F.year("month"))
-    cold = (star.weather.where(F.col("temp_avg_c") < 5).select("city_key", F.col("date").alias("session_date"))
-            .distinct())
-    cold_sessions = sessions.join(cold, ["city_key", "session_date"], "left_semi")
-    return {"sessions": sessions, "utilization": util, "weather": weather, "traffic": traffic,
-            "prices": prices, "registrations": regs, "cold_sessions": cold_sessions}
+    def in_city(df: DataFrame, how: str = "inner") -> DataFrame:
+        return df.drop("region", "country_code").join(cities, "city_key", how)
+
+    def in_country(df: DataFrame) -> DataFrame:
+        if "region" not in by:
+            return df
+        return df.join(cities.select("region", "country_code").where("region is not null").distinct(), "country_code")
+
+    def sessions() -> DataFrame:
+        return dated(in_city(star.fct_charging_sessions, "left"), "session_date")
+
+    def registrations() -> DataFrame:
+        return in_country(star.raw.ev_registrations.withColumn("year", F.year("month")))
+
+    def cold_sessions() -> DataFrame:
+        cold = star.weather.where(F.col("temp_avg_c") < 5).select("city_key", F.col("date").alias("session_date"))
+        return sessions().join(cold.distinct(), ["city_key", "session_date"], "left_semi")
+
+    def forecast() -> DataFrame:
+        series = cut_lineage(forecasting.regularize_daily(star.city_daily_demand))
+        return dated(in_city(forecasting.holt_winters_forecast(series)), "date")
+
+    return {
+        "sessions": sessions, "registrations": registrations, "cold_sessions": cold_sessions, "forecast": forecast,
+        "earlier_sessions": lambda: measures.earlier(sessions(), 12),
+        "earlier_registrations": lambda: measures.earlier(registrations(), 1),
+        "utilization": lambda: dated(in_city(star.station_utilization, "left"), "session_date"),
+        "weather": lambda: dated(in_city(star.weather), "date"),
+        "traffic": lambda: dated(in_city(star.raw.road_traffic), "date"),
+        "prices": lambda: in_country(dated(star.raw.power_prices, "date")),
+        "candidates": lambda: in_city(geo.expansion_candidates(cut_lineage(_summary(star)), star.raw.ev_cities)),
+    }
 
 
 def sliced_measures(spark: SparkSession, root: str, names=None, by=("country_code", "year"),
@@ -216,10 +238,19 @@ def sliced_measures(spark: SparkSession, root: str, names=None, by=("country_cod
                       "avg_utilization", "underutilized_stations", "avg_temperature", "avg_congestion",
                       "avg_wholesale_price", "total_registrations", "bev_share", "cold_day_sessions"]
     star = Star(spark, root)
-    return measures.sliced_measures(measure_facts(star), names, by, where, cities=star.raw.ev_cities,
+    return measures.sliced_measures(measure_facts(star, by), names, by, where, cities=star.raw.ev_cities,
                                     city_filter=city_filter)
 
 
+def regional_measures_2025(spark: SparkSession, root: str) -> DataFrame:
+    """All business measures side by side for each region and month of 2025."""
+    names = ["total_sessions", "total_energy", "total_revenue", "avg_session_energy", "avg_session_duration",
+             "avg_effective_price", "sessions_yoy", "weekend_session_share", "active_stations", "sessions_per_station",
+             "avg_utilization", "peak_utilization", "underutilized_stations", "total_registrations", "bev_share",
+             "registrations_mom", "avg_temperature", "avg_congestion", "avg_wholesale_price", "cold_day_sessions"]
+    return sliced_measures(spark, root, names, ("region", "month"), F.col("year") == 2025)
+
+
 # --------------------------------------------------------------------------- reports
 
 
