@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from voltlake.llm.bpe import Encoder, decode_ids, encode_texts
+from voltlake.llm.bpe import Encoder, TokenTable, decode_ids, encode_texts
 from voltlake.llm.token_counts import PrefixCounter, count_tokens
 
 #: Texts made up for the test: white space of all kinds, contractions, scripts, repeats, added tokens' strings.
@@ -31,11 +31,11 @@ def expected(library, text):
 
 
 def test_ids_and_texts_equal_the_library(path, library):
-    encoder = Encoder(path)
+    encoder, table = Encoder(path), TokenTable(path)
     for text in TEXTS:
         ids = encoder.encode(text)
         assert ids.tolist() == expected(library, text), text
-        assert encoder.decode(ids) == library.decode(ids.tolist(), skip_special_tokens=False)
+        assert table.decode(ids) == library.decode(ids.tolist(), skip_special_tokens=False)
 
 
 def test_random_letters_take_backtracking(path, library):
@@ -46,10 +46,10 @@ def test_random_letters_take_backtracking(path, library):
 
 
 def test_ids_that_end_within_a_character_decode_as_the_library_does(path, library):
-    encoder = Encoder(path)
+    encoder, table = Encoder(path), TokenTable(path)
     ids = encoder.encode("🎉日本")
     for n in range(len(ids)):
-        assert encoder.decode(ids[:n]) == library.decode(ids[:n].tolist(), skip_special_tokens=False)
+        assert table.decode(ids[:n]) == library.decode(ids[:n].tolist(), skip_special_tokens=False)
 
 
 def test_every_prefix_is_counted(path, library):

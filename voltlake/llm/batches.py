@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 #: Texts handed to a function at once hold about this many bytes; one longer text comes alone.
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 1_000_000
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:

@@ -62,6 +62,30 @@ def in_letters(text: str) -> str:
     return text.encode().decode("latin-1").translate(_LETTERS)
 
 
+class TokenTable:
+    """The bytes of all tokens in one string, and where each token's bytes begin in it."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        value = {c: b for b, c in enumerate(byte_alphabet())}
+        tokens = {i: bytes(value[c] for c in t) if all(c in value for c in t) else t.encode()
+                  for t, i in spec["model"]["vocab"].items()}
+        tokens |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+        pieces = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        self.bytes = np.frombuffer(b"".join(pieces), np.uint8)
+        self.offsets = np.cumsum([0, *map(len, pieces)])
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of a token sequence; bytes that are no UTF-8 become replacement characters."""
+        if not len(ids):
+            return ""
+        start, size = self.offsets[ids], self.offsets[ids + 1] - self.offsets[ids]
+        ends = np.cumsum(size)
+        data = self.bytes[np.repeat(start - ends + size, size) + np.arange(ends[-1])]
+        return data.tobytes().decode("utf-8", "replace")
+
+
 class Vocabulary:
     """A byte-level BPE vocabulary read from a tokenizer file in JSON form."""
 
@@ -105,14 +129,6 @@ class Vocabulary:
         for text, token in self.ids.items():
             self.shorter[token] = next((self.ids[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in self.ids), -1)
 
-        value = {c: b for b, c in enumerate(byte_alphabet())}
-        pieces = [b""] * size
-        for text, token in self.ids.items():
-            pieces[token] = bytes(value[c] for c in text) if all(c in value for c in text) else text.encode()
-        for text, token in self.added.items():
-            pieces[token] = text.encode()
-        self.bytes = np.frombuffer(b"".join(pieces), np.uint8)
-        self.offsets = np.cumsum([0, *map(len, pieces)])
         self.apart: dict[int, bool] = {}
 
     def added_pattern(self) -> re.Pattern | None:
@@ -190,14 +206,6 @@ class Vocabulary:
                 at -= length_of[token]
         return taken
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The bytes of a token sequence, sliced out of the vocabulary's byte string by offsets."""
-        if not len(ids):
-            return b""
-        start, size = self.offsets[ids], self.offsets[ids + 1] - self.offsets[ids]
-        ends = np.cumsum(size)
-        return self.bytes[np.repeat(start - ends + size, size) + np.arange(ends[-1])].tobytes()
-
 
 class UnitMemory(dict):
     """Remembers what ``make`` returned for frequent units; starts afresh when full."""
@@ -258,10 +266,6 @@ class Encoder:
             parts = self.units(text)
         return np.frombuffer(b"".join(parts), np.uint32)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of a token sequence; bytes that are no UTF-8 become replacement characters."""
-        return self.vocabulary.decode(ids).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
@@ -269,6 +273,12 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
+@lru_cache(maxsize=2)
+def token_table(path: str) -> TokenTable:
+    """One table per vocabulary and Python worker."""
+    return TokenTable(path)
+
+
 def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Adds ``token_ids``, the ids of each whole text, to ``docs``.
 
@@ -295,7 +305,7 @@ def decode_ids(tokens: DataFrame, vocabulary: str) -> DataFrame:
             step = 500
             for part in (batch.slice(i, step) for i in range(0, batch.num_rows, step)):
                 ids = part.column("token_ids")
-                texts = [encoder(vocabulary).decode(x.values.to_numpy() if x.is_valid else ()) for x in ids]
+                texts = [token_table(vocabulary).decode(x.values.to_numpy() if x.is_valid else ()) for x in ids]
                 yield pa.RecordBatch.from_arrays([*[part.column(n) for n in names], pa.array(texts, pa.string())],
                                                  names=[*names, "decoded"])
 

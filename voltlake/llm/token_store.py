@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from voltlake.llm.batches import slices
-from voltlake.llm.bpe import Vocabulary
+from voltlake.llm.bpe import TokenTable, Vocabulary
 
 #: A shard is closed once it holds this many tokens; a document is never cut.
 SHARD_TOKENS = 2_000_000
@@ -146,8 +146,8 @@ class LibraryEncoder:
     """
 
     def __init__(self, path: str):
-        vocabulary = Vocabulary(path)
-        data, ends = vocabulary.bytes.tobytes(), vocabulary.offsets.tolist()
+        vocabulary, table = Vocabulary(path), TokenTable(path)
+        data, ends = table.bytes.tobytes(), table.offsets.tolist()
         ranks = {data[ends[i]:ends[i + 1]]: i for t, i in vocabulary.ids.items() if t not in vocabulary.added}
         made = [r for r in vocabulary.rank if r >= 0]
         if made != sorted(made):
