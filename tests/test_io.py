@@ -1,12 +1,14 @@
 """Landing, partition scans, streaming ingest and pipeline stages."""
 import tempfile
+from functools import partial
 
 from pyspark.sql import functions as F
 
-from voltlake.operators import cleaning
+from voltlake.operators import cleaning, regression
 from voltlake.plans import pipeline
 from voltlake.plans.star import Star
-from voltlake.sources import landing
+from voltlake.sources import landing, sinks
+from voltlake.sources.tables import read_csv
 from voltlake.streaming import ingest
 
 
@@ -56,21 +58,44 @@ def test_stream_ingest_equals_batch_and_replays_change_nothing(spark, odd):
     assert _multiset(ingest.read_target(spark, f"{work}/sessions")) == _multiset(expected.select(*got.columns))
 
 
-def test_pipeline_stops_at_failing_tests_and_reruns(spark, sf0001):
+def test_all_stages_run_in_order_and_again(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(pipeline.geo, "permutation_test", partial(pipeline.geo.permutation_test, n=5))  # to save time
     out = tempfile.mkdtemp(prefix="pipe-")
-    first = {r.stage: r.status for r in pipeline.Pipeline(spark, sf0001, out).run().collect()}
+    pipe = pipeline.Pipeline(spark, sf0001, out)
+    assert [(r.stage, r.status) for r in pipe.run().collect()] == [(s, "succeeded") for s in pipeline.STAGES]
     tests = spark.read.parquet(f"{out}/results/data_tests")
-    failing = tests.where("failures > 0").count()
-    assert tests.count() == 25
-    if failing:
-        assert first["warehouse_test_run"] == "failed"
-        assert first["demand_driver_study"] == "skipped"
-    assert all(first[s] == "succeeded" for s in pipeline.STAGES[:4])
-    second = {r.stage: r.status for r in pipeline.Pipeline(spark, sf0001, out).run().collect()}
-    assert second == first
-    counts = {r.table_name: r.row_count for r in
-              pipeline.Pipeline(spark, sf0001, out, block_on_test_failure=False).warehouse_build().collect()}
+    assert tests.count() == 25 and tests.where("failures > 0").count() > 0  # reported, but no reason to stop
+    effects = spark.read.parquet(f"{out}/results/demand_drivers_poisson_fe")
+    assert sorted(r.driver for r in effects.collect()) == sorted(regression.POISSON_DRIVERS)
+    counts = {r.table_name: r.row_count for r in pipe.warehouse_build().collect()}
     assert counts["city_daily_demand"] == Star(spark, sf0001).city_daily_demand.count()
+    manifest = {r.table_name: r.row_count for r in pipe.warehouse_export().collect()}
+    assert {n: manifest[n] for n in counts} == counts and set(manifest) == {*counts, *pipeline.RESULT_TABLES}
+
+
+def test_a_failing_stage_stops_the_run(spark, sf0001, monkeypatch):
+    def fail(self):
+        raise pipeline.DataTestFailure("made up for the test")
+
+    monkeypatch.setattr(pipeline.Pipeline, "weather_master_build", fail)
+    rows = pipeline.Pipeline(spark, sf0001, tempfile.mkdtemp(prefix="pipe-")).run(pipeline.STAGES[:4]).collect()
+    assert [r.status for r in rows] == ["succeeded", "failed", "skipped", "skipped"]
+    assert "made up for the test" in rows[1].error
+
+
+def test_text_survives_delimited_files(spark, tmp_path):
+    rows = [(" padded  ", 1), ('say "hi", he said', 2), ("two\nlines", 3), (None, 4), ("back\\slash", 5)]
+    df = spark.createDataFrame(rows, "s string, n int")
+    manifest = sinks.export_tables(spark, {"t": df, "absent": None}, str(tmp_path)).collect()
+    assert [tuple(r) for r in manifest] == [("t", "csv", 5)]
+    assert sorted(map(tuple, read_csv(spark, f"{tmp_path}/t", df.schema).collect()), key=lambda r: r[1]) == rows
+
+
+def test_a_write_replaces_all_partitions(spark, tmp_path):
+    df = spark.createDataFrame([(1, 1), (2, 2)], "v int, day int")
+    sinks.write_table(df, str(tmp_path / "t"), partition_by=("day",))
+    sinks.write_table(df.where("day = 2"), str(tmp_path / "t"), partition_by=("day",))
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "t")).collect()] == [(2, 2)]
 
 
 def test_stream_ingest_day_emptied_by_an_earlier_delivery(spark):

@@ -245,6 +245,8 @@ DEPENDENCIES = {
     "weather_master_build": [],
     "session_batch_clean": ["station_master_build"],
     "warehouse_build": ["station_master_build", "weather_master_build", "session_batch_clean"],
+    "warehouse_export": ["station_master_build", "weather_master_build", "session_batch_clean", "warehouse_build",
+                         "warehouse_test_run"],
 }
 
 
