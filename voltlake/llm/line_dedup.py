@@ -5,6 +5,7 @@ Of each window of neighbouring lines, the line with the smallest hash is its fin
 window shares a fingerprint with its first occurrence, and most lines needn't be compared.
 Positions are joined on fingerprints; where one occurs more than once, the match is
 extended over the lines before and after it, and runs that also stand earlier are deleted.
+A line that very many documents share is spread over several tasks.
 
 The beginning and the end of a document count as lines here.  So one line that many
 documents begin or end with, such as a header or a licence, is a repeated run as well.
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from voltlake.llm.batches import slices
+from voltlake.operators.joins import salted_join
 from voltlake.session import cut_lineage
 
 #: Stands for the beginning and the end of a document.  It is the largest hash, so it is never a fingerprint.
@@ -69,7 +71,7 @@ def repeated_runs(docs: DataFrame, run: int) -> DataFrame:
     marks = docs.select("doc_id", "text_hash", "text").mapInArrow(_fingerprints(run), _MARKS)
     marks = cut_lineage(marks.withColumn("fingerprint", F.col("around")[run - 1]))
     shared = marks.groupBy("fingerprint").agg(F.count("*").alias("times")).where("times > 1")
-    met = marks.join(shared, "fingerprint")
+    met = salted_join(marks, shared, "fingerprint", "inner", salt_by=["doc_id", "at"])
     windows = F.transform(F.sequence(F.lit(0), F.lit(run - 1)), lambda i: F.struct(
         (F.col("at") + i - run + 1).alias("start"), F.slice("around", i + 1, run).alias("lines")))
     extended = met.select("doc_id", "text_hash", F.explode(windows).alias("window")).where(
@@ -77,7 +79,8 @@ def repeated_runs(docs: DataFrame, run: int) -> DataFrame:
     extended = extended.select(F.struct("doc_id", "text_hash", "window.start").alias("place"),
                                F.xxhash64("window.lines").alias("lines"))
     first = extended.groupBy("lines").agg(F.min("place").alias("first"))
-    return extended.join(first, "lines").where(~F.col("place").eqNullSafe(F.col("first"))).select("place.*").distinct()
+    matched = salted_join(extended, first, "lines", "inner", salt_by=["place"])
+    return matched.where(~F.col("place").eqNullSafe(F.col("first"))).select("place.*").distinct()
 
 
 def remove_repeated_lines(docs: DataFrame, run: int = 2) -> DataFrame:
