@@ -81,7 +81,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents").select("doc_id", "text").withColumn(
         "held_out", ngrams.in_fold(F.col("doc_id"), 4, 2))
     labels = table(spark, root, "labels").select("doc_id", "quality").distinct()
-    model = quality.fit(docs.where("not held_out").join(labels, "doc_id"))
+    # Labels grow with the documents, so they are joined by a shuffle at every size.
+    model = quality.fit(docs.where("not held_out").join(labels.hint("merge"), "doc_id"))
     return quality.add_scores(docs, model).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
