@@ -42,7 +42,7 @@ def test_language_of_documents_it_never_saw(spark, folder):
 
 
 #: Texts made up for the test.
-ODD = [(1, None), (2, ""), (3, " 12 .. !?"), (4, "x" * 200_000), (None, "the and the"), (4, "twice")]
+ODD = [(1, None), (2, ""), (3, " 12 ½ ² .. !?"), (4, "x" * 200_000), (None, "the and the"), (4, "twice")]
 
 
 def test_odd_texts_get_defined_results(spark):

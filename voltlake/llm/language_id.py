@@ -8,10 +8,10 @@ scores into honest probabilities.
 """
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
+import regex
 from pyspark.sql import DataFrame
 
 from voltlake.llm import ngrams
@@ -23,7 +23,7 @@ SAMPLE = 5_000
 RATE, DELAY, ABSOLUTE, SQUARED = 0.5, 1.0, 0.02, 0.02
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def _lower(text: str | None) -> str:
