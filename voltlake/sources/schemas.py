@@ -91,10 +91,3 @@ WEATHER_RESPONSE = StructType([
         StructField("precipitation_sum", ArrayType(DoubleType())),
     ])),
 ])
-
-# Clean station list (the output of the station build).
-CLEAN_STATIONS = _schema(
-    ("station_id", StringType()), ("station_name", StringType()), ("city_key", StringType()),
-    ("operator", StringType()), ("latitude", DecimalType(9, 5)), ("longitude", DecimalType(9, 5)),
-    ("num_connectors", IntegerType()), ("connector_type", StringType()), ("power_kw", IntegerType()),
-    ("data_source", StringType()))
