@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from voltlake.llm.batches import with_text_columns
 from voltlake.llm.components import components
+from voltlake.operators.joins import salted_join
 from voltlake.session import cut_lineage
 
 #: The seed of the shingles' hashes.
@@ -115,7 +116,8 @@ def _grouped(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
     prints = cut_lineage(add_fingerprints(keyed, shingle).select("doc_id", "text_hash", "fingerprint"))
     classes = prints.select("fingerprint").distinct()
     linked = components(close_links(classes, distance)).select(F.col("node").alias("fingerprint"), "component")
-    return prints.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    named = salted_join(prints, linked, "fingerprint", "left", salt_by=["doc_id", "text_hash"])  # copies share one
+    return named.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
@@ -128,7 +130,8 @@ def near_duplicates(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
     """
     grouped = _grouped(docs, shingle, distance)
     firsts = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(firsts, "component").select("doc_id", "fingerprint", "component_id")
+    return salted_join(grouped, firsts, "component", "left", salt_by=["doc_id", "text_hash"]).select(
+        "doc_id", "fingerprint", "component_id")
 
 
 def keep_first(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
