@@ -5,7 +5,7 @@ import pytest
 from voltlake.llm.line_dedup import remove_repeated_lines
 
 
-def brute_force(rows, run):
+def brute_force(rows, run, alone=50):
     """Ids are distinct here."""
     seen, found = set(), {}
     for doc_id, text in sorted(rows, key=lambda r: r[0] if r[0] is not None else -1):
@@ -22,6 +22,11 @@ def brute_force(rows, run):
             if window in seen:
                 gone.update(range(i - 1, i - 1 + run))
             seen.add(window)
+        for i, group in enumerate(groups):
+            if len(group[0].split()) >= alone:
+                if keys[i + 1] in seen:
+                    gone.add(i)
+                seen.add(keys[i + 1])
         gone &= set(range(len(groups)))
         left = "\n".join([*head, *(line for i, g in enumerate(groups) if i not in gone for line in g)])
         found[doc_id] = (None if text is None else left, len(groups), len(gone))
@@ -51,3 +56,22 @@ def test_repeated_rows_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a\nb"), (1, "a\nb"), (2, "a\nb\nc")], "doc_id long, text string")
     assert sorted((r.doc_id, r.text) for r in remove_repeated_lines(docs).collect()) == [(1, "a\nb"), (1, "a\nb"), (2, "c")]
     assert remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_a_long_line_is_a_run_of_its_own(spark):
+    long, short = " ".join(f"w{i}" for i in range(50)), " ".join(f"w{i}" for i in range(49))
+    unspaced = "\u6587\u5b57" * 200
+    rows = [(i, f"before {i}\n{line}\nafter {i}") for i, line in enumerate([long, long, short, short, unspaced, unspaced])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for run in (2, 6):  # with both ends, the texts have five lines
+        found = {r.doc_id: r.text for r in remove_repeated_lines(docs, run).collect()}
+        assert found == {**dict(rows), 1: "before 1\nafter 1", 5: "before 5\nafter 5"}
+
+
+def test_long_and_short_lines_equal_brute_force(spark):
+    draw = random.Random(1)
+    lines = [" ".join(f"w{draw.randrange(9999)}" for _ in range(draw.choice([1, 3, 5, 8]))) for _ in range(60)]
+    rows = [(i, "\n".join(draw.choices([*lines, f"own {i}", ""], k=draw.randint(1, 8)))) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = remove_repeated_lines(docs, 2, alone=5)
+    assert {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in found.collect()} == brute_force(rows, 2, 5)

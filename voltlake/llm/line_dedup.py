@@ -9,6 +9,9 @@ A line that very many documents share is spread over several tasks.
 
 The beginning and the end of a document count as lines here.  So one line that many
 documents begin or end with, such as a header or a licence, is a repeated run as well.
+
+A long line, such as a paragraph, hardly recurs by chance.  It is a run of its own, whatever
+stands around it, and always a fingerprint.
 """
 from __future__ import annotations
 
@@ -28,6 +31,9 @@ from voltlake.session import cut_lineage
 #: Stands for the beginning and the end of a document.  It is the largest hash, so it is never a fingerprint.
 EDGE = 2**63 - 1
 
+#: Hashes of short lines start here and those of long lines end here, so that windows choose long lines first.
+SHORT = 2**61
+
 _MARKS = "doc_id bigint, text_hash int, at int, around array<bigint>"
 
 
@@ -36,7 +42,13 @@ def _owners(lines: list[str]) -> np.ndarray:
     return np.cumsum([bool(line.strip()) for line in lines], dtype=np.int64) - 1
 
 
-def _fingerprints(run: int):
+def _line_hash(line: str, alone: int) -> int:
+    """A hash below ``SHORT`` for a line of ``alone`` words; without spaces, eight characters count as a word."""
+    long = len(line) >= 8 * alone or len(line) >= 2 * alone - 1 and len(line.split()) >= alone
+    return (xxhash.xxh3_64_intdigest(line) >> 3) + (0 if long else SHORT)
+
+
+def _fingerprints(run: int, alone: int):
     """Finds the fingerprint lines of each text, each with the ``run`` - 1 lines before and after it."""
     def find(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -45,12 +57,13 @@ def _fingerprints(run: int):
                 rows = []
                 for row, text in enumerate(part.column("text").to_pylist()):
                     visible = [line for line in map(str.strip, (text or "").split("\n")) if line]
-                    # one bit less than the hash has, so that no line looks like an edge
-                    lines = np.array([EDGE, *(xxhash.xxh3_64_intdigest(v) >> 2 for v in visible), EDGE], np.int64)
-                    if not visible or len(lines) < run:
+                    if not visible:
                         continue
-                    windows = np.lib.stride_tricks.sliding_window_view(lines, run)
-                    chosen = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+                    lines = np.array([EDGE, *(_line_hash(v, alone) for v in visible), EDGE], np.int64)
+                    chosen = np.flatnonzero(lines < SHORT)
+                    if len(lines) >= run:
+                        windows = np.lib.stride_tricks.sliding_window_view(lines, run)
+                        chosen = np.union1d(chosen, windows.argmin(axis=1) + np.arange(len(windows)))
                     padded = np.concatenate([np.full(run - 1, -1), lines, np.full(run - 1, -1)])
                     around.append(np.lib.stride_tricks.sliding_window_view(padded, 2 * run - 1)[chosen])
                     found.append(chosen)
@@ -66,27 +79,33 @@ def _fingerprints(run: int):
     return find
 
 
-def repeated_runs(docs: DataFrame, run: int) -> DataFrame:
-    """``doc_id``, ``text_hash`` and ``start`` of each window of ``run`` lines that also starts earlier."""
-    marks = docs.select("doc_id", "text_hash", "text").mapInArrow(_fingerprints(run), _MARKS)
+def repeated_runs(docs: DataFrame, run: int, alone: int) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``start`` and ``size`` of each run of lines that also starts earlier.
+
+    A run has ``run`` lines, or is one line of at least ``alone`` words.
+    """
+    marks = docs.select("doc_id", "text_hash", "text").mapInArrow(_fingerprints(run, alone), _MARKS)
     marks = cut_lineage(marks.withColumn("fingerprint", F.col("around")[run - 1]))
     shared = marks.groupBy("fingerprint").agg(F.count("*").alias("times")).where("times > 1")
     met = salted_join(marks, shared, "fingerprint", "inner", salt_by=["doc_id", "at"])
     windows = F.transform(F.sequence(F.lit(0), F.lit(run - 1)), lambda i: F.struct(
         (F.col("at") + i - run + 1).alias("start"), F.slice("around", i + 1, run).alias("lines")))
+    single = F.array(F.struct(F.col("at").alias("start"), F.array("fingerprint").alias("lines")))
+    windows = F.when(F.col("fingerprint") < SHORT, F.concat(windows, single)).otherwise(windows)
     extended = met.select("doc_id", "text_hash", F.explode(windows).alias("window")).where(
         "not exists(window.lines, line -> line is null)")
     extended = extended.select(F.struct("doc_id", "text_hash", "window.start").alias("place"),
-                               F.xxhash64("window.lines").alias("lines"))
+                               F.size("window.lines").alias("size"), F.xxhash64("window.lines").alias("lines"))
     first = extended.groupBy("lines").agg(F.min("place").alias("first"))
     matched = salted_join(extended, first, "lines", "inner", salt_by=["place"])
-    return matched.where(~F.col("place").eqNullSafe(F.col("first"))).select("place.*").distinct()
+    return matched.where(~F.col("place").eqNullSafe(F.col("first"))).select("place.*", "size").distinct()
 
 
-def remove_repeated_lines(docs: DataFrame, run: int = 2) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, run: int = 2, alone: int = 50) -> DataFrame:
     """Deletes each line covered by ``run`` successive lines that also occur earlier in the corpus.
 
-    Earlier is a smaller ``doc_id``, or an earlier line of the same document; runs are judged
+    A line of at least ``alone`` words, or of eight times as many characters, is deleted
+    wherever it occurs again.  Earlier is a smaller ``doc_id``, or an earlier line of the same document; runs are judged
     on the input.  Lines are compared without outer white space.  A blank line is none: it
     stays or goes with the line before it.  The ends of a document count as lines.
 
@@ -103,27 +122,27 @@ def remove_repeated_lines(docs: DataFrame, run: int = 2) -> DataFrame:
     keyed = docs.select(*[f"`{f.name}`" for f in kept]).select(F.struct("*").alias("row"))
     keyed = keyed.select("row", F.col("row.doc_id").alias("doc_id"), F.col("row.text").alias("text"),
                          F.hash("row.text").alias("text_hash"))
-    runs = repeated_runs(keyed, run).groupBy("doc_id", "text_hash").agg(
-        F.collect_list("start").alias("starts"))  # no more than a text has lines
-    runs = runs.select(F.col("doc_id").alias("in_id"), F.col("text_hash").alias("in_hash"), "starts")
+    runs = repeated_runs(keyed, run, alone).groupBy("doc_id", "text_hash").agg(
+        F.collect_list(F.array("start", "size")).alias("runs"))  # no more than twice as many as a text has lines
+    runs = runs.select(F.col("doc_id").alias("in_id"), F.col("text_hash").alias("in_hash"), "runs")
     marked = keyed.join(runs, F.col("doc_id").eqNullSafe(F.col("in_id")) & (F.col("text_hash") == F.col("in_hash")),
-                        "left").select("row.*", "starts")
-    marked = marked.toDF(*[f"c{i}" for i in range(len(kept))], "starts")
+                        "left").select("row.*", "runs")
+    marked = marked.toDF(*[f"c{i}" for i in range(len(kept))], "runs")
     place = [f.name for f in kept].index("text")
 
     def cut(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, f"c{place}"):
                 texts, sizes, removed = [], [], []
-                for text, starts in zip(part.column(f"c{place}").to_pylist(), part.column("starts").to_pylist()):
+                for text, runs in zip(part.column(f"c{place}").to_pylist(), part.column("runs").to_pylist()):
                     lines = (text or "").split("\n")
                     owners = _owners(lines)
                     gone = np.zeros(owners[-1] + 3, bool)  # with both ends
-                    for start in starts or ():
-                        gone[start:start + run] = True
+                    for start, size in runs or ():
+                        gone[start:start + size] = True
                     gone[0] = False
                     texts.append("\n".join([line for line, out in zip(lines, gone[owners + 1]) if not out])
-                                 if starts else text)
+                                 if runs else text)
                     sizes.append(int(owners[-1]) + 1)
                     removed.append(int(gone[1:-1].sum()))
                 columns = [pa.array(texts, pa.string()) if i == place else part.column(i) for i in range(len(kept))]
