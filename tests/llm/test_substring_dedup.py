@@ -58,3 +58,10 @@ def test_a_repeated_row_is_the_same_document(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string"), 20).count() == 0
+
+
+def test_windows_that_share_a_half_and_part_of_their_hash_differ(spark):
+    common = " ".join(f"w{i}" for i in range(18))
+    rows = [(1, f"a35 b1318 {common}"), (2, f"a496 b1517 {common}")]  # the last 40 bits of their hashes are equal
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 20)
+    assert sorted((r.doc_id, r.n_removed) for r in found.collect()) == [(1, 0), (2, 0)]

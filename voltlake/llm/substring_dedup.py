@@ -8,8 +8,9 @@ doubling ends there.
 Comparing all half windows would move the whole corpus once for every level.  A full
 window is therefore represented by the half window in it that has the smallest hash.
 Equal windows choose equal halves, so nothing is missed, and neighbouring windows mostly
-share their choice, so few halves need to be compared.  Each carries short hashes of the
-full windows that chose it, which decide once it turns out to be repeated.
+share their choice, so few halves need to be compared.  Each carries the hashes of the
+full windows that chose it, which decide once it turns out to be repeated.  Millions of
+different windows can share one half, so these hashes alone must tell them apart.
 """
 from __future__ import annotations
 
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 
 from voltlake.llm.batches import slices
 
-#: Bits of a half window's hash, and bytes of a full window's hash, which only tells apart windows that share the half.
-HALF_BITS, SHORT = 48, 5
+#: Bits of a half window's hash, and bytes of a full window's hash.
+HALF_BITS, FULL_BYTES = 48, 8
 #: Texts whose repeats among themselves are settled before anything is shuffled hold about this many bytes.
 TOGETHER = 4_000_000
 
@@ -113,11 +114,11 @@ def _half_windows(window: int):
                 # Those rows needn't meet others with their half window, so they are spread evenly.
                 spread = _mix(same, first.astype(np.uint64) + ids.astype(np.uint64))
                 half_hash = np.where(known, spread, halves[own[new]]) >> np.uint64(64 - HALF_BITS)
-                sizes_of = np.where(known, 4, count * SHORT)
+                sizes_of = np.where(known, 4, count * FULL_BYTES)
                 offsets = np.concatenate([[0], np.cumsum(sizes_of)]).astype(np.int32)
                 data, settled = np.empty(offsets[-1], np.uint8), np.repeat(known, sizes_of)
                 data[settled] = count[known].astype("<u4").view(np.uint8)
-                data[~settled] = full[starts][~np.repeat(known, count)].view(np.uint8).reshape(-1, 8)[:, :SHORT].ravel()
+                data[~settled] = full[starts][~np.repeat(known, count)].view(np.uint8)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(half_hash.astype(np.int64)), _nullable(ids),
                      pa.array(text_hash.astype(np.int64) << 32 | first),
@@ -145,7 +146,7 @@ def _repeated_spans(window: int):
             text_hash, start = (place >> 32).astype(np.int32), (place & 0xFFFFFFFF).astype(np.int32)
             ids, hashes = _ids(batch.column("doc_id")), batch.column("hashes")
             sizes = pc.binary_length(hashes).to_numpy()
-            known, windows = sizes == 4, sizes // SHORT
+            known, windows = sizes == 4, sizes // FULL_BYTES
             windows[known] = np.frombuffer(b"".join(hashes.filter(pa.array(known)).to_pylist()), "<u4")
             many = np.concatenate([[False], half[1:] == half[:-1]])
             many[:-1] |= many[1:]
@@ -161,10 +162,8 @@ def _repeated_spans(window: int):
             if not len(row):
                 continue
             taken = hashes.filter(pa.array(many & ~known))
-            data = np.frombuffer(b"".join(taken.to_pylist()), np.uint8).reshape(-1, SHORT)
-            short = np.zeros((len(data), 8), np.uint8)
-            short[:, :SHORT] = data
-            now = [half[row], short.view(np.uint64).ravel(), ids[row], text_hash[row], place]
+            full = np.frombuffer(b"".join(taken.to_pylist()), np.uint64)
+            now = [half[row], full, ids[row], text_hash[row], place]
             carried = len(held[0])
             now = [np.concatenate([a, b]) for a, b in zip(held, now)]
             key = _mix(now[0].view(np.uint64), now[1])
