@@ -37,9 +37,11 @@ def corpus(seed):
     return rows
 
 
-@pytest.mark.parametrize("window,together", [(20, 16_000_000), (20, 3_000), (7, 1), (2, 16_000_000)])
-def test_equals_brute_force(spark, monkeypatch, window, together):
+@pytest.mark.parametrize("window,together,seen", [
+    (20, 16_000_000, 1 / 16), (20, 3_000, 1 / 16), (7, 1, 1 / 16), (2, 16_000_000, 1 / 16), (20, 3_000, 0.5), (7, 3_000, 1.0)])
+def test_equals_brute_force(spark, monkeypatch, window, together, seen):
     monkeypatch.setattr(substring_dedup, "TOGETHER", together)
+    monkeypatch.setattr(substring_dedup, "SEEN", seen)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     try:
         rows = corpus(window)
@@ -65,3 +67,12 @@ def test_windows_that_share_a_half_and_part_of_their_hash_differ(spark):
     rows = [(1, f"a35 b1318 {common}"), (2, f"a496 b1517 {common}")]  # the last 40 bits of their hashes are equal
     found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 20)
     assert sorted((r.doc_id, r.n_removed) for r in found.collect()) == [(1, 0), (2, 0)]
+
+
+def test_a_passage_amid_different_texts_is_spread(spark):
+    passage = " ".join(f"p{i}" for i in range(60))
+    texts = [(i, " ".join([*(f"a{i}-{j}" for j in range(20)), passage, *(f"b{i}-{j}" for j in range(20))])) for i in range(2000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").selectExpr("*", "hash(text) text_hash")
+    rows = substring_dedup.half_windows(docs, 20).groupBy("half").count()
+    assert rows.agg({"count": "max"}).first()[0] < 100
+    assert {r.n_removed for r in remove_repeats(docs, 20).where("doc_id > 0").collect()} == {60}

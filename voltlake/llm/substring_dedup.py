@@ -11,6 +11,9 @@ Equal windows choose equal halves, so nothing is missed, and neighbouring window
 share their choice, so few halves need to be compared.  Each carries the hashes of the
 full windows that chose it, which decide once it turns out to be repeated.  Millions of
 different windows can share one half, so these hashes alone must tell them apart.
+
+All rows of a half window meet in one task.  Where a half is that common, its full windows
+are rows of their own and meet by their own hashes instead, in many tasks.
 """
 from __future__ import annotations
 
@@ -24,11 +27,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.llm.batches import slices
+from voltlake.operators.joins import hot_keys
 
 #: Bits of a half window's hash, and bytes of a full window's hash.
 HALF_BITS, FULL_BYTES = 48, 8
 #: Texts whose repeats among themselves are settled before anything is shuffled hold about this many bytes.
 TOGETHER = 4_000_000
+#: A half window is common with more than this share of the rows, as seen in this part of the documents.  Results don't
+#: depend on it, only how evenly the work is spread.
+COMMON, SEEN = 1e-4, 1 / 16
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 #: ``place`` is a text's hash and a word's number in it.  ``hashes`` holds one hash for each full window that chose the
@@ -72,8 +79,29 @@ def _later(key: np.ndarray, place: tuple[np.ndarray, ...]) -> np.ndarray:
     return np.logical_or.reduce([p != p[first][group] for p in place])
 
 
-def _half_windows(window: int):
-    """Finds the half windows that stand for the full windows of each text."""
+def _earlier_first(key: np.ndarray, ids: np.ndarray, text_hash: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """``_later`` for rows in any order."""
+    order, later = np.lexsort((start, text_hash, ids)), np.empty(len(key), bool)
+    later[order] = _later(key[order], (ids[order], text_hash[order], start[order]))
+    return later
+
+
+def _rows(half, ids, text_hash, start, count, known, full) -> pa.RecordBatch:
+    """Half windows with ``count`` full windows each; ``full`` has the hashes for those that aren't known."""
+    sizes = np.where(known, 4, count * FULL_BYTES)
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    data, settled = np.empty(offsets[-1], np.uint8), np.repeat(known, sizes)
+    data[settled] = count[known].astype("<u4").view(np.uint8)
+    data[~settled] = full.view(np.uint8)
+    return pa.RecordBatch.from_arrays(
+        [pa.array((half >> np.uint64(64 - HALF_BITS)).astype(np.int64)), _nullable(ids),
+         pa.array(text_hash.astype(np.int64) << 32 | start),
+         pa.Array.from_buffers(pa.binary(), len(half), [None, pa.py_buffer(offsets), pa.py_buffer(data)])],
+        names=["half", "doc_id", "place", "hashes"])
+
+
+def _half_windows(window: int, common: np.ndarray):
+    """Finds the half windows that stand for the full windows of each text, or the full windows of ``common`` halves."""
     half = (window + 1) // 2
     inside = window - half + 1  # half windows in a full one
 
@@ -107,23 +135,23 @@ def _half_windows(window: int):
                 # What stands here before with the same windows is repeated, whatever other texts hold.
                 order_free = np.add.reduceat(full[starts] * (full[starts] | np.uint64(1)), new)
                 same = _mix(halves[own[new]], order_free)
-                order = np.lexsort((first, text_hash, ids))
-                known = np.empty(len(new), bool)
-                known[order] = _later(same[order], (ids[order], text_hash[order], first[order]))
+                known = _earlier_first(same, ids, text_hash, first)
 
                 # Those rows needn't meet others with their half window, so they are spread evenly.
                 spread = _mix(same, first.astype(np.uint64) + ids.astype(np.uint64))
-                half_hash = np.where(known, spread, halves[own[new]]) >> np.uint64(64 - HALF_BITS)
-                sizes_of = np.where(known, 4, count * FULL_BYTES)
-                offsets = np.concatenate([[0], np.cumsum(sizes_of)]).astype(np.int32)
-                data, settled = np.empty(offsets[-1], np.uint8), np.repeat(known, sizes_of)
-                data[settled] = count[known].astype("<u4").view(np.uint8)
-                data[~settled] = full[starts][~np.repeat(known, count)].view(np.uint8)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(half_hash.astype(np.int64)), _nullable(ids),
-                     pa.array(text_hash.astype(np.int64) << 32 | first),
-                     pa.Array.from_buffers(pa.binary(), len(new), [None, pa.py_buffer(offsets), pa.py_buffer(data)])],
-                    names=["half", "doc_id", "place", "hashes"])
+                half_hash = np.where(known, spread, halves[own[new]])
+                alone = ~known & np.isin(half_hash >> np.uint64(64 - HALF_BITS), common)
+                row, whole = np.repeat(np.arange(len(new)), count), full[starts]
+                yield _rows(*(c[~alone] for c in (half_hash, ids, text_hash, first, count, known)),
+                            whole[~(known | alone)[row]])
+                if alone.any():
+                    start = first[row] + np.arange(len(row)) - (np.cumsum(count) - count)[row]
+                    row, start, whole = (c[alone[row]] for c in (row, start, whole))
+                    ids, text_hash = ids[row], text_hash[row]
+                    known = _earlier_first(whole, ids, text_hash, start)
+                    spread = _mix(whole, start.astype(np.uint64) + ids.astype(np.uint64))
+                    yield _rows(np.where(known, spread, whole), ids, text_hash, start, np.ones(len(row), np.int64),
+                                known, whole[~known])
 
     return find
 
@@ -177,10 +205,17 @@ def _repeated_spans(window: int):
     return find
 
 
+def half_windows(docs: DataFrame, window: int) -> DataFrame:
+    """The rows that are compared: those that may hold equal windows have the same ``half``."""
+    docs = docs.select("doc_id", "text_hash", "text")
+    seen = docs.sample(SEEN, seed=0).mapInArrow(_half_windows(window, np.empty(0, np.uint64)), _HALVES)
+    common = [r.half for r in hot_keys(seen, "half", COMMON).collect()]  # at most 1 / COMMON numbers
+    return docs.mapInArrow(_half_windows(window, np.array(common, np.uint64)), _HALVES)
+
+
 def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     """``doc_id``, ``text_hash``, ``start`` and ``stop`` of word runs covered by windows that also start earlier."""
-    halves = docs.select("doc_id", "text_hash", "text").mapInArrow(_half_windows(window), _HALVES)
-    return (halves.repartition("half").sortWithinPartitions("half", "doc_id", "place")
+    return (half_windows(docs, window).repartition("half").sortWithinPartitions("half", "doc_id", "place")
             .mapInArrow(_repeated_spans(window), _SPANS))
 
 
