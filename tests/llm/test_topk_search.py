@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from voltlake.llm import topk_search
@@ -35,3 +36,17 @@ def test_equals_brute_force_on_odd_rows(spark, monkeypatch):
 def test_empty_table(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert top_k(table, F.col("vec_id") % 5 == 0, k=10).count() == 0
+
+
+def test_large_components_count(spark):
+    rows = [(0, [2.5e6, 1.0], "x"), (1, [-2.5e6, 0.0], "x"), (2, [3.0, 1e9], "x"), (3, [1.0, 2.0], "x"), (5, [0.5, -3.0], "x")]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, score string")
+    for k in (2, 10):
+        assert sorted(map(tuple, top_k(table, F.col("vec_id") % 5 == 0, k).collect())) == brute_force(rows, k)
+
+
+def test_scores_beyond_64_bits_are_an_error(spark):
+    for large in (1e8, 1e30):
+        table = spark.createDataFrame([(0, [large]), (1, [large])], "vec_id long, embedding array<float>")
+        with pytest.raises(Exception, match="64 bits"):
+            top_k(table, F.col("vec_id") % 5 == 0, k=1).collect()

@@ -31,35 +31,50 @@ _FOUND = "query_id bigint, query_copy int, vec_id bigint, copy int, score bigint
 
 
 def whole_vectors(vectors: DataFrame, scale: int) -> DataFrame:
-    """``vec_id``, ``copy`` and ``parts``: floor(scale * x) of each component, as packed 32-bit integers.
+    """``vec_id``, ``copy``, ``size`` and ``parts``: floor(scale * x) of each of ``size`` components, as packed integers.
 
-    Vectors that are null or empty, or hold a null, a non-finite value or one that leaves
-    32 bits, are left out.  ``copy`` numbers the rows that share an id.
+    They have 32 bits, or 64 in a vector that needs them; larger ones are an error.  Vectors
+    that are null or empty, or hold a null or a non-finite value, are left out.  ``copy``
+    numbers the rows that share an id.
     """
     def pack(batches):
         for batch in batches:
-            kept, parts = [], []
+            kept, sizes, parts = [], [], []
             for row, vector in enumerate(batch.column("embedding")):
                 if vector.is_valid and len(vector) and not vector.values.null_count:
-                    scaled = np.floor(scale * vector.values.to_numpy(zero_copy_only=False).astype(np.float64))
-                    if (np.abs(scaled) < 2**31).all():
+                    values = vector.values.to_numpy(zero_copy_only=False).astype(np.float64)
+                    if np.isfinite(values).all():
+                        scaled = np.floor(scale * values)
+                        largest = np.abs(scaled).max()
+                        if largest >= 2**63:
+                            raise OverflowError(f"vector {batch.column('vec_id')[row]} has a component beyond 64 bits")
                         kept.append(row)
-                        parts.append(scaled.astype(np.int32).tobytes())
+                        sizes.append(len(values))
+                        parts.append(scaled.astype(np.int32 if largest < 2**31 else np.int64).tobytes())
             ids = batch.column("vec_id").take(pa.array(kept, pa.int64()))
-            yield pa.RecordBatch.from_arrays([ids.cast(pa.int64()), pa.array(parts, pa.binary())], ["vec_id", "parts"])
+            yield pa.RecordBatch.from_arrays(
+                [ids.cast(pa.int64()), pa.array(sizes, pa.int32()), pa.array(parts, pa.binary())], ["vec_id", "size", "parts"])
 
     copies = Window.partitionBy("vec_id").orderBy("parts")
-    packed = vectors.select("vec_id", "embedding").mapInArrow(pack, "vec_id bigint, parts binary")
+    packed = vectors.select("vec_id", "embedding").mapInArrow(pack, "vec_id bigint, size int, parts binary")
     return packed.where("vec_id is not null").withColumn("copy", F.row_number().over(copies))
 
 
 def _matrix(parts: pa.ChunkedArray, size: int) -> np.ndarray:
-    return np.frombuffer(b"".join(parts.to_pylist()), np.int32).reshape(-1, size)
-
-
-def _partial_scores(queries: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
-    """Each slice's inner products, in numbers wide enough to be exact."""
-    largest = np.abs(queries, dtype=np.int64).max() * np.abs(rows, dtype=np.int64).max() * rows.shape[1]
+    packed = parts.to_pylist()
+    if all(len(p) == 4 * size for p in packed):
+        return np.frombuffer(b"".join(packed), np.int32).reshape(-1, size)
+    return np.array([np.frombuffer(p, np.int32 if len(p) == 4 * size else np.int64) for p in packed], np.int64)
+
+
+def _partial_scores(queries: np.ndarray, rows: np.ndarray, wanted: np.ndarray) -> list[np.ndarray]:
+    """Each slice's inner products, in numbers wide enough to be exact for the ``wanted`` pairs."""
+    sizes = [np.abs(m, dtype=np.int64) for m in (queries, rows)]
+    largest = int(sizes[0].max()) * int(sizes[1].max()) * rows.shape[1]
+    if largest >= 2**63:
+        sums = sizes[0].astype(np.float64) @ sizes[1].astype(np.float64).T
+        if sums[wanted].max(initial=0) >= 2**63 * (1 - 1e-9):
+            raise OverflowError("the components are so large that inner products leave 64 bits")
     exact = np.float64 if largest < 2**53 else np.int64
     cuts = np.array_split(np.arange(rows.shape[1]), min(SLICES, rows.shape[1]))
     return [queries[:, c].astype(exact) @ rows[:, c].astype(exact).T for c in cuts]
@@ -76,18 +91,18 @@ def _search_blocks(k: int, with_cutoff: bool):
     def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
         found = [[], [], [], [], []]
         if queries.num_rows and rows.num_rows:
-            size = len(rows["parts"][0].as_py()) // 4
+            size = rows["size"][0].as_py()
             matrix, ids, copies = _matrix(rows["parts"], size), rows["vec_id"].to_numpy(), rows["copy"].to_numpy()
             for start in range(0, queries.num_rows, AT_ONCE):
                 part = queries.slice(start, AT_ONCE)
                 own, own_copy = part["query_id"].to_numpy(), part["query_copy"].to_numpy()
-                partial = _partial_scores(_matrix(part["query_parts"], size), matrix)
                 other = (own[:, None] != ids) | (own_copy[:, None] != copies)
+                partial = _partial_scores(_matrix(part["query_parts"], size), matrix, other)
                 enough = np.zeros(other.shape, bool)
                 if with_cutoff:
-                    cutoff = part["cutoff"].to_numpy()[:, None]
+                    share = -(-part["cutoff"].to_numpy()[:, None] // len(partial))  # rounded up
                     for scores in partial:
-                        enough |= scores * len(partial) >= cutoff
+                        enough |= scores >= share
                 else:
                     for scores in partial:  # one more, as the query itself may be listed
                         np.put_along_axis(enough, _best(scores, k + 1), True, axis=1)
@@ -118,8 +133,9 @@ def top_k(vectors: DataFrame, is_query, k: int, scale: int = 1024) -> DataFrame:
     smaller ``vec_id``.  A query with fewer than k candidates gets all of them.  Rows
     without an id and vectors that ``whole_vectors`` leaves out take no part; vectors are
     compared with those of their own length.  Rows that share an id are rows of their own.
+    Components too large for 64-bit scores raise an ``OverflowError``.
     """
-    rows = cut_lineage(whole_vectors(vectors, scale).withColumn("size", F.length("parts")))
+    rows = cut_lineage(whole_vectors(vectors, scale))
     queries = rows.where(is_query).select(
         F.col("vec_id").alias("query_id"), F.col("copy").alias("query_copy"), F.col("parts").alias("query_parts"),
         F.col("size").alias("query_size"))
@@ -143,7 +159,7 @@ def top_k(vectors: DataFrame, is_query, k: int, scale: int = 1024) -> DataFrame:
     best = Window.partitionBy("query_id", "query_copy").orderBy(F.desc("score"), "vec_id", "copy")
     listed = search(queries, False).withColumn("rank", F.row_number().over(best)).where(F.col("rank") == k)
     cutoffs = listed.select("query_id", "query_copy", F.col("score").alias("cutoff"))
-    lowest = F.lit(-2**62).cast("long")  # with fewer than k candidates, all of them are wanted
+    lowest = F.lit(1 - 2**63).cast("long")  # with fewer than k candidates, all of them are wanted
     asked = queries.join(cutoffs, ["query_id", "query_copy"], "left").withColumn("cutoff", F.coalesce("cutoff", lowest))
     return (search(asked, True).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
