@@ -2,6 +2,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,11 @@ from voltlake.llm import (
     decontamination,
     language_id,
     line_dedup,
+    merkle,
     ngrams,
+    packing,
     quality,
+    resampling,
     simhash,
     substring_dedup,
     token_counts,
@@ -106,3 +110,32 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents").select("doc_id", "text")
     found = decontamination.add_passages(docs, table(spark, root, "benchmark"))
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.item_id", "leak.edits")
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Proves for each document that it belongs to the dataset, and that a change of letter case would show.
+
+    Every third document, by the checksum of its id, is tested with its text in lower case.
+    """
+    docs = table(spark, root, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaf = merkle.row_digest(*fields, F.col("text"))
+    found = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, merkle.row_digest(*fields, lower))
+    leaves = docs.select("doc_id", "lang", leaf.alias("leaf"), found.alias("changed_leaf"))
+    proven = merkle.add_witnesses(leaves, "leaf", "lang", ["doc_id"]).withColumn(
+        "folded_root", merkle.fold(F.coalesce("changed_leaf", "leaf"), "witness"))
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.beside_path("witness"), 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences that mix all sources evenly."""
+    pieces = packing.pack(table(spark, root, "documents"), vocabulary(), end_id=1, length=2048)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Draws the tenth of the documents whose words are most like those of the benchmark, with some chance."""
+    drawn = resampling.resample(table(spark, root, "documents"), table(spark, root, "benchmark"), percent=10, longest=1)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
