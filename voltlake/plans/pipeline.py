@@ -25,6 +25,7 @@ from ..operators import checks, fixed_effects, forecasting, geo, regression, rep
 from ..session import cut_lineage, path_exists, scratch_path
 from ..sources import landing, sinks
 from ..streaming import ingest as stream_ingest
+from ..streaming.marts import MartRefresh
 from . import jobs
 from .star import Star
 
@@ -380,6 +381,16 @@ def session_incremental_ingest(spark: SparkSession, root: str, work_root: str |
     return stream_ingest.read_target(spark, f"{work}/sessions")
 
 
+def daily_mart_refresh(spark: SparkSession, root: str, work_root: str | None = None) -> DataFrame:
+    """Land the export by day, bring the marts up to date with what landed, return the station-day mart."""
+    work = work_root or scratch_path(spark, "daily-marts")
+    star = Star(spark, root)
+    landing.land_raw(star.raw.charge_sessions, f"{work}/landing")
+    refresh = MartRefresh(star, f"{work}/landing", f"{work}/marts")
+    refresh.run()
+    return refresh.station_utilization()
+
+
 def csv_scan(spark: SparkSession, root: str, work_root: str | None = None) -> DataFrame:
     """Round trip of the raw session export through headered CSV read with the declared schema.
 

@@ -10,12 +10,16 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: adaptive execution for runtime re-planning
 # (partition coalescing, size-checked broadcast conversion, skew splitting),
 # zone-less UTC wall-clock time and Arrow transfer for grouped pandas steps.
+# Streams keep their state on disk, and checkpoints go once nothing refers to them.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -14,6 +14,21 @@ from pyspark.sql import functions as F
 CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True,
                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+#: Rows that one task writes at most, on average.
+TASK_ROWS = 5_000_000
+
+
+def deal_by(df: DataFrame, column: str) -> DataFrame:
+    """Deals rows to tasks for writing them partitioned by ``column``.
+
+    Each value goes to one task, or to several once values have many rows.  Adaptive
+    execution would leave many small partitions to a single task, which writes file by file.
+    """
+    size = df.agg(F.count_distinct(column).alias("values"), F.count(F.lit(1)).alias("rows")).first()
+    pieces = 1 + size.rows // (TASK_ROWS * max(size["values"], 1))
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, size["values"] * pieces if pieces > 1 else 1)
+    return df.repartition(tasks, F.col(column), F.pmod(F.xxhash64(*df.columns), F.lit(pieces)))
+
 
 def write_table(df: DataFrame, path: str, partition_by=(), fmt: str = "parquet") -> None:
     """Replace the whole table at ``path``, optionally partitioned; partitions it no longer has go."""
