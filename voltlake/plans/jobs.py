@@ -13,8 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import normalize_label, parse_mixed_timestamp
-from ..operators import checks, cleaning, fixed_effects, forecasting, geo, measures, network, regression, reports
-from ..session import cut_lineage
+from ..operators import (
+    activity,
+    checks,
+    cleaning,
+    fixed_effects,
+    forecasting,
+    geo,
+    hubs,
+    matching,
+    measures,
+    network,
+    prices,
+    regression,
+    reliability,
+    reports,
+)
+from ..session import cut_lineage, scratch_path
 from .star import Star
 
 # --------------------------------------------------------------------------- cleaning
@@ -606,3 +621,45 @@ def expansion_map_layer(spark: SparkSession, root: str) -> DataFrame:
     """Flagged expansion sites with popup labels, and the centre of the map."""
     s = Star(spark, root)
     return geo.expansion_map_layer(cut_lineage(_summary(s)), s.raw.ev_cities)
+
+
+def connector_reliability(spark: SparkSession, root: str) -> DataFrame:
+    """Each station's longest silent spell, flagged if chance hardly explains it."""
+    s = Star(spark, root)
+    return reliability.connector_reliability(s.sessions, s.dim_station)
+
+
+def price_response(spark: SparkSession, root: str) -> DataFrame:
+    """Shift of each city's sessions between days of low and high wholesale prices, by weekday."""
+    s = Star(spark, root)
+    return prices.price_response(s.station_days, s.raw.ev_cities, s.raw.power_prices)
+
+
+def price_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Every session with the wholesale price last known on its day."""
+    s = Star(spark, root)
+    return prices.price_as_of(s.sessions, s.dim_station, s.raw.power_prices, hot_from=s.raw.charge_sessions.select("station_id"))
+
+
+def station_matching(spark: SparkSession, root: str) -> DataFrame:
+    """Charging sites in both the registry and the directory, and those in only one."""
+    s = Star(spark, root)
+    return matching.station_matching(s.raw.charge_points, s.raw.poi_pages, s.raw.ev_cities)
+
+
+def coverage_sites(spark: SparkSession, root: str) -> DataFrame:
+    """Hub sites per city that bring most charging demand within 3 km, best first."""
+    return hubs.coverage_sites(_summary(Star(spark, root)))
+
+
+def mergeable_station_counts(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Store a sketch of the active stations per city and day; return counts per month, quarter and year from them."""
+    s = Star(spark, root)
+    path = f"{out_root or scratch_path(spark, 'activity')}/station_sketches"
+    activity.daily_station_sketches(s.sessions, s.dim_station).write.mode("overwrite").parquet(path)
+    return activity.active_stations(spark.read.parquet(path))
+
+
+def demand_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Lasting shifts in each city's share of the network's sessions."""
+    return activity.demand_breaks(cut_lineage(Star(spark, root).station_days))
