@@ -67,3 +67,11 @@ def test_nothing_or_one_label_to_learn_from(spark):
     one = spark.createDataFrame([("text", 1, "en")], "text string, quality int, lang string")
     assert quality.fit(one).score("any") > 0.99
     assert language_id.fit(one).predict("any") == ("en", 1.0)
+
+
+def test_the_sample_takes_copies_one_by_one_and_is_never_empty(spark):
+    copies = spark.range(2000).selectExpr("id as doc_id", "'the same text' as text", "'en' as lang")
+    assert 400 < len(ngrams.sample(copies, "lang", 500, 2000)) < 600
+    with pytest.raises(ValueError):  # the counts speak of far more rows than there are
+        ngrams.sample(copies, "lang", 500, 1e18)
+    assert len(ngrams.sample(copies, "lang", 500, 20)) == 2000

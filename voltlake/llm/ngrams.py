@@ -64,10 +64,13 @@ def document_frequencies(docs: DataFrame, label: str, text=lambda t: t) -> dict:
 
 
 def sample(docs: DataFrame, label: str, documents: int, total: float, text=lambda t: t) -> list[tuple]:
-    """Labels, features and counts of about ``documents`` rows out of ``total``, chosen by the hash of their text."""
+    """Labels, features and counts of about ``documents`` rows out of ``total``, chosen by the hash of the whole row.
+
+    Copies of a text under different ids are thus chosen one by one.
+    """
     kind = docs.schema[label].dataType.simpleString()
     share = min(1.0, documents / max(total, 1))
-    chosen = docs.where(F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1_000_000)) < int(1_000_000 * share))
+    chosen = docs.where(F.xxhash64(*[f"`{c}`" for c in docs.columns], F.lit(11)) <= int((share - 0.5) * 2**64 * (1 - 1e-15)))
 
     def features(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,5 +83,7 @@ def sample(docs: DataFrame, label: str, documents: int, total: float, text=lambd
 
     rows = chosen.select(F.col(label).alias("label"), "text").mapInArrow(
         features, f"label {kind}, features binary, counts binary").collect()
+    if total and not rows:
+        raise ValueError(f"none of {total:.0f} labelled rows was chosen for training")
     rows.sort(key=lambda r: (bytes(r.features), bytes(r.counts), str(r.label)))  # the same order in every run
     return [(r.label, np.frombuffer(r.features, "<i4"), np.frombuffer(r.counts, "<i4")) for r in rows]
