@@ -34,8 +34,9 @@ from tokenizers import pre_tokenizers
 
 from voltlake.llm.batches import with_text_columns
 
-#: Remembered units per Python worker, and the longest unit that is remembered: this bounds the worker's memory.
-MEMORY_UNITS = 400_000
+#: Bytes that each memory of units may take in a Python worker, about what an entry takes beside its content, and
+#: the longest unit that is remembered.
+MEMORY_BYTES, ENTRY_BYTES = 80_000_000, 200
 MEMORY_UNIT_CHARS = 48
 
 #: The characters on which every Unicode version agrees about the splitting rule.
@@ -208,16 +209,25 @@ class Vocabulary:
 
 
 class UnitMemory(dict):
-    """Remembers what ``make`` returned for frequent units; starts afresh when full."""
+    """Remembers what ``make`` returned for frequent units.
 
-    def __init__(self, make, prefix: str):
+    When half of the room is used, what wasn't asked for since the last time is forgotten.
+    """
+
+    def __init__(self, make, prefix: str, room: int = MEMORY_BYTES):
         super().__init__()
-        self.make, self.prefix = make, prefix
+        self.make, self.prefix, self.half = make, prefix, room // 2
+        self.older: dict = {}
+        self.left = self.half
 
     def __missing__(self, unit: str):
-        value = self.make(self.prefix + unit)
+        value = self.older.get(unit)
+        if value is None:
+            value = self.make(self.prefix + unit)
         if len(unit) <= MEMORY_UNIT_CHARS:
-            if len(self) >= MEMORY_UNITS:
+            self.left -= ENTRY_BYTES + 4 * len(unit)
+            if self.left < 0:
+                self.older, self.left = dict(self), self.half
                 self.clear()
             self[unit] = value
         return value
@@ -226,8 +236,8 @@ class UnitMemory(dict):
 class Units:
     """Applies a function of a unit to all units of a text, in order."""
 
-    def __init__(self, make):
-        self.first, self.spaced = UnitMemory(make, ""), UnitMemory(make, " ")
+    def __init__(self, make, room: int = MEMORY_BYTES):
+        self.first, self.spaced = UnitMemory(make, ""), UnitMemory(make, " ", room)
 
     def __call__(self, text: str) -> list:
         if not text:
@@ -253,7 +263,10 @@ class Encoder:
         return array("I", self.vocabulary.encode_piece(piece)).tobytes()
 
     def _unit(self, unit: str) -> bytes:
-        return b"".join([self.pieces[p] for p in self.vocabulary.pieces(unit)])
+        pieces = self.vocabulary.pieces(unit)
+        if len(pieces) == 1:  # the unit is remembered, so its only piece needn't be
+            return self._piece(pieces[0])
+        return b"".join([self.pieces[p] for p in pieces])
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a whole text; strings of added tokens inside it become those tokens."""
@@ -279,6 +292,12 @@ def token_table(path: str) -> TokenTable:
     return TokenTable(path)
 
 
+def _lists(found: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+    ids = np.concatenate(found).astype(np.int32) if found else np.empty(0, np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))
+
+
 def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Adds ``token_ids``, the ids of each whole text, to ``docs``.
 
@@ -287,14 +306,24 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     has no tokens.  An input column named ``token_ids`` is replaced.
     """
     def make(texts: list) -> dict:
-        found = [encoder(vocabulary).encode(t) for t in texts]
-        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        ids = np.concatenate(found).astype(np.int32) if found else np.empty(0, np.int32)
-        return {"token_ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))}
+        return {"token_ids": _lists([encoder(vocabulary).encode(t) for t in texts])}
 
     return with_text_columns(docs, "token_ids array<int>", make)
 
 
+def encode_and_check(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """Adds ``token_ids`` as ``encode_texts`` does, and ``restored``: whether they decode to the text again.
+
+    Both are done at once, so a task needs one Python worker.  A null or empty text is restored.
+    """
+    def make(texts: list) -> dict:
+        found = [encoder(vocabulary).encode(t) for t in texts]
+        restored = [token_table(vocabulary).decode(ids) == (t or "") for t, ids in zip(texts, found)]
+        return {"token_ids": _lists(found), "restored": restored}
+
+    return with_text_columns(docs, "token_ids array<int>, restored boolean", make)
+
+
 def decode_ids(tokens: DataFrame, vocabulary: str) -> DataFrame:
     """Adds ``decoded``, the text of each row's ``token_ids``; null ids give an empty text."""
     names = [n for n in tokens.columns if n != "decoded"]

@@ -18,10 +18,11 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from voltlake.llm.batches import with_text_columns
-from voltlake.llm.bpe import UnitMemory, Units, Vocabulary, byte_alphabet, in_letters
+from voltlake.llm.bpe import MEMORY_BYTES, UnitMemory, Units, Vocabulary, byte_alphabet, in_letters
 
 #: White space that gives up its last character to what follows, once something follows.
 _SHARED_SPACE = re.compile(r"\s{2,}(?=\S)")
+_WIDE = re.compile(r"\s\s").search
 #: Endings that are a piece of their own only when complete.
 _ENDINGS = {"'ll", "'re", "'ve"}
 #: What stands for the bytes within a UTF-8 character.
@@ -35,34 +36,46 @@ class PrefixCounter:
         self.vocabulary = Vocabulary(path)
         self.added = self.vocabulary.added_pattern()
         self.pieces = UnitMemory(self._piece, "")
-        self.units = Units(self._unit)
+        self.units = Units(self._unit, 2 * MEMORY_BYTES)  # counting a unit takes longer than encoding it
 
     def _piece(self, piece: str) -> array:
         """Tokens of each prefix of a piece in the byte alphabet, one entry for each whole character."""
         stay_apart, known = self.vocabulary.stay_apart, self.vocabulary.apart.get
         size = len(piece)
-        last, count = [-1] * (size + 1), array("I", bytes(4 * (size + 1)))
+        last, count = [-1] * (size + 1), [0] * (size + 1)
         for end, (length, token) in self.vocabulary.automaton.iter(piece):
             end += 1
             if last[end] < 0:
                 start = end - length
-                before = last[start]
-                if not start or before >= 0 and (known(before << 32 | token) or stay_apart(before, token)):
-                    last[end], count[end] = token, count[start] + 1
-        if piece in _ENDINGS:
-            count[2] = 2
+                if start:
+                    before = last[start]
+                    if before < 0:
+                        continue
+                    fits = known(before << 32 | token)
+                    if not fits and (fits is False or not stay_apart(before, token)):
+                        continue
+                last[end] = token
+                count[end] = count[start] + 1
         if piece.isascii():
-            return count
+            if piece in _ENDINGS:
+                count[2] = 2
+            return array("I", count)
         return array("I", [0, *(count[i] for i in range(1, size + 1) if i == size or piece[i] not in _INNER)])
 
     def _unit(self, unit: str) -> array:
+        pieces = self.vocabulary.pieces(unit)
+        if len(pieces) == 1 and not unit.isspace():  # the unit is remembered, so its only piece needn't be
+            return self._piece(pieces[0])
         counts = array("I", [0])
         total = 0
-        for piece in self.vocabulary.pieces(unit):
+        for piece in pieces:
             own = self.pieces[piece]
-            counts.extend([total + n for n in own[1:]])
+            if len(own) == 2:  # mostly punctuation
+                counts.append(total + own[1])
+            else:
+                counts.extend([total + n for n in own[1:]] if total else own[1:])
             total += own[-1]
-        for run in _SHARED_SPACE.finditer(unit):
+        for run in _SHARED_SPACE.finditer(unit) if _WIDE(unit) else ():
             start = run.start()
             for i, n in enumerate(self.pieces[in_letters(run.group())][1:], start + 1):
                 counts[i] = counts[start] + n
