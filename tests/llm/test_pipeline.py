@@ -1,5 +1,7 @@
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from voltlake.llm.queries import table
 
@@ -30,3 +32,26 @@ def test_stages_keep_clean_documents_and_catch_the_rest(spark):
 
 def test_run_writes_every_stage(spark):
     assert corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).count() > 50
+
+
+def test_columns_of_the_user_survive_all_filters(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    own = {"SCORE": 1, "lang_pred": 2, "n_lines": 3, "leaks": 4, "token_ids": 5, "a b": 6}
+    given = table(spark, folder, "documents").withColumns({c: F.lit(v) for c, v in own.items()})
+    docs = given
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, folder)
+        assert docs.columns == given.columns
+    assert [tuple(r) for r in docs.select(*[f"`{c}`" for c in own]).distinct().collect()] == [tuple(own.values())]
+    assert corpus_pipeline.tokenize(spark, docs, folder).count() > 50
+
+
+def test_unlabelled_and_empty_tables(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    given = table(spark, folder, "documents")
+    unlabelled = given.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.identify_language(spark, unlabelled, folder).count() == given.count()
+    docs = given.limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, folder)
+    assert docs.count() == 0
