@@ -121,3 +121,16 @@ def test_stream_ingest_day_emptied_by_an_earlier_delivery(spark):
     ingest.ingest(spark, f"{work}/landing", stations, f"{work}/sessions", f"{work}/ckpt")
     got = sorted((r.session_id, r.landed_on.day) for r in ingest.read_target(spark, f"{work}/sessions").collect())
     assert got == [("A", 1), ("B", 1)]
+
+
+def test_staging_offers_typed_views(spark, odd):
+    found = {(r.table_name, r.column_name): (r.data_type, r.row_count, r.null_count) for r in pipeline.staging_build(spark, odd).collect()}
+    assert {t for t, _ in found} == {"stg_cities", "stg_stations", "stg_charging_sessions", "stg_weather", "stg_traffic",
+                                     "stg_energy_prices", "stg_ev_registrations"}
+    assert found["stg_cities", "city_key"] == ("string", 24, 0)
+    assert found["stg_weather", "temp_avg_c"][0] == "decimal(5,1)" and ("stg_weather", "data_source") in found
+    assert found["stg_charging_sessions", "session_date"][::2] == ("date", 0)
+    for (table, column), (kind, rows, _) in found.items():
+        view = spark.table(table)
+        assert dict(view.dtypes)[column] == kind
+    assert spark.table("stg_traffic").count() == found["stg_traffic", "date"][1]

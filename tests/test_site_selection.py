@@ -92,3 +92,14 @@ def test_rank_correlation_with_ties_and_constants(spark):
     ranks = np.corrcoef([1, 2, 3, 4, 5], [2.5, 2.5, 4, 1, 5])[0, 1]
     assert got["c1"][0] == 5 and math.isclose(got["c1"][1], ranks)
     assert got["c2"] == (4, None) and got["ALL"][0] == 9
+
+
+def test_map_layer_of_far_sites(spark):
+    """Made-up stations on the equator in two pairs 0.2 degrees wide, whose centres lie 11.12 km from either station."""
+    columns = "station_id string, city_key string, latitude decimal(9,5), longitude decimal(9,5), total_sessions long"
+    rows = [(f"s{x}", "c", Decimal(0), Decimal(x), 5) for x in ("10.0", "10.2", "20.0", "20.2")]
+    cities = spark.createDataFrame([("c", "Farholm")], "city_key string, city_name string")
+    got = sorted(map(tuple, geo.expansion_map_layer(spark.createDataFrame(rows, columns), cities).collect()))
+    label = "Expansion candidate: Farholm (11.12 km from nearest station)"
+    assert got == [("candidate", "c", 0.0, 10.1, 11.12, label), ("candidate", "c", 0.0, 20.1, 11.12, label),
+                   ("centre", None, 0.0, pytest.approx(15.1), None, None)]

@@ -25,6 +25,7 @@ from ..operators import (
     measures,
     network,
     prices,
+    reconciliation,
     regression,
     reliability,
     reports,
@@ -663,3 +664,13 @@ def mergeable_station_counts(spark: SparkSession, root: str, out_root: str | Non
 def demand_breaks(spark: SparkSession, root: str) -> DataFrame:
     """Lasting shifts in each city's share of the network's sessions."""
     return activity.demand_breaks(cut_lineage(Star(spark, root).station_days))
+
+
+def reconciled_forecast(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write forecasts of cities, countries and the network that add up, and their past errors; return the forecasts."""
+    star = Star(spark, root)
+    out = out_root or scratch_path(spark, "reconciled")
+    found, errors = reconciliation.reconciled_forecast(cut_lineage(_series(star)), star.raw.ev_cities)
+    found.write.mode("overwrite").parquet(f"{out}/reconciled_forecast")
+    errors.write.mode("overwrite").parquet(f"{out}/reconciled_forecast_errors")
+    return spark.read.parquet(f"{out}/reconciled_forecast")
