@@ -64,13 +64,15 @@ def document_frequencies(docs: DataFrame, label: str, text=lambda t: t) -> dict:
 
 
 def sample(docs: DataFrame, label: str, documents: int, total: float, text=lambda t: t) -> list[tuple]:
-    """Labels, features and counts of about ``documents`` rows out of ``total``, chosen by the hash of the whole row.
+    """Labels, features and counts of about ``documents`` rows out of ``total``, chosen by the hash of their id and text.
 
-    Copies of a text under different ids are thus chosen one by one.
+    Copies of a text under different ids are thus chosen one by one.  Labels take no part, so
+    the choice is made before labels are joined to texts.
     """
     kind = docs.schema[label].dataType.simpleString()
     share = min(1.0, documents / max(total, 1))
-    chosen = docs.where(F.xxhash64(*[f"`{c}`" for c in docs.columns], F.lit(11)) <= int((share - 0.5) * 2**64 * (1 - 1e-15)))
+    keys = [c for c in ("doc_id", "text") if c in docs.columns]
+    chosen = docs.where(F.xxhash64(*keys, F.lit(11)) <= int((share - 0.5) * 2**64 * (1 - 1e-15)))
 
     def features(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
