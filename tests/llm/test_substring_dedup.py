@@ -73,6 +73,6 @@ def test_a_passage_amid_different_texts_is_spread(spark):
     passage = " ".join(f"p{i}" for i in range(60))
     texts = [(i, " ".join([*(f"a{i}-{j}" for j in range(20)), passage, *(f"b{i}-{j}" for j in range(20))])) for i in range(2000)]
     docs = spark.createDataFrame(texts, "doc_id long, text string").selectExpr("*", "hash(text) text_hash")
-    rows = substring_dedup.half_windows(docs, 20).groupBy("half").count()
+    rows = substring_dedup.half_windows(docs, 20).groupBy("key").count()
     assert rows.agg({"count": "max"}).first()[0] < 100
     assert {r.n_removed for r in remove_repeats(docs, 20).where("doc_id > 0").collect()} == {60}

@@ -8,12 +8,13 @@ doubling ends there.
 Comparing all half windows would move the whole corpus once for every level.  A full
 window is therefore represented by the half window in it that has the smallest hash.
 Equal windows choose equal halves, so nothing is missed, and neighbouring windows mostly
-share their choice, so few halves need to be compared.  Each carries the hashes of the
-full windows that chose it, which decide once it turns out to be repeated.  Millions of
-different windows can share one half, so these hashes alone must tell them apart.
+share their choice, so few halves need to be compared.  Each carries one hash of the set of
+full windows that chose it.  Where an earlier half has the same set, as in copies, all of
+them are repeated.  Only where one half stands for different sets do their windows have to be
+compared one by one, and of equal sets only the first takes part.
 
-All rows of a half window meet in one task.  Where a half is that common, its full windows
-are rows of their own and meet by their own hashes instead, in many tasks.
+Where a half is very common, its full windows are compared one by one at once, so they meet
+by their own hashes in many tasks.
 """
 from __future__ import annotations
 
@@ -21,16 +22,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltlake.llm.batches import slices
 from voltlake.operators.joins import hot_keys
 
-#: Bits of a half window's hash, and bytes of a full window's hash.
-HALF_BITS, FULL_BYTES = 48, 8
 #: Texts whose repeats among themselves are settled before anything is shuffled hold about this many bytes.
 TOGETHER = 4_000_000
 #: A half window is common with more than this share of the rows, as seen in this part of the documents.  Results don't
@@ -38,10 +36,9 @@ TOGETHER = 4_000_000
 COMMON, SEEN = 1e-4, 1 / 16
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-#: ``place`` is a text's hash and a word's number in it.  ``hashes`` holds one hash for each full window that chose the
-#: half, or only their number if they are known to be repeated.
-_HALVES = "half bigint, doc_id bigint, place bigint, hashes binary"
-_SPANS = "doc_id bigint, text_hash int, start int, stop int"
+#: Runs of ``count`` neighbouring windows.  Those with the same ``key`` and ``same`` are equal.  ``place`` is a text's hash
+#: and the number of the first word.  A negative count says that the windows are known to be repeated.
+_RUNS = "key bigint, same bigint, doc_id bigint, place bigint, count int"
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -73,52 +70,67 @@ def _nullable(ids: np.ndarray) -> pa.Array:
     return pa.array(ids, mask=ids == -2**63)
 
 
-def _later(key: np.ndarray, place: tuple[np.ndarray, ...]) -> np.ndarray:
-    """Which rows, sorted by place, have a key that also stands at an earlier place."""
-    _, first, group = np.unique(key, return_index=True, return_inverse=True)
-    return np.logical_or.reduce([p != p[first][group] for p in place])
-
-
 def _earlier_first(key: np.ndarray, ids: np.ndarray, text_hash: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """``_later`` for rows in any order."""
+    """Which rows have a key that also stands at an earlier place."""
     order, later = np.lexsort((start, text_hash, ids)), np.empty(len(key), bool)
-    later[order] = _later(key[order], (ids[order], text_hash[order], start[order]))
+    _, first, group = np.unique(key[order], return_index=True, return_inverse=True)
+    later[order] = np.logical_or.reduce([p[order] != p[order][first][group] for p in (ids, text_hash, start)])
     return later
 
 
-def _rows(half, ids, text_hash, start, count, known, full) -> pa.RecordBatch:
-    """Half windows with ``count`` full windows each; ``full`` has the hashes for those that aren't known."""
-    sizes = np.where(known, 4, count * FULL_BYTES)
-    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-    data, settled = np.empty(offsets[-1], np.uint8), np.repeat(known, sizes)
-    data[settled] = count[known].astype("<u4").view(np.uint8)
-    data[~settled] = full.view(np.uint8)
+def _runs(key, same, ids, text_hash, start, count, known) -> pa.RecordBatch:
+    """Rows of ``_RUNS``, in which neighbours that are known to be repeated become one."""
+    joined = np.zeros(len(key), bool)
+    joined[1:] = (known[1:] & known[:-1] & (ids[1:] == ids[:-1]) & (text_hash[1:] == text_hash[:-1])
+                  & (start[1:] == start[:-1] + count[:-1]))
+    new = np.flatnonzero(~joined)
+    total = np.add.reduceat(count, new) if len(new) else count
+    key, same, ids, text_hash, start, known = (c[new] for c in (key, same, ids, text_hash, start, known))
+    # Known rows needn't meet any others, so they are spread evenly.
+    key = np.where(known, _mix(ids.astype(np.uint64), start.astype(np.uint64)), key)
     return pa.RecordBatch.from_arrays(
-        [pa.array((half >> np.uint64(64 - HALF_BITS)).astype(np.int64)), _nullable(ids),
-         pa.array(text_hash.astype(np.int64) << 32 | start),
-         pa.Array.from_buffers(pa.binary(), len(half), [None, pa.py_buffer(offsets), pa.py_buffer(data)])],
-        names=["half", "doc_id", "place", "hashes"])
+        [pa.array(key.view(np.int64)), pa.array(np.where(known, 0, same.view(np.int64))), _nullable(ids),
+         pa.array(text_hash.astype(np.int64) << 32 | start), pa.array(np.where(known, -total, total).astype(np.int32))],
+        names=["key", "same", "doc_id", "place", "count"])
+
+
+class _Windows:
+    """The hashes of all windows of some texts."""
+
+    def __init__(self, part: pa.RecordBatch, window: int):
+        texts = [words_of(t) for t in part.column("text").to_pylist()]
+        sizes = np.array([len(t) for t in texts])
+        words = np.array([xxhash.xxh3_64_intdigest(w) for t in texts for w in t], np.uint64)
+        half = (window + 1) // 2
+        self.first = np.cumsum(sizes) - sizes  # word of each text
+        if len(words) < window:
+            self.halves = self.full = self.second = np.empty(0, np.uint64)
+        else:
+            self.halves = _window_hashes(words, half)
+            left, right = self.halves[:len(self.halves) - window + half], self.halves[window - half:]
+            self.full, self.second = _mix(left, right), _mix(right, left)
+        self.doc = np.repeat(np.arange(len(texts)), sizes)[:len(self.full)]
+        #: where a window lies in one text
+        self.starts = np.flatnonzero(np.arange(len(self.full)) + window <= np.cumsum(sizes)[self.doc])
+        self.ids, self.text_hash = _ids(part.column("doc_id")), part.column("text_hash").to_numpy()
+
+    def one_by_one(self, at: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Columns for ``_runs`` of the windows that start at these words."""
+        doc = self.doc[at]
+        ids, text_hash, start = self.ids[doc], self.text_hash[doc], at - self.first[doc]
+        known = _earlier_first(self.full[at], ids, text_hash, start)
+        return self.full[at], self.second[at], ids, text_hash, start, np.ones(len(at), np.int64), known
 
 
 def _half_windows(window: int, common: np.ndarray):
     """Finds the half windows that stand for the full windows of each text, or the full windows of ``common`` halves."""
-    half = (window + 1) // 2
-    inside = window - half + 1  # half windows in a full one
+    inside = window // 2 + 1  # half windows in a full one
 
     def find(batches) -> Iterator[pa.RecordBatch]:
-        digest = xxhash.xxh3_64_intdigest
         for batch in batches:
             for part in slices(batch, limit=TOGETHER):
-                texts = [words_of(t) for t in part.column("text").to_pylist()]
-                sizes = np.array([len(t) for t in texts])
-                words = np.array([digest(w) for t in texts for w in t], np.uint64)
-                if len(words) < window:
-                    continue
-                halves = _window_hashes(words, half)
-                full = _mix(halves[:len(halves) - window + half], halves[window - half:])
-                ends = np.cumsum(sizes)
-                doc = np.repeat(np.arange(len(texts)), sizes)[:len(full)]
-                starts = np.flatnonzero(np.arange(len(full)) + window <= ends[doc])
+                all_ = _Windows(part, window)
+                starts, full, halves = all_.starts, all_.full, all_.halves
                 if not len(starts):
                     continue
                 chosen = np.empty(len(full), np.int64)
@@ -126,97 +138,72 @@ def _half_windows(window: int, common: np.ndarray):
                 for at in range(0, len(full), 1 << 18):
                     chosen[at:at + (1 << 18)] = around[at:at + (1 << 18)].argmin(axis=1)
                 chosen += np.arange(len(full))
-                own, doc = chosen[starts], doc[starts]
+                own, doc = chosen[starts], all_.doc[starts]
                 new = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | (doc[1:] != doc[:-1])]))
                 count = np.diff([*new, len(starts)])
-                doc, first = doc[new], starts[new] - (ends - sizes)[doc[new]]
-                ids, text_hash = _ids(part.column("doc_id"))[doc], part.column("text_hash").to_numpy()[doc]
-
+                doc, first = doc[new], starts[new] - all_.first[doc[new]]
+                ids, text_hash, key = all_.ids[doc], all_.text_hash[doc], halves[own[new]]
+                same = np.add.reduceat(full[starts] * (full[starts] | np.uint64(1)), new)
                 # What stands here before with the same windows is repeated, whatever other texts hold.
-                order_free = np.add.reduceat(full[starts] * (full[starts] | np.uint64(1)), new)
-                same = _mix(halves[own[new]], order_free)
-                known = _earlier_first(same, ids, text_hash, first)
-
-                # Those rows needn't meet others with their half window, so they are spread evenly.
-                spread = _mix(same, first.astype(np.uint64) + ids.astype(np.uint64))
-                half_hash = np.where(known, spread, halves[own[new]])
-                alone = ~known & np.isin(half_hash >> np.uint64(64 - HALF_BITS), common)
-                row, whole = np.repeat(np.arange(len(new)), count), full[starts]
-                yield _rows(*(c[~alone] for c in (half_hash, ids, text_hash, first, count, known)),
-                            whole[~(known | alone)[row]])
+                known = _earlier_first(_mix(key, same), ids, text_hash, first)
+                alone = ~known & np.isin(key, common)
+                yield _runs(*(c[~alone] for c in (key, same, ids, text_hash, first, count, known)))
                 if alone.any():
-                    start = first[row] + np.arange(len(row)) - (np.cumsum(count) - count)[row]
-                    row, start, whole = (c[alone[row]] for c in (row, start, whole))
-                    ids, text_hash = ids[row], text_hash[row]
-                    known = _earlier_first(whole, ids, text_hash, start)
-                    spread = _mix(whole, start.astype(np.uint64) + ids.astype(np.uint64))
-                    yield _rows(np.where(known, spread, whole), ids, text_hash, start, np.ones(len(row), np.int64),
-                                known, whole[~known])
+                    yield _runs(*all_.one_by_one(starts[np.repeat(alone, count)]))
 
     return find
 
 
-def _repeated_spans(window: int):
-    """Extends half windows that occur more than once, and finds the words of repeated full windows."""
-    def spans(ids, text_hash, start) -> pa.RecordBatch:
-        """Joins the windows that start at neighbouring words."""
-        new = np.concatenate([[True], (ids[1:] != ids[:-1]) | (text_hash[1:] != text_hash[:-1])
-                              | (start[1:] != start[:-1] + 1)])
-        last = np.concatenate([new[1:], [True]])
-        return pa.RecordBatch.from_arrays(
-            [_nullable(ids[new]), pa.array(text_hash[new]), pa.array(start[new]),
-             pa.array((start[last] + window).astype(np.int32))], names=["doc_id", "text_hash", "start", "stop"])
-
+def _full_windows(window: int):
+    """Extends half windows that stand for different full windows; what is known to be repeated is passed on."""
     def find(batches) -> Iterator[pa.RecordBatch]:
-        held = [np.empty(0, t) for t in (np.int64, np.uint64, np.int64, np.int32, np.int32)]  # of the last half window
         for batch in batches:
-            half, place = batch.column("half").to_numpy(), batch.column("place").to_numpy()
-            text_hash, start = (place >> 32).astype(np.int32), (place & 0xFFFFFFFF).astype(np.int32)
-            ids, hashes = _ids(batch.column("doc_id")), batch.column("hashes")
-            sizes = pc.binary_length(hashes).to_numpy()
-            known, windows = sizes == 4, sizes // FULL_BYTES
-            windows[known] = np.frombuffer(b"".join(hashes.filter(pa.array(known)).to_pylist()), "<u4")
-            many = np.concatenate([[False], half[1:] == half[:-1]])
-            many[:-1] |= many[1:]
-            many |= (half == half[-1]) | (half == half[0])
-            rows = np.flatnonzero(known | many)
-            count = windows[rows]
-            row = np.repeat(rows, count)
-            place = start[row] + (np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)).astype(np.int32)
-            settled = known[row]
-            if settled.any():
-                yield spans(ids[row][settled], text_hash[row][settled], place[settled])
-            row, place = row[~settled], place[~settled]
-            if not len(row):
-                continue
-            taken = hashes.filter(pa.array(many & ~known))
-            full = np.frombuffer(b"".join(taken.to_pylist()), np.uint64)
-            now = [half[row], full, ids[row], text_hash[row], place]
-            carried = len(held[0])
-            now = [np.concatenate([a, b]) for a, b in zip(held, now)]
-            key = _mix(now[0].view(np.uint64), now[1])
-            later = _later(key, tuple(now[2:]))
-            if (fresh := later[carried:]).any():
-                yield spans(*(c[carried:][fresh] for c in now[2:]))
-            _, first = np.unique(key, return_index=True)
-            first = first[now[0][first] == half[-1]]
-            held = [c[first] for c in now]
+            for part in slices(batch, limit=TOGETHER):
+                all_ = _Windows(part, window)
+                lists = part.column("runs")
+                runs, doc = lists.flatten(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+                start, count = (runs.field(n).to_numpy().astype(np.int64) for n in ("start", "count"))
+                known = count < 0
+                order = np.lexsort((start[known], doc[known]))
+                settled, start_known, size = doc[known][order], start[known][order], -count[known][order]
+                nothing = np.zeros(len(settled), np.uint64)
+                yield _runs(nothing, nothing, all_.ids[settled], all_.text_hash[settled], start_known, size,
+                            np.ones(len(settled), bool))
+                first, size = (start + all_.first[doc])[~known], count[~known]
+                at = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+                yield _runs(*all_.one_by_one(np.sort(at)))
 
     return find
 
 
-def half_windows(docs: DataFrame, window: int) -> DataFrame:
-    """The rows that are compared: those that may hold equal windows have the same ``half``."""
-    docs = docs.select("doc_id", "text_hash", "text")
-    seen = docs.sample(SEEN, seed=0).mapInArrow(_half_windows(window, np.empty(0, np.uint64)), _HALVES)
-    common = [r.half for r in hot_keys(seen, "half", COMMON).collect()]  # at most 1 / COMMON numbers
-    return docs.mapInArrow(_half_windows(window, np.array(common, np.uint64)), _HALVES)
+def _compared(runs: DataFrame) -> DataFrame:
+    """Adds ``later``, if equal windows start earlier, and ``mixed``, if others with the same key differ."""
+    equal = Window.partitionBy("key", "same").orderBy("doc_id", "place").rowsBetween(Window.unboundedPreceding, 0)
+    alike = Window.partitionBy("key")
+    first = F.first(F.struct("doc_id", "place")).over(equal)
+    return (runs.repartition("key").sortWithinPartitions("key", "same", "doc_id", "place")
+            .withColumn("later", (F.col("count") < 0) | ~first.eqNullSafe(F.struct("doc_id", "place")))
+            .withColumn("mixed", F.min("same").over(alike) != F.max("same").over(alike)))
+
+
+def _by_text(runs: DataFrame) -> DataFrame:
+    """The runs of each text as one list, no longer than the text; the count of repeated windows is negative."""
+    count = F.when(F.col("later"), -F.abs("count")).otherwise(F.col("count"))
+    start = F.col("place").bitwiseAND(0xFFFFFFFF).cast("int")
+    return runs.groupBy(F.col("doc_id").alias("in_id"), F.shiftright("place", 32).cast("int").alias("in_hash")).agg(
+        F.collect_list(F.struct(start.alias("start"), count.alias("count"))).alias("runs"))
+
 
+def _with_runs(docs: DataFrame, runs: DataFrame, how: str) -> DataFrame:
+    return docs.join(_by_text(runs), F.col("doc_id").eqNullSafe(F.col("in_id")) & (F.col("text_hash") == F.col("in_hash")), how)
 
-def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``start`` and ``stop`` of word runs covered by windows that also start earlier."""
-    return (half_windows(docs, window).repartition("half").sortWithinPartitions("half", "doc_id", "place")
-            .mapInArrow(_repeated_spans(window), _SPANS))
+
+def half_windows(docs: DataFrame, window: int) -> DataFrame:
+    """The rows that are compared first: those that may hold equal windows have the same ``key``."""
+    docs = docs.select("doc_id", "text_hash", "text")
+    seen = docs.sample(SEEN, seed=0).mapInArrow(_half_windows(window, np.empty(0, np.uint64)), _RUNS)
+    common = [r.key for r in hot_keys(seen, "key", COMMON).collect()]  # at most 1 / COMMON numbers
+    return docs.mapInArrow(_half_windows(window, np.array(common, np.int64).view(np.uint64)), _RUNS)
 
 
 def remove_repeats(docs: DataFrame, window: int) -> DataFrame:
@@ -232,23 +219,23 @@ def remove_repeats(docs: DataFrame, window: int) -> DataFrame:
     if window < 2:
         raise ValueError("a window has at least two words")
     docs = docs.select("doc_id", "text", F.hash("text").alias("text_hash"))
-    spans = repeated_spans(docs, window).groupBy("doc_id", "text_hash").agg(
-        F.collect_list(F.struct("start", "stop")).alias("spans"))  # no more than a text has words
-    spans = spans.select(F.col("doc_id").alias("in_id"), F.col("text_hash").alias("in_hash"), "spans")
-    marked = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("in_id")) & (F.col("text_hash") == F.col("in_hash")), "left")
+    halves = _compared(half_windows(docs, window)).where("later or mixed")
+    extended = _with_runs(docs, halves, "inner").select("doc_id", "text_hash", "text", "runs").mapInArrow(
+        _full_windows(window), _RUNS)
+    marked = _with_runs(docs, _compared(extended).where("later"), "left")
 
     def cut(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 sizes, removed, kept = [], [], []
-                for text, runs in zip(part.column("text").to_pylist(), part.column("spans")):
+                for text, runs in zip(part.column("text").to_pylist(), part.column("runs")):
                     words = words_of(text)
                     sizes.append(len(words))
                     if runs.is_valid:
-                        runs = runs.values
+                        start, count = (runs.values.field(n).to_numpy() for n in ("start", "count"))
                         steps = np.zeros(len(words) + 1, np.int64)
-                        np.add.at(steps, runs.field("start").to_numpy(), 1)
-                        np.add.at(steps, runs.field("stop").to_numpy(), -1)
+                        np.add.at(steps, start, 1)
+                        np.add.at(steps, start - count - 1 + window, -1)
                         stays = np.cumsum(steps[:-1]) == 0
                         words = [words[i] for i in np.flatnonzero(stays).tolist()]
                     removed.append(sizes[-1] - len(words))
@@ -257,5 +244,5 @@ def remove_repeats(docs: DataFrame, window: int) -> DataFrame:
                     [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
                      pa.array(kept, pa.string())], names=["doc_id", "n_words", "n_removed", "kept"])
 
-    return marked.select("doc_id", "text", "spans").mapInArrow(
+    return marked.select("doc_id", "text", "runs").mapInArrow(
         cut, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
