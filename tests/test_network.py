@@ -54,3 +54,15 @@ def test_coverage_and_expansion_order(spark):
     report = network.station_expansion_report(keys, keys, days, sites).orderBy("priority").collect()
     assert [(r.city_key, r.candidate_sites, r.sessions_2025, r.sessions_growth) for r in report] == [
         ("b", 1, 5, None), ("a", 0, 60, 1.0), ("c", 0, 0, None)]
+
+
+def test_energy_is_spread_over_hours_and_midnight(spark):
+    rows = [("s", at(23, 45), D("30.0"), D("8.00")), ("s", at(22), D("60.0"), D("5.00")), ("s", at(22, 30), D("10.0"), None),
+            ("gone", at(5, 30), D("90.0"), D("9.00")), (None, at(6, 59), D("1.0"), D("1.00"))]
+    sessions = spark.createDataFrame(
+        rows, "station_id string, start_time timestamp_ntz, duration_min decimal(8,1), energy_kwh decimal(8,2)")
+    dim = spark.createDataFrame([("s", "c")], "station_id string, city_key string")
+    got = {(r.city_key, r.hour_start): (r.sessions, round(r.energy_kwh, 9)) for r in network.hourly_grid_load(sessions, dim).collect()}
+    assert got == {("c", at(22)): (1, 5.0), ("c", at(23)): (1, 4.0), ("c", at(0, 0, 2)): (1, 4.0),
+                   (None, at(5)): (1, 3.0), (None, at(6)): (2, 7.0)}
+    assert network.hourly_grid_load(sessions.limit(0), dim).count() == 0

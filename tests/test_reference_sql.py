@@ -54,6 +54,7 @@ JOBS = {
     "check_valid_values": jobs.check_valid_values,
     "source_fallback_union": jobs.source_fallback_union,
     "data_quality_report": jobs.data_quality_report,
+    "hourly_grid_load": jobs.hourly_grid_load,
 }
 SQL = {**reference_sql.ORACLE_SQL, **reference_sql.TABLE_SQL}
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType
 from ..functions import kmeans as km
 from ..functions.columns import attach_single_row, haversine_km
 from ..session import spread_for_compute
+from .joins import salted_join
 from .regression import correlation
 
 DEFAULT_SEED = 42
@@ -230,24 +231,25 @@ def average_rank(df: DataFrame, col: str, by: str | None = None, buckets: int =
     """Add ``<col>_rank``: the average rank (ties share the mean position).
 
     Grouped ranks use windows partitioned by ``by``.  Global ranks avoid a
-    single-partition window: values are bucketed by approximate quantiles
-    (ties always share a bucket), bucket sizes give exact offsets, and ranks
-    inside each bucket come from a window partitioned by bucket.
+    single-partition window: distinct values are ranked by their counts, in buckets
+    of approximate quantiles whose sizes give exact offsets, and joined back.  So
+    rows with equal values never have to meet in one task.
     """
     out = f"{col}_rank"
     if by is not None:
         w = Window.partitionBy(by).orderBy(col)
         ties = F.count(F.lit(1)).over(Window.partitionBy(by, col))
         return df.withColumn(out, F.rank().over(w) + (ties - 1) / 2.0)
-    bounds = df.agg(F.percentile_approx(col, [i / buckets for i in range(1, buckets)], 10000).alias("_b"))
-    b = attach_single_row(df, bounds).withColumn(
+    values = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    bounds = values.agg(F.percentile_approx(col, [i / buckets for i in range(1, buckets)], 10000).alias("_b"))
+    v = attach_single_row(values, bounds).withColumn(
         "_bucket", F.size(F.filter("_b", lambda x: x < F.col(col)))).drop("_b")
-    sizes = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_sz"))
+    sizes = v.groupBy("_bucket").agg(F.sum("_n").alias("_sz"))
     offsets = sizes.select("_bucket", (F.sum("_sz").over(Window.orderBy("_bucket")) - F.col("_sz")).alias("_off"))
-    b = b.join(F.broadcast(offsets), "_bucket")
-    ties = F.count(F.lit(1)).over(Window.partitionBy("_bucket", col))
-    rank = F.rank().over(Window.partitionBy("_bucket").orderBy(col))
-    return b.withColumn(out, F.col("_off") + rank + (ties - 1) / 2.0).drop("_bucket", "_off")
+    below = F.sum("_n").over(Window.partitionBy("_bucket").orderBy(col)) - F.col("_n")
+    ranks = v.join(F.broadcast(offsets), "_bucket").select(  # one row per bucket
+        col, (F.col("_off") + below + (F.col("_n") + 1) / 2.0).alias(out))
+    return salted_join(df, ranks, col, "left").select(*df.columns, out)
 
 
 def spearman_distance_demand(summary: DataFrame, distances: DataFrame) -> DataFrame:

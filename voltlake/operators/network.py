@@ -81,6 +81,27 @@ def station_occupancy(sessions: DataFrame, stations_dim: DataFrame) -> DataFrame
         F.when(F.col("num_connectors") > 0, F.col("_full")).alias("full_minutes"))
 
 
+def hourly_grid_load(sessions: DataFrame, stations_dim: DataFrame) -> DataFrame:
+    """Energy that charging draws per city and clock hour, which is also the mean load in kW.
+
+    A session draws its energy evenly from its start to its end; sessions without an energy are
+    left out.  Hours are summed per station before they meet the cities, so a busy station
+    doesn't weigh on the join.  Sessions at unknown stations share a NULL city.
+    """
+    seconds = F.minute("start_time") * 60 + F.date_part(F.lit("SECOND"), "start_time").cast("double")
+    drawn = sessions.where(F.col("energy_kwh").isNotNull()).select(
+        "station_id", F.col("energy_kwh").cast("double").alias("energy"), (F.col("duration_min") * 60).cast("double").alias("length"),
+        seconds.alias("from"),  # within its first hour
+        (F.col("start_time") - F.make_dt_interval(mins=F.minute("start_time"), secs=F.date_part(F.lit("SECOND"), "start_time"))).alias("first"))
+    end = F.col("from") + F.col("length")
+    hours = drawn.select("*", F.explode(F.sequence(F.lit(0), F.ceil(end / 3600).cast("int") - 1)).alias("hour"))
+    inside = F.least(end, (F.col("hour") + 1) * 3600.0) - F.greatest(F.col("from"), F.col("hour") * 3600.0)
+    by_station = hours.groupBy("station_id", (F.col("first") + F.make_dt_interval(hours=F.col("hour"))).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum(F.col("energy") * inside / F.col("length")).alias("energy_kwh"))
+    return by_station.join(stations_dim.select("station_id", "city_key"), "station_id", "left").groupBy("city_key", "hour_start").agg(
+        F.sum("sessions").alias("sessions"), F.sum("energy_kwh").alias("energy_kwh"))
+
+
 def station_expansion_report(summary: DataFrame, cities: DataFrame, days: DataFrame, candidates: DataFrame) -> DataFrame:
     """Cities in the order in which new sites pay off: those with candidates first, then by growth of demand."""
     year = F.year("session_date")

@@ -120,7 +120,7 @@ def aligned_city_series(panel: DataFrame) -> DataFrame:
     days = panel.agg(F.sort_array(F.collect_set("date")).alias("days"))
     cities = panel.select("city_key").distinct()
     grid = (attach_single_row(cities, days)
-            .select("city_key", "days", F.explode("days").alias("date")))
+            .select("city_key", F.explode("days").alias("date")))
     g = grid.join(per_day, ["city_key", "date"], "left")
     fwd = Window.partitionBy("city_key").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy("city_key")
@@ -129,12 +129,11 @@ def aligned_city_series(panel: DataFrame) -> DataFrame:
     g = (g.withColumn("t", F.coalesce(F.last("t", ignorenulls=True).over(fwd), first_t))
          .withColumn("c", F.coalesce(F.last("c", ignorenulls=True).over(fwd), first_c)))
     packed = g.groupBy("city_key").agg(
-        F.first("days").alias("days"),
         F.sort_array(F.collect_list(F.struct(
             "date", F.coalesce("s", F.lit(0)).cast("bigint").alias("s"),
             F.coalesce("e", F.lit(0.0)).alias("e"), F.coalesce("r", F.lit(0.0)).alias("r"),
             F.col("t").alias("t"), F.coalesce("p", F.lit(0.0)).alias("p"), F.col("c").alias("c")))).alias("v"))
-    return packed.select(
+    return attach_single_row(packed, days).select(
         "city_key", "days",
         F.col("v.s").alias("sessions"), F.col("v.e").alias("energy"), F.col("v.r").alias("revenue"),
         F.col("v.t").alias("temperature"), F.col("v.p").alias("precipitation"),

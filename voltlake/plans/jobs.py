@@ -21,6 +21,7 @@ from ..operators import (
     forecasting,
     geo,
     hubs,
+    intervals,
     matching,
     measures,
     network,
@@ -79,7 +80,7 @@ def impute_energy(spark: SparkSession, root: str) -> DataFrame:
     """Energy per first-copy session, estimated from duration and rated power when missing."""
     s = Star(spark, root)
     first = cleaning.dedup_keep_first(s.raw.charge_sessions, "session_id", "export_seq")
-    return cleaning.impute_energy(first, s.stations).select("session_id", "energy_kwh", "imputed")
+    return cleaning.impute_energy(first, s.stations, hot_from=s.raw.charge_sessions.select("station_id")).select("session_id", "energy_kwh", "imputed")
 
 
 def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -610,6 +611,12 @@ def station_occupancy(spark: SparkSession, root: str) -> DataFrame:
     return network.station_occupancy(s.sessions, s.dim_station)
 
 
+def hourly_grid_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load that charging puts on each city's grid, hour by hour."""
+    s = Star(spark, root)
+    return network.hourly_grid_load(s.sessions, s.dim_station)
+
+
 def station_expansion_report(spark: SparkSession, root: str) -> DataFrame:
     """Cities ranked for new sites by their expansion candidates and growth of demand."""
     s = Star(spark, root)
@@ -674,3 +681,12 @@ def reconciled_forecast(spark: SparkSession, root: str, out_root: str | None = N
     found.write.mode("overwrite").parquet(f"{out}/reconciled_forecast")
     errors.write.mode("overwrite").parquet(f"{out}/reconciled_forecast_errors")
     return spark.read.parquet(f"{out}/reconciled_forecast")
+
+
+def forecast_intervals(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write 30-day forecasts per city with the range to plan for, and how earlier ranges did; return the forecasts."""
+    out = out_root or scratch_path(spark, "intervals")
+    found, tried = intervals.forecast_intervals(cut_lineage(_series(Star(spark, root))))
+    found.write.mode("overwrite").parquet(f"{out}/forecast_intervals")
+    tried.write.mode("overwrite").parquet(f"{out}/forecast_intervals_held_back")
+    return spark.read.parquet(f"{out}/forecast_intervals")

@@ -552,6 +552,16 @@ UNION ALL SELECT 'sessions_clean', (SELECT count(*) FROM sessions)
 UNION ALL SELECT 'cities_covered', (SELECT count(DISTINCT city_key) FROM stations)"""
 
 
+HOURLY_GRID_LOAD_SQL = _CORE + """
+SELECT city_key, hour_start, count(*) AS sessions,
+       sum(energy * (epoch_us(least(ends, hour_start + INTERVAL 1 HOUR)) - epoch_us(greatest(starts, hour_start)))
+           / (epoch_us(ends) - epoch_us(starts))) AS energy_kwh
+FROM (SELECT *, unnest(generate_series(date_trunc('hour', starts), ends - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS hour_start
+      FROM (SELECT d.city_key, s.start_time AS starts, CAST(s.energy_kwh AS DOUBLE) AS energy,
+                   s.start_time + to_microseconds(CAST(s.duration_min * 60000000 AS BIGINT)) AS ends
+            FROM sessions s LEFT JOIN dim_station d USING (station_id) WHERE s.energy_kwh IS NOT NULL))
+GROUP BY ALL"""
+
 ORACLE_SQL: dict[str, str] = {
     "dedup_keep_first": DEDUP_KEEP_FIRST_SQL,
     "normalize_category": NORMALIZE_CATEGORY_SQL,
@@ -598,6 +608,7 @@ ORACLE_SQL: dict[str, str] = {
     "check_valid_values": CHECK_VALID_VALUES_SQL,
     "source_fallback_union": SOURCE_FALLBACK_UNION_SQL,
     "data_quality_report": DATA_QUALITY_REPORT_SQL,
+    "hourly_grid_load": HOURLY_GRID_LOAD_SQL,
 }
 
 # Statements for jobs whose output is a clean table rather than a registered query name.
