@@ -5,6 +5,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
+from voltlake.functions import kmeans
 from voltlake.functions.kmeans import _nearest, nearest_on_earth, weighted_kmeans
 from voltlake.operators import geo
 
@@ -41,6 +42,16 @@ def test_clusters_are_stable_and_found():
     assert len(weighted_kmeans(np.ones((5, 2)), np.ones(5), 3, seed=0)[0]) == 1
 
 
+def test_starts_computed_together_or_alone_agree(monkeypatch):
+    draw = np.random.default_rng(5)
+    cities = [(np.round(draw.normal(size=(n, 2)), 1), draw.integers(1, 9, n)) for n in (1, 3, 40, 90)]
+    together = [weighted_kmeans(p, w, max(2, len(p) // 4), seed=2) for p, w in cities]
+    monkeypatch.setattr(kmeans, "TOGETHER", 0)
+    for (p, w), found in zip(cities, together):
+        alone = weighted_kmeans(p, w, max(2, len(p) // 4), seed=2)
+        assert all(np.array_equal(a, b) for a, b in zip(found, alone))
+
+
 def test_nearest_on_earth_equals_full_comparison():
     draw = np.random.default_rng(6)
     a, b = draw.uniform(40, 60, (50, 2)), draw.uniform(40, 60, (300, 2))

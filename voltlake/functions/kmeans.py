@@ -3,6 +3,7 @@
 Each call handles one city's stations inside a grouped pandas task.  Points are kept in
 order of their first coordinate, and only centres that can be nearer than the current one
 are looked at, so a city with many stations doesn't compare all of them with all centres.
+In a small city all starts are computed together instead, with the same result.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ import zlib
 import numpy as np
 
 EARTH_RADIUS_KM = 6371.0
+#: All starts of a city run together if their distances from points to centres are at most this many.
+TOGETHER = 200_000
 
 
 def stable_seed(*parts) -> int:
@@ -53,6 +56,61 @@ def _first_centres(points: np.ndarray, weights: np.ndarray, k: int, draws: np.nd
     return points[chosen]
 
 
+def _one_run(points: np.ndarray, weights: np.ndarray, k: int, draws: np.ndarray, enough: float):
+    """Centres, the centre of each point and its squared distance, from one start."""
+    centres = _first_centres(points, weights, k, draws)
+    labels, squared = _nearest(points, centres)
+    while True:
+        mass = np.bincount(labels, weights=weights, minlength=k)
+        moved = centres.copy()
+        for axis in range(points.shape[1]):
+            total = np.bincount(labels, weights=weights * points[:, axis], minlength=k)
+            np.divide(total, mass, out=moved[:, axis], where=mass > 0)
+        shift = ((moved - centres) ** 2).sum(axis=1)
+        centres = moved
+        labels, squared = _nearest(points, centres, np.sqrt(squared) + np.sqrt(shift)[labels])
+        if shift.sum() <= enough:
+            return centres, labels, squared
+
+
+def _all_runs(points: np.ndarray, weights: np.ndarray, k: int, draws: np.ndarray, enough: float) -> list[tuple]:
+    """``_one_run`` for each row of ``draws``, as one array operation for all of them."""
+    runs, n = len(draws), len(points)
+    odds, squared, chosen = np.tile(weights, (runs, 1)), np.full((runs, n), np.inf), []
+    for draw in draws.T:
+        steps = np.cumsum(odds, axis=1)
+        pick = np.minimum((steps <= (draw * steps[:, -1])[:, None]).sum(axis=1), n - 1)
+        chosen.append(pick)
+        squared = np.minimum(squared, ((points - points[pick][:, None]) ** 2).sum(axis=2))
+        odds = weights * squared
+    centres = points[np.stack(chosen, axis=1)]
+
+    def nearest(centres):
+        apart = np.zeros((len(centres), n, k))
+        for axis in range(points.shape[1]):
+            apart += (points[:, axis, None] - centres[:, None, :, axis]) ** 2
+        best = apart.argmin(axis=2)
+        return best, np.take_along_axis(apart, best[:, :, None], axis=2)[:, :, 0]
+
+    found, going = [None] * runs, np.arange(runs)
+    labels, _ = nearest(centres)
+    while len(going):
+        size = len(going) * k
+        bins = (labels + np.arange(len(going))[:, None] * k).ravel()
+        mass = np.bincount(bins, weights=np.tile(weights, len(going)), minlength=size).reshape(-1, k)
+        moved = centres.copy()
+        for axis in range(points.shape[1]):
+            total = np.bincount(bins, weights=np.tile(weights * points[:, axis], len(going)), minlength=size).reshape(-1, k)
+            np.divide(total, mass, out=moved[:, :, axis], where=mass > 0)
+        settled = ((moved - centres) ** 2).sum(axis=2).sum(axis=1) <= enough
+        centres = moved
+        labels, squared = nearest(centres)
+        for i in np.flatnonzero(settled):
+            found[going[i]] = centres[i], labels[i], squared[i]
+        centres, labels, going = centres[~settled], labels[~settled], going[~settled]
+    return found
+
+
 def weighted_kmeans(points, weights, k: int, seed: int, n_init: int = 10, tol: float = 1e-4):
     """Best of ``n_init`` weighted k-means runs; returns (centres, labels, inertia).
 
@@ -65,27 +123,15 @@ def weighted_kmeans(points, weights, k: int, seed: int, n_init: int = 10, tol: f
     order = np.argsort(points[:, 0], kind="stable")
     points, weights = points[order], weights[order]
     enough = tol * float(np.mean(np.var(points, axis=0)))
-    best = None
-    for run in range(n_init):
-        centres = _first_centres(points, weights, k, np.random.default_rng([seed, run]).random(k))
-        labels, squared = _nearest(points, centres)
-        while True:
-            mass = np.bincount(labels, weights=weights, minlength=k)
-            moved = centres.copy()
-            for axis in range(points.shape[1]):
-                total = np.bincount(labels, weights=weights * points[:, axis], minlength=k)
-                np.divide(total, mass, out=moved[:, axis], where=mass > 0)
-            shift = ((moved - centres) ** 2).sum(axis=1)
-            centres = moved
-            labels, squared = _nearest(points, centres, np.sqrt(squared) + np.sqrt(shift)[labels])
-            if shift.sum() <= enough:
-                break
-        inertia = float((weights * squared).sum())
-        if best is None or inertia < best[2]:
-            best = (centres, labels, inertia)
+    draws = np.stack([np.random.default_rng([seed, run]).random(k) for run in range(n_init)])
+    if n_init * len(points) * k <= TOGETHER:
+        runs = _all_runs(points, weights, k, draws, enough)
+    else:
+        runs = (_one_run(points, weights, k, d, enough) for d in draws)
+    centres, labels, inertia = min(((c, l, float((weights * s).sum())) for c, l, s in runs), key=lambda r: r[2])
     given = np.empty(len(order), np.int64)
-    given[order] = best[1]
-    return best[0], given, best[2]
+    given[order] = labels
+    return centres, given, inertia
 
 
 def nearest_on_earth(lat_a, lon_a, lat_b, lon_b):
