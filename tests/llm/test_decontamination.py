@@ -55,6 +55,14 @@ def test_equals_alignment_of_everything(seed):
     assert Passages(items).find(texts) == [brute_force(items, t) for t in texts]
 
 
+def test_a_phrase_of_many_items_is_searched_in_fewer_texts_at_once(monkeypatch):
+    monkeypatch.setattr(decontamination, "SHARED", 40)
+    phrase = "which of the following answers is right: "
+    items = [(i, f"{phrase} number {i * 7919} or {i * 104729}") for i in range(40)]
+    texts = [f"{items[i][1]} {phrase}" for i in range(6)] + [phrase * 5, None, ""]
+    assert Passages(items).find(texts) == [brute_force(items, t) for t in texts]
+
+
 def test_alignment():
     assert edits_within(plain("kitten"), plain("my sitting")) == 2
     assert edits_within(plain("abc"), plain("")) == 3

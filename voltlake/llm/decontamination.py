@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.llm.batches import with_text_columns
+from voltlake.session import cut_lineage
 
 #: Length of the q-grams; a power of two.
 Q = 8
@@ -26,6 +27,8 @@ Q = 8
 RATE = 0.08
 #: Characters of benchmark texts that are sent to all tasks at once.  A larger benchmark is searched in parts.
 PART_CHARS = 4_000_000
+#: Shared q-grams, once for each benchmark text that has them, that are looked at together unless one document has more.
+SHARED = 2_000_000
 #: Regions are first counted in stretches of this many characters.
 STRETCH = 100
 
@@ -106,6 +109,9 @@ class Passages:
         if not len(at):
             return found
         times = self.times[gram]
+        if len(texts) > 1 and times.sum() > SHARED:  # a phrase that many benchmark texts share
+            middle = len(texts) // 2
+            return self.find(texts[:middle]) + self.find(texts[middle:])
         entry = np.repeat(self.first[gram] - np.cumsum(times) + times, times) + np.arange(times.sum())
         item, diagonal = self.item[entry], np.repeat(at, times) - self.place[entry] + self.reach
         width = self.edits[item] + 1
@@ -144,6 +150,8 @@ def add_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     columns = [f"leaks_{i}" for i in range(parts)]
     found = docs.drop("leaks")
     for i, column in enumerate(columns):
+        if i:  # one part after another, so that only one is in memory
+            found = cut_lineage(found)
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == i).collect()
         found = _search(found, column, [(r.item_id, r.text) for r in rows])
     leaks = reduce(F.concat, [F.col(c) for c in columns])
