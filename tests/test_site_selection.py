@@ -87,6 +87,31 @@ def test_centres_weights_and_candidates(network, cities):
     assert counts == {"c1": (2, 2), "c2": (0, 1), "ALL": (2, 3)}
 
 
+def test_large_city_in_strips(spark):
+    """Made-up stations of one city, a third of them at one place, cut into strips; a small city stays whole."""
+    draw = np.random.default_rng(8)
+    spots = np.round(draw.uniform(50, 50.3, (400, 2)), 5)
+    rows = [(f"s{i:03}", "big", *map(float, p), int(draw.integers(0, 30))) for i, p in enumerate(spots)]
+    rows += [(f"t{i:03}", "big", 50.1, 50.1, 5) for i in range(200)] + [(f"u{i}", "small", 40.0 + i / 10, 7.0, 1) for i in range(9)]
+    summary = spark.createDataFrame(rows, "station_id string, city_key string, latitude double, longitude double, total_sessions long")
+    cuts = geo.strip_cuts(summary, 100)
+    assert [(r.city_key, len(r.cuts)) for r in cuts.collect()] == [("big", 5)]
+    assert geo.strip_cuts(summary, 600) is None
+    points = geo.clustering_points(summary, cuts).toPandas()
+    assert points.drop_duplicates(["latitude", "longitude"]).groupby(["city_key", "strip"]).size().max() <= 110
+    found = geo.city_centres(summary, most=100).toPandas()
+    whole = geo.city_centres(summary).toPandas()
+    assert found[found.city_key == "small"].cluster_weight.sum() == 9
+    assert set(found[found.city_key == "small"].candidate_latitude) == set(whole[whole.city_key == "small"].candidate_latitude)
+    big = found[found.city_key == "big"].sort_values("cluster")
+    assert big.cluster.tolist() == list(range(len(big)))
+    assert big.cluster_weight.sum() == points[points.city_key == "big"].weight.sum()
+    stations = [(r[2], r[3]) for r in rows if r[1] == "big"]
+    for c in big.itertuples():
+        nearest = min(_km((c.candidate_latitude, c.candidate_longitude), s) for s in stations)
+        assert math.isclose(c.nearest_existing_station_km, nearest, rel_tol=1e-6, abs_tol=1e-6)
+
+
 def test_sweeps_and_permutations(network):
     assert [(r.threshold_km, r.flagged) for r in geo.threshold_sensitivity(network, (0.01, 0.05)).collect()] == [(0.01, 2), (0.05, 0)]
     seeds = geo.seed_stability(network, range(5), threshold_km=0.02).collect()

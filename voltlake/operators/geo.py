@@ -2,16 +2,18 @@
 expansion candidates and their stress tests.
 
 Distances and weights are Column expressions and windows.  Clustering is a
-numerical loop, so it runs as one grouped pandas task per (run, city):
-permutation replicates and clustering seeds are grouping columns, which turns
-thousands of small fits into one distributed job instead of a serial loop.
+numerical loop, so it runs in grouped pandas tasks: permutation replicates and
+clustering seeds are grouping columns, which turns thousands of small fits into
+one distributed job instead of a serial loop.  A city with very many stations is
+cut into strips that are clustered apart, so no task holds more than a bounded
+number of places.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -23,6 +25,8 @@ from .regression import correlation
 
 DEFAULT_SEED = 42
 THRESHOLD_KM = 3.0
+#: Stations that one task clusters together; a city with more is cut into strips of about as many.
+STRIP_STATIONS = 10_000
 
 
 def station_centre_distance(stations_dim: DataFrame, cities: DataFrame) -> DataFrame:
@@ -50,10 +54,14 @@ def demand_weights(summary: DataFrame, per_cluster: int = 4, sessions: str = "to
         F.count(F.lit(1)).alias("_n"),
         F.count_distinct("latitude", "longitude").alias("_pts"))
     j = s.join(per_city, "city_key")
-    k = F.least(F.greatest(F.floor(F.col("_n") / per_cluster), F.lit(2)), F.col("_pts"))
     return j.select("station_id", "city_key",
                     F.ceil((F.col(sessions) + 1) / F.col("_m")).cast("bigint").alias("weight"),
-                    k.cast("int").alias("k"))
+                    _cluster_count("_n", "_pts", per_cluster).alias("k"))
+
+
+def _cluster_count(stations: str, places: str, per_cluster: int = 4) -> Column:
+    """One cluster for ``per_cluster`` stations, at least two, but no more than there are places."""
+    return F.least(F.greatest(F.floor(F.col(stations) / per_cluster), F.lit(2)), F.col(places)).cast("int")
 
 
 # --------------------------------------------------------------------------- clustering
@@ -62,49 +70,111 @@ _CENTRE_FIELDS = ("cluster int, candidate_latitude double, candidate_longitude d
                   "nearest_existing_station_km double, cluster_weight double")
 
 
+def _place(latitude, longitude) -> Column:
+    """A number that orders places from south to north, and from west to east on one latitude."""
+    return (F.round(latitude * 100_000) * 40_000_000 + F.round((longitude + 180) * 100_000)).cast("bigint")
+
+
+def _strip(latitude, longitude) -> Column:
+    """The strip in which a place lies, by the ``cuts`` of its city (0 in a city without cuts)."""
+    return F.size(F.filter(F.coalesce("cuts", F.array().cast("array<bigint>")), lambda c: c < _place(latitude, longitude)))
+
+
+def strip_cuts(summary: DataFrame, most: int = STRIP_STATIONS) -> DataFrame | None:
+    """The places at which cities with over ``most`` stations are cut, in order; None if no city has so many."""
+    large = (summary.where(F.col("city_key").isNotNull()).groupBy("city_key")
+             .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most))
+    largest = large.agg(F.max("_n")).first()[0]
+    if largest is None:
+        return None
+    parts = -(-largest // most)
+    place = _place(F.col("latitude").cast("double"), F.col("longitude").cast("double"))
+    every = F.greatest(F.floor(F.lit(parts * most) / F.col("_n")), F.lit(1))  # smaller cities need fewer cuts
+    return (summary.join(large, "city_key").groupBy("city_key", "_n")
+            .agg(F.percentile_approx(place, [i / parts for i in range(1, parts)], 100 * parts).alias("_all"))
+            .withColumn("_every", every)
+            .select("city_key", F.filter("_all", lambda _, i: (i + 1) % F.col("_every") == 0).alias("cuts")))
+
+
+def clustering_points(summary: DataFrame, cuts: DataFrame | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Stations with their weight and strip, the clusters of that strip (``k``) and of those before it (``before``)."""
+    points = (summary.select("station_id", F.col("latitude").cast("double").alias("latitude"),
+                             F.col("longitude").cast("double").alias("longitude"))
+              .join(demand_weights(summary), "station_id").withColumn("seed", F.lit(seed)))
+    if cuts is None:
+        return points.withColumns({"strip": F.lit(0), "before": F.lit(0).cast("bigint")})
+    points = (points.drop("k").join(F.broadcast(cuts), "city_key", "left")  # a number for each STRIP_STATIONS stations
+              .withColumn("strip", _strip(F.col("latitude"), F.col("longitude"))).drop("cuts"))
+    strips = (points.groupBy("city_key", "strip")
+              .agg(F.count(F.lit(1)).alias("_n"), F.count_distinct("latitude", "longitude").alias("_pts"))
+              .select("city_key", "strip", _cluster_count("_n", "_pts").alias("k")))
+    earlier = F.sum("k").over(Window.partitionBy("city_key").orderBy("strip")) - F.col("k")
+    return points.join(strips.withColumn("before", earlier), ["city_key", "strip"])
+
+
 def _cluster_group(keys: list[str]):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("station_id")
+        pdf = pdf.sort_values(["latitude", "longitude"])
         pts = pdf[["latitude", "longitude"]].to_numpy(float)
         w = pdf["weight"].to_numpy(float)
-        k = int(pdf["k"].iloc[0])
-        seed = km.stable_seed(int(pdf["seed"].iloc[0]), pdf["city_key"].iloc[0])
-        centres, labels, _ = km.weighted_kmeans(pts, w, k, seed)
+        first = pdf.iloc[0]
+        seed = km.stable_seed(int(first["seed"]), first["city_key"]) + int(first["strip"])
+        centres, labels, _ = km.weighted_kmeans(pts, w, int(first["k"]), seed)
         near, _ = km.nearest_on_earth(centres[:, 0], centres[:, 1], pts[:, 0], pts[:, 1])
         mass = np.bincount(labels, weights=w, minlength=len(centres))
-        out = pd.DataFrame({"cluster": np.arange(len(centres), dtype=np.int32),
+        out = pd.DataFrame({"cluster": np.arange(len(centres)) + int(first["before"]),
                             "candidate_latitude": centres[:, 0], "candidate_longitude": centres[:, 1],
                             "nearest_existing_station_km": near, "cluster_weight": mass})
         for key in keys:
-            out.insert(0, key, pdf[key].iloc[0])
+            out.insert(0, key, first[key])
         return out
     return run
 
 
-def cluster_centres(points: DataFrame, keys: list[str]) -> DataFrame:
-    """Weighted k-means centres per group of ``keys`` (which must include city_key and seed).
+def _nearer_stations(centres: pd.DataFrame, stations: pd.DataFrame) -> pd.DataFrame:
+    """Centres with the distance to the nearest of ``stations``, if that is nearer than the one they know."""
+    if len(centres) and len(stations):
+        near, _ = km.nearest_on_earth(centres["candidate_latitude"], centres["candidate_longitude"],
+                                      stations["latitude"], stations["longitude"])
+        centres["nearest_existing_station_km"] = np.minimum(near, centres["nearest_existing_station_km"])
+    return centres
 
-    ``points`` carries station_id, latitude, longitude, weight and k.  Each
-    centre comes with its great-circle distance to the nearest station of the
-    same group.
-    """
-    schema_types = {f.name: f.dataType.simpleString() for f in points.schema.fields}
-    key_schema = ", ".join(f"{k} {schema_types[k]}" for k in keys)
-    cols = list(dict.fromkeys(keys + ["station_id", "latitude", "longitude", "weight", "k", "seed"]))
-    return (spread_for_compute(points.select(*cols), *keys).groupBy(*keys)
-            .applyInPandas(_cluster_group(keys), f"{key_schema}, {_CENTRE_FIELDS}"))
 
+def cluster_centres(points: DataFrame, keys: list[str], cuts: DataFrame | None = None) -> DataFrame:
+    """Weighted k-means centres per group of ``keys`` (which must include city_key and seed).
 
-def clustering_points(summary: DataFrame, weights: DataFrame | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
-    w = weights if weights is not None else demand_weights(summary)
-    return (summary.select("station_id", F.col("latitude").cast("double").alias("latitude"),
-                           F.col("longitude").cast("double").alias("longitude"))
-            .join(w, "station_id").withColumn("seed", F.lit(seed)))
+    ``points`` are those of ``clustering_points``, repeated for each group.  Stations at one
+    place count as one point with their joint weight.  Each centre comes with its
+    great-circle distance to the nearest station of the same group, in whatever strip.
+    """
+    group = [*keys, "strip"]
+    types = {f.name: f.dataType.simpleString() for f in points.schema.fields}
+    schema = ", ".join([*(f"{k} {types[k]}" for k in group), _CENTRE_FIELDS])
+    places = spread_for_compute(points, *group).groupBy(*group, "latitude", "longitude").agg(
+        F.sum("weight").alias("weight"), F.max("k").alias("k"), F.max("before").alias("before"))
+    centres = places.groupBy(*group).applyInPandas(_cluster_group(group), schema)
+    if cuts is None:
+        return centres.drop("strip")
+    # a nearer station can only lie in strips that the distance to the known one reaches
+    reach = F.degrees(F.col("nearest_existing_station_km") / km.EARTH_RADIUS_KM) + 1e-5
+    latitude = F.col("candidate_latitude")
+    reached = centres.join(F.broadcast(cuts), "city_key", "left").withColumn("strip", F.explode(F.sequence(
+        _strip(latitude - reach, F.lit(-180.0)), _strip(latitude + reach, F.lit(180.0))))).select(*centres.columns)
+    found = reached.groupBy(*group).cogroup(places.select(*group, "latitude", "longitude").groupBy(*group)).applyInPandas(
+        _nearer_stations, schema)
+    rest = ["cluster", "candidate_latitude", "candidate_longitude", "cluster_weight"]
+    return found.groupBy(*keys, *rest).agg(F.min("nearest_existing_station_km").alias("nearest_existing_station_km"))
+
+
+def city_centres(summary: DataFrame, seed: int = DEFAULT_SEED, most: int = STRIP_STATIONS) -> DataFrame:
+    """The centres of each city's stations, clustered once."""
+    cuts = strip_cuts(summary, most)
+    return cluster_centres(clustering_points(summary, cuts, seed), ["city_key", "seed"], cuts)
 
 
 def weighted_kmeans(summary: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Weighted k-means centres of each city's stations (raw degrees, best of ten starts)."""
-    return cluster_centres(clustering_points(summary, seed=seed), ["city_key", "seed"]).select(
+    return city_centres(summary, seed).select(
         "city_key", "cluster", F.col("candidate_latitude").alias("centre_latitude"),
         F.col("candidate_longitude").alias("centre_longitude"), "cluster_weight")
 
@@ -112,7 +182,7 @@ def weighted_kmeans(summary: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 def expansion_candidates(summary: DataFrame, cities: DataFrame, threshold_km: float = THRESHOLD_KM,
                          seed: int = DEFAULT_SEED) -> DataFrame:
     """Every cluster centre with its distance to the nearest station, flagged beyond ``threshold_km``."""
-    centres = cluster_centres(clustering_points(summary, seed=seed), ["city_key", "seed"])
+    centres = city_centres(summary, seed)
     names = cities.select("city_key", "city_name")
     return centres.join(names, "city_key", "left").select(
         "city_key", "city_name",
@@ -154,7 +224,7 @@ def expansion_candidate_count(candidates: DataFrame) -> DataFrame:
 def threshold_sensitivity(summary: DataFrame, thresholds=(1.0, 2.0, 3.0, 5.0),
                           seed: int = DEFAULT_SEED) -> DataFrame:
     """Flagged centres at each distance threshold, clustering once."""
-    centres = cluster_centres(clustering_points(summary, seed=seed), ["city_key", "seed"])
+    centres = city_centres(summary, seed)
     t = centres.select("nearest_existing_station_km",
                        F.explode(F.array(*[F.lit(float(x)) for x in thresholds])).alias("threshold_km"))
     return (t.groupBy("threshold_km")
@@ -165,9 +235,10 @@ def threshold_sensitivity(summary: DataFrame, thresholds=(1.0, 2.0, 3.0, 5.0),
 
 def seed_stability(summary: DataFrame, seeds=range(20), threshold_km: float = THRESHOLD_KM) -> DataFrame:
     """Flagged centres for each clustering seed, with the range and the distinct counts seen."""
-    base = clustering_points(summary).drop("seed")
+    cuts = strip_cuts(summary)
+    base = clustering_points(summary, cuts).drop("seed")
     pts = base.select("*", F.explode(F.array(*[F.lit(int(s)) for s in seeds])).alias("seed"))
-    centres = cluster_centres(pts, ["seed", "city_key"])
+    centres = cluster_centres(pts, ["seed", "city_key"], cuts)
     per_seed = centres.groupBy("seed").agg(
         F.count_if(F.col("nearest_existing_station_km") > threshold_km).cast("bigint").alias("flagged"))
     stats = per_seed.agg((F.max("flagged") - F.min("flagged")).alias("flagged_range"),
@@ -197,20 +268,15 @@ def permute_within_group(df: DataFrame, value: str = "total_sessions", by: str =
 def permutation_test(summary: DataFrame, n: int = 200, seed: int = 0, threshold_km: float = THRESHOLD_KM,
                      cluster_seed: int = DEFAULT_SEED) -> DataFrame:
     """Observed flagged count against a within-city permutation null of demand."""
-    observed = (cluster_centres(clustering_points(summary, seed=cluster_seed), ["city_key", "seed"])
+    cuts = strip_cuts(summary)
+    points = clustering_points(summary, cuts, cluster_seed)
+    observed = (cluster_centres(points, ["city_key", "seed"], cuts)
                 .agg(F.count_if(F.col("nearest_existing_station_km") > threshold_km).alias("observed")))
     perm = permute_within_group(summary, n=n, seed=seed)
-    permuted = (summary.drop("total_sessions").join(perm, ["city_key", "station_id"])
-                .withColumnRenamed("permuted_total_sessions", "total_sessions"))
-    w = Window.partitionBy("replicate", "city_key")
-    m = F.min(F.col("total_sessions") + 1).over(w)
-    pts = (permuted.select(
-        "replicate", "city_key", "station_id", F.col("latitude").cast("double").alias("latitude"),
-        F.col("longitude").cast("double").alias("longitude"),
-        F.ceil((F.col("total_sessions") + 1) / m).cast("bigint").alias("weight"))
-        .join(demand_weights(summary).select("station_id", "k"), "station_id")
-        .withColumn("seed", F.lit(cluster_seed)))
-    centres = cluster_centres(pts, ["replicate", "city_key", "seed"])
+    fewest = F.min(F.col("permuted_total_sessions") + 1).over(Window.partitionBy("replicate", "city_key"))
+    weights = perm.select("replicate", "station_id",
+                          F.ceil((F.col("permuted_total_sessions") + 1) / fewest).cast("bigint").alias("weight"))
+    centres = cluster_centres(points.drop("weight").join(weights, "station_id"), ["replicate", "city_key", "seed"], cuts)
     null = (centres.groupBy("replicate")
             .agg(F.count_if(F.col("nearest_existing_station_km") > threshold_km).alias("flagged")))
     stats = null.agg(F.avg("flagged").alias("null_mean"),
