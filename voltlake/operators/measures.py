@@ -130,6 +130,7 @@ class Measure:
     expr: Column | None = None
     ratio: tuple[str, str] | None = None
     change: tuple[str, str] | None = None  # now and before
+    by_session: bool = False  # ``expr`` reads the columns of ``per_session``
 
     @property
     def parts(self) -> tuple[str, ...]:
@@ -147,19 +148,27 @@ def earlier(fact: DataFrame, months: int) -> DataFrame:
     return moved.withColumn("year", F.year("month"))
 
 
+def per_session(sessions: DataFrame, keys) -> DataFrame:
+    """One row for each session of a group, so that measures count rows instead of several distinct ids at once."""
+    return sessions.groupBy(*keys, "session_id").agg(
+        *[F.sum(F.col(c).cast("double")).alias(c) for c in ("energy_kwh", "cost_eur", "duration_min")],
+        F.count("duration_min").alias("durations"),
+        F.max(F.dayofweek("session_date").isin(*WEEKEND_DAYS)).alias("on_weekend"),
+        F.max("station_id").alias("station_id"))
+
+
 def measure_catalog(cold_threshold_c: float = 5.0) -> dict[str, Measure]:
     """The measures, keyed by name.  Ratios are computed after aggregation."""
-    weekend = F.dayofweek("session_date").isin(*WEEKEND_DAYS)
     return {
-        "total_sessions": Measure("sessions", F.count_distinct("session_id")),
-        "total_energy": Measure("sessions", F.sum(F.col("energy_kwh").cast("double"))),
-        "total_revenue": Measure("sessions", F.sum(F.col("cost_eur").cast("double"))),
+        "total_sessions": Measure("sessions", F.count("session_id"), by_session=True),
+        "total_energy": Measure("sessions", F.sum("energy_kwh"), by_session=True),
+        "total_revenue": Measure("sessions", F.sum("cost_eur"), by_session=True),
         "avg_session_energy": Measure("sessions", ratio=("total_energy", "total_sessions")),
-        "avg_session_duration": Measure("sessions", F.avg(F.col("duration_min").cast("double"))),
+        "avg_session_duration": Measure("sessions", F.try_divide(F.sum("duration_min"), F.sum("durations")), by_session=True),
         "avg_effective_price": Measure("sessions", ratio=("total_revenue", "total_energy")),
-        "weekend_sessions": Measure("sessions", F.count_distinct(F.when(weekend, F.col("session_id")))),
+        "weekend_sessions": Measure("sessions", F.count(F.when(F.col("on_weekend"), F.col("session_id"))), by_session=True),
         "weekend_session_share": Measure("sessions", ratio=("weekend_sessions", "total_sessions")),
-        "active_stations": Measure("sessions", F.count_distinct("station_id")),
+        "active_stations": Measure("sessions", F.count_distinct("station_id"), by_session=True),
         "sessions_per_station": Measure("sessions", ratio=("total_sessions", "active_stations")),
         "avg_utilization": Measure("utilization", F.avg(F.col("utilization_rate").cast("double"))),
         "peak_utilization": Measure("utilization", F.max(F.col("utilization_rate").cast("double"))),
@@ -200,7 +209,7 @@ def sliced_measures(facts: dict[str, DataFrame], names, by=(), where: Column | N
     catalog = catalog or measure_catalog()
     by = list(by)
     wanted = list(names)
-    needed: dict[str, list[str]] = {}
+    needed: dict[tuple[str, bool], list[str]] = {}
 
     def need(n: str):
         m = catalog[n]
@@ -208,9 +217,9 @@ def sliced_measures(facts: dict[str, DataFrame], names, by=(), where: Column | N
             for part in m.parts:
                 need(part)
         else:
-            needed.setdefault(m.fact, [])
-            if n not in needed[m.fact]:
-                needed[m.fact].append(n)
+            of_fact = needed.setdefault((m.fact, m.by_session), [])
+            if n not in of_fact:
+                of_fact.append(n)
 
     for n in wanted:
         need(n)
@@ -219,7 +228,7 @@ def sliced_measures(facts: dict[str, DataFrame], names, by=(), where: Column | N
         passing = cities.where(city_filter).select("city_key", "country_code")
     keys = by or ["_all"]
     result = None
-    for fact, ms in needed.items():
+    for (fact, by_session), ms in needed.items():
         df = facts[fact]()
         if passing is not None:
             if "city_key" in df.columns:
@@ -230,8 +239,10 @@ def sliced_measures(facts: dict[str, DataFrame], names, by=(), where: Column | N
             df = df.where(where)
         if not by:
             df = df.withColumn("_all", F.lit(1))
-        part = df.groupBy(*keys).agg(*[catalog[n].expr.alias(n) for n in ms],
-                                     *([] if fact.startswith("earlier_") else [F.lit(True).alias(f"_has_{fact}")]))
+        if by_session:
+            df = per_session(df, keys)
+        present = [] if fact.startswith("earlier_") else [F.lit(True).alias(f"_has_{fact}_{by_session}")]
+        part = df.groupBy(*keys).agg(*[catalog[n].expr.alias(n) for n in ms], *present)
         if result is None:
             result = part
         else:
