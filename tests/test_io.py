@@ -91,6 +91,24 @@ def test_text_survives_delimited_files(spark, tmp_path):
     assert sorted(map(tuple, read_csv(spark, f"{tmp_path}/t", df.schema).collect()), key=lambda r: r[1]) == rows
 
 
+def test_delimited_files_are_split_unless_values_hold_line_breaks(spark, tmp_path):
+    plain = [(f'row "{i}", quoted', i) for i in range(3000)]
+    for name, rows in {"plain": plain, "broken": [*plain, ("two\r\nlines", -1)]}.items():
+        path = str(tmp_path / name)
+        df = spark.createDataFrame(rows, "s string, n int")
+        df.coalesce(1).write.options(**sinks.CSV_OPTIONS).csv(path)
+        assert sinks.csv_options(spark, path)["multiLine"] == (name == "broken")
+        before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+        try:
+            read = read_csv(spark, path, df.schema)
+            assert (read.rdd.getNumPartitions() > 1) == (name == "plain")
+            got = [tuple(r) for r in read.collect()]
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        assert sorted(got) == sorted((s.replace("\r\n", "\n"), n) for s, n in rows) or sorted(got) == sorted(rows)
+
+
 def test_a_write_replaces_all_partitions(spark, tmp_path):
     df = spark.createDataFrame([(1, 1), (2, 2)], "v int, day int")
     sinks.write_table(df, str(tmp_path / "t"), partition_by=("day",))

@@ -14,6 +14,18 @@ from pyspark.sql import functions as F
 CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True,
                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+
+def csv_options(spark: SparkSession, path: str) -> dict:
+    """Options to read the delimited files at ``path``, in splits unless values hold line breaks.
+
+    A quoted value with a line break leaves a line with an odd number of quotes.  Files
+    without such lines can be read by many tasks each, others only whole.
+    """
+    lines = spark.read.text(path)
+    broken = lines.where(F.length("value") % 2 != F.length(F.replace("value", F.lit('"'), F.lit(""))) % 2)
+    return CSV_OPTIONS | {"multiLine": not broken.isEmpty()}
+
+
 #: Rows that one task writes at most, on average.
 TASK_ROWS = 5_000_000
 
@@ -68,7 +80,7 @@ def export_tables(spark: SparkSession, tables: dict[str, DataFrame | None], root
             continue
         path = f"{base}/{name}"
         _csv_ready(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-        rows.append((name, "csv", spark.read.options(**CSV_OPTIONS).csv(path).count()))
+        rows.append((name, "csv", spark.read.options(**csv_options(spark, path)).csv(path).count()))
     for name, df in (json_tables or {}).items():
         if df is None:
             continue

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .schemas import RAW_SCHEMAS
-from .sinks import CSV_OPTIONS
+from .sinks import csv_options
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -14,17 +14,15 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     ``root`` holds one ``<name>.parquet`` (file or folder) per table; ``fmt`` may
     be ``csv`` for headered delimited exports, where an empty field is NULL.
     """
-    schema = RAW_SCHEMAS[name]
     path = f"{root.rstrip('/')}/{name}.{fmt}"
-    reader = spark.read.schema(schema)
     if fmt == "csv":
-        return reader.options(**CSV_OPTIONS).csv(path)
-    return reader.format(fmt).load(path)
+        return read_csv(spark, path, RAW_SCHEMAS[name])
+    return spark.read.schema(RAW_SCHEMAS[name]).format(fmt).load(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a headered CSV source; an empty field is NULL."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**csv_options(spark, path)).csv(path)
 
 
 class RawFeeds:
