@@ -93,7 +93,7 @@ def test_text_survives_delimited_files(spark, tmp_path):
 
 def test_delimited_files_are_split_unless_values_hold_line_breaks(spark, tmp_path):
     plain = [(f'row "{i}", quoted', i) for i in range(3000)]
-    for name, rows in {"plain": plain, "broken": [*plain, ("two\r\nlines", -1)]}.items():
+    for name, rows in {"plain": plain, "broken": [*plain, ("two\nlines", -1)]}.items():
         path = str(tmp_path / name)
         df = spark.createDataFrame(rows, "s string, n int")
         df.coalesce(1).write.options(**sinks.CSV_OPTIONS).csv(path)
@@ -106,7 +106,7 @@ def test_delimited_files_are_split_unless_values_hold_line_breaks(spark, tmp_pat
             got = [tuple(r) for r in read.collect()]
         finally:
             spark.conf.set("spark.sql.files.maxPartitionBytes", before)
-        assert sorted(got) == sorted((s.replace("\r\n", "\n"), n) for s, n in rows) or sorted(got) == sorted(rows)
+        assert sorted(got) == sorted(rows)
 
 
 def test_a_write_replaces_all_partitions(spark, tmp_path):

@@ -1,8 +1,8 @@
 """Weighted k-means and nearest-point distances (numpy kernels for grouped tasks).
 
-Each call handles one city's stations inside a grouped pandas task.  Points are kept in
-order of their first coordinate, and only centres that can be nearer than the current one
-are looked at, so a city with many stations doesn't compare all of them with all centres.
+Each call handles the stations of one city, or of one strip of a very large city, inside a
+grouped pandas task.  Points are kept in order of their first coordinate, and once each has
+a centre, only centres that can be nearer than that one are looked at.
 In a small city all starts are computed together instead, with the same result.
 """
 
