@@ -123,6 +123,12 @@ def test_matches_are_mutually_nearest(spark):
     assert {r.registry_id: round(r.distance_m, 1) for r in got if r.distance_m} == {"r2": 11.1, "r3": 7.1, "r5": 11.1}
 
 
+def test_matching_copies_no_list_to_every_machine(spark, tables):
+    star = tables[3]
+    found = matching.station_matching(star.raw.charge_points, star.raw.poi_pages, star.raw.ev_cities)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_matching_equals_all_pairs(spark, odd, tables):
     star = tables[3]
     no_centre = star.raw.ev_cities.selectExpr("city_key", "cast(null as decimal(9,5)) latitude",
