@@ -27,6 +27,13 @@ def test_nearest_centre_equals_full_comparison():
         assert labels.tolist() == full.argmin(axis=1).tolist() and np.allclose(squared, full.min(axis=1))
 
 
+def test_tiles_hold_neighbours():
+    points = np.random.default_rng(3).random((2000, 2))
+    tiles = kmeans._tiles(points, 50)
+    assert sorted(np.concatenate(tiles)) == list(range(2000))
+    assert max(np.ptp(points[t], axis=0).max() for t in tiles) < 0.35
+
+
 def test_clusters_are_stable_and_found():
     draw = np.random.default_rng(4)
     middles = np.array([[0, 0], [10, 0], [0, 10], [10, 10]])
