@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
+from voltlake import session
 from voltlake.operators import cleaning, regression
 from voltlake.plans import pipeline
 from voltlake.plans.star import Star
@@ -152,3 +153,25 @@ def test_staging_offers_typed_views(spark, odd):
         view = spark.table(table)
         assert dict(view.dtypes)[column] == kind
     assert spark.table("stg_traffic").count() == found["stg_traffic", "date"][1]
+
+
+def test_landed_days_are_compressed(spark, tmp_path):
+    """Made-up sessions that differ in their id alone."""
+    rows = spark.range(2000).selectExpr("concat('s', id) session_id", "'2024-01-01 00:00:00' start_time", "date'2024-01-01' landed_on")
+    landing.land_raw(rows, str(tmp_path / "landed"))
+    files = list((tmp_path / "landed").rglob("part-*"))
+    assert files and sum(f.stat().st_size for f in files) < 2000 * 20
+
+
+def test_sorting_tasks_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "SORTED_ROWS", 10)
+    assert sinks.deal_by(spark.range(1000).selectExpr("id % 300 as day", "id"), "day").rdd.getNumPartitions() == 100
+    assert session.spread_for_sort(spark.range(1000), "id", rows=10).rdd.getNumPartitions() == 100
+
+
+def test_kept_tables_go_at_the_end(spark):
+    with session.kept_tables(spark) as keep:
+        kept = keep(spark.range(10))
+        folder = kept.inputFiles()[0].rsplit("/", 1)[0]
+        assert kept.count() == 10 and session.path_exists(spark, folder)
+    assert not session.path_exists(spark, folder)
