@@ -12,6 +12,7 @@ they are what the session table still lacks, and repeats the same writes.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from ..functions.columns import parse_mixed_timestamp
 from ..operators import warehouse
 from ..operators.cleaning import clean_sessions
 from ..plans.star import Star
-from ..session import cut_lineage, path_exists
+from ..session import cut_lineage, kept_tables, path_exists
 from .ingest import changed_days, follow, read_days, write_days
 
 
@@ -56,12 +57,16 @@ class MartRefresh:
         write_days(rows.where(F.col("month").isin(months)), self.path(name), "month", months)
 
     def _apply(self, delivered: DataFrame) -> None:
-        clean = cut_lineage(clean_sessions(delivered.drop("days"), self.stations))
+        with kept_tables(self.spark) as keep:
+            self._update(delivered, keep)
+
+    def _update(self, delivered: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> None:
+        clean = keep(clean_sessions(delivered.drop("days"), self.stations))
         days, sessions = changed_days(delivered, clean, self.path("sessions"), "session_date")
         if not days:
             return
-        sessions = cut_lineage(sessions)
-        sums = cut_lineage(warehouse.station_days(sessions, self.dim_station, self.star.raw.power_prices))
+        sessions = keep(sessions)
+        sums = keep(warehouse.station_days(sessions, self.dim_station, self.star.raw.power_prices))
         write_days(sums, self.path("station_days"), "session_date", days)
 
         months = sorted({d.replace(day=1) for d in days})
