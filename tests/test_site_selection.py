@@ -27,6 +27,15 @@ def test_nearest_centre_equals_full_comparison():
         assert labels.tolist() == full.argmin(axis=1).tolist() and np.allclose(squared, full.min(axis=1))
 
 
+def test_nearest_centres_of_several_runs_at_once():
+    draw = np.random.default_rng(9)
+    points, runs = draw.normal(size=(300, 2)), draw.normal(size=(4, 60, 2))
+    alone = [_nearest(points, centres) for centres in runs]
+    reach = np.sqrt([squared for _, squared in alone]) + 0.05
+    labels, squared = _nearest(points, runs, reach, 20)
+    assert np.array_equal(labels, [a for a, _ in alone]) and np.array_equal(squared, [b for _, b in alone])
+
+
 def test_tiles_hold_neighbours():
     points = np.random.default_rng(3).random((2000, 2))
     tiles = kmeans._tiles(points, 50)
