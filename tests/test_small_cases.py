@@ -243,3 +243,14 @@ def test_repeated_prices_repeat_sessions_in_the_sums(spark):
     prices = spark.createDataFrame([("XX", day, Decimal("1.0"))] * 3, schemas.POWER_PRICES)
     row = warehouse.station_utilization(warehouse.station_days(sessions, dim, prices)).first()
     assert (row.sessions_count, row.total_energy_kwh, row.total_revenue_eur, row.avg_duration_min) == (6, Decimal("15.00"), None, Decimal("30.0"))
+
+
+def test_stored_steps_give_the_same_sessions_and_counts(spark):
+    raw = _sessions(spark, [_session("A", 1, "ERR"), _session("A", 2, "2024-01-01 10:00:00"),
+                            _session("B", 3, "01/02/2024 11:00", energy=None), _session("B", 4, "2024-01-01 11:00:00")])
+    stations = spark.createDataFrame([("S1", 22)], "station_id string, power_kw int")
+    steps = cleaning.session_steps(raw).localCheckpoint()
+    assert "start_time" not in steps.columns  # the text isn't shuffled beside the timestamp
+    assert cleaning.clean_sessions(raw, stations, steps=steps).collect() == cleaning.clean_sessions(raw, stations).collect()
+    counts = {r.metric: r.value for r in cleaning.session_quality_counts(raw, steps).collect()}
+    assert (counts["sessions_duplicates_removed"], counts["sessions_unparseable_dropped"], counts["sessions_clean"]) == (2, 1, 1)
