@@ -1,11 +1,12 @@
 """Landing, partition scans, streaming ingest and pipeline stages."""
 import tempfile
+from collections import Counter
 from functools import partial
 
 from pyspark.sql import functions as F
 
 from voltlake import session
-from voltlake.operators import cleaning, regression
+from voltlake.operators import cleaning, regression, warehouse
 from voltlake.plans import pipeline
 from voltlake.plans.star import Star
 from voltlake.sources import landing, sinks
@@ -175,3 +176,24 @@ def test_kept_tables_go_at_the_end(spark):
         folder = kept.inputFiles()[0].rsplit("/", 1)[0]
         assert kept.count() == 10 and session.path_exists(spark, folder)
     assert not session.path_exists(spark, folder)
+
+
+def test_exports_are_compressed_and_read_back(spark):
+    root = tempfile.mkdtemp(prefix="exports-")
+    table = spark.createDataFrame([(1, 'a "b", c'), (2, "two\nlines"), (3, None)], "id int, text string")
+    manifest = sinks.export_tables(spark, {"notes": table, "absent": None}, root)
+    assert [tuple(r) for r in manifest.collect()] == [("notes", "csv", 3)]
+    assert all(f.endswith(".csv.gz") for f in spark.read.options(**sinks.CSV_OPTIONS).csv(f"{root}/notes").inputFiles())
+
+
+def test_marts_share_one_table_of_station_days(spark, sf0001, monkeypatch):
+    made = []
+    monkeypatch.setattr(warehouse, "station_days", lambda *a, f=warehouse.station_days: made.append(1) or f(*a))
+    pipe = pipeline.Pipeline(spark, sf0001, tempfile.mkdtemp(prefix="marts-"))
+    for stage in pipeline.DEPENDENCIES["warehouse_build"]:
+        getattr(pipe, stage)()
+    pipe.warehouse_build()
+    assert len(made) == 1
+    expected = Star(spark, sf0001).regional_demand_monthly
+    written = spark.read.parquet(pipe.path("warehouse", "regional_demand_monthly"))
+    assert Counter(written.collect()) == Counter(expected.collect())
