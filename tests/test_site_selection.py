@@ -5,6 +5,8 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from voltlake.functions import kmeans
 from voltlake.functions.kmeans import _nearest, nearest_on_earth, weighted_kmeans
 from voltlake.operators import geo
@@ -68,6 +70,16 @@ def test_starts_computed_together_or_alone_agree(monkeypatch):
         assert all(np.array_equal(a, b) for a, b in zip(found, alone))
 
 
+def test_fits_of_one_city_computed_together():
+    draw = np.random.default_rng(7)
+    points, weights = draw.normal(size=(1500, 2)), draw.integers(1, 9, (4, 1500))
+    alone = [weighted_kmeans(points, w, 370, seed) for seed, w in enumerate(weights)]
+    together = kmeans.weighted_kmeans_fits(points, weights, 370, range(4))
+    assert all(np.array_equal(a, b) for one, other in zip(alone, together) for a, b in zip(one, other))
+    for centres, labels, _ in together:  # points that no pass looked at again still have their nearest centre
+        assert np.array_equal(labels, ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1))
+
+
 def test_nearest_on_earth_equals_full_comparison():
     draw = np.random.default_rng(6)
     a, b = draw.uniform(40, 60, (50, 2)), draw.uniform(40, 60, (300, 2))
@@ -136,6 +148,21 @@ def test_sweeps_and_permutations(network):
     assert (null.observed_flagged, null.null_mean, null.p_value, null.replicates) == (2, 2.0, 1.0, 12)
 
 
+def test_replicates_and_seeds_share_a_task(spark, monkeypatch):
+    """Made-up stations of one city: each task clusters several replicates or seeds, with the results of single ones."""
+    draw = np.random.default_rng(9)
+    rows = [(f"s{i:03}", "c", *map(float, np.round(draw.uniform(50, 50.4, 2), 5)), int(draw.integers(0, 30))) for i in range(90)]
+    summary = spark.createDataFrame(rows, "station_id string, city_key string, latitude double, longitude double, total_sessions long")
+    sizes, fits = [], kmeans.weighted_kmeans_fits
+    monkeypatch.setattr(kmeans, "weighted_kmeans_fits", lambda p, w, k, seeds: sizes.append(len(seeds)) or fits(p, w, k, seeds))
+    points = geo.clustering_points(summary).withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(4)))).toPandas()
+    found = geo._cluster_group(["replicate", "city_key", "seed", "strip"], "replicate")(points)
+    assert sizes == [5] and found.groupby("replicate").size().tolist() == [22] * 5
+    assert all(np.array_equal(f.candidate_latitude, found[found.replicate == 0].candidate_latitude) for _, f in found.groupby("replicate"))
+    flagged = {r.seed: r.flagged for r in geo.seed_stability(summary, range(7), 2.0).collect()}
+    assert flagged == {s: sum(r.nearest_existing_station_km > 2.0 for r in geo.city_centres(summary, s).collect()) for s in range(7)}
+
+
 def test_rank_correlation_with_ties_and_constants(spark):
     rows = [("c1", f"a{i}", d, s) for i, (d, s) in enumerate([(1.0, 5), (2.0, 5), (3.0, 7), (4.0, 1), (9.0, 8)])]
     rows += [("c2", f"b{i}", float(i), 3) for i in range(4)]
