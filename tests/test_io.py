@@ -71,6 +71,8 @@ def test_all_stages_run_in_order_and_again(spark, sf0001, monkeypatch):
     assert sorted(r.driver for r in effects.collect()) == sorted(regression.POISSON_DRIVERS)
     counts = {r.table_name: r.row_count for r in pipe.warehouse_build().collect()}
     assert counts["city_daily_demand"] == Star(spark, sf0001).city_daily_demand.count()
+    fact = spark.read.parquet(f"{out}/warehouse/fct_charging_sessions").inputFiles()
+    assert not any("session_date=" in f for f in fact)  # the session fact isn't dealt by day after its station join
     manifest = {r.table_name: r.row_count for r in pipe.warehouse_export().collect()}
     assert {n: manifest[n] for n in counts} == counts and set(manifest) == {*counts, *pipeline.RESULT_TABLES}
 
