@@ -254,3 +254,11 @@ def test_stored_steps_give_the_same_sessions_and_counts(spark):
     assert cleaning.clean_sessions(raw, stations, steps=steps).collect() == cleaning.clean_sessions(raw, stations).collect()
     counts = {r.metric: r.value for r in cleaning.session_quality_counts(raw, steps).collect()}
     assert (counts["sessions_duplicates_removed"], counts["sessions_unparseable_dropped"], counts["sessions_clean"]) == (2, 1, 1)
+
+
+def test_sessions_are_sorted_once(spark, capsys):
+    raw = _sessions(spark, [_session("A", 2, "2024-01-01 10:00:00"), _session("A", 1, "2024-01-01 11:00:00", energy=None)])
+    clean = cleaning.clean_sessions(raw, spark.createDataFrame([("S1", 22)], "station_id string, power_kw int"))
+    clean.explain()
+    assert capsys.readouterr().out.count("- Window [row_number()") == 1
+    assert [(r.session_hour, r.energy_kwh) for r in clean.collect()] == [(11, Decimal("18.70"))]
