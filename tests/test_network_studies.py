@@ -233,3 +233,8 @@ def test_a_planted_shift_is_found(spark):
     got = activity.demand_breaks(spark.createDataFrame(rows, "city_key string, session_date date, distinct_sessions long")).collect()
     assert {(r.city_key, r.segment, (r.from_date - START).days, (r.to_date - START).days) for r in got} == {
         (c, *s) for c in "ab" for s in ((1, 0, 299), (2, 300, 699))}
+
+
+def test_expansion_report_sums_up_sessions_once(spark, sf0001, capsys):
+    jobs.station_expansion_report(spark, sf0001).explain()
+    assert "charge_sessions" not in capsys.readouterr().out  # growth is read from the stored station-days
